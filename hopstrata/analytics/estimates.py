@@ -7,6 +7,7 @@ from hopstrata.feed import DATE, STATE
 from hopstrata.operators.conform import conform_location
 from hopstrata.operators.counts import count_by, with_share
 from hopstrata.operators.listings import COORDINATES, located
+from hopstrata.operators.partitioning import cluster_by
 from hopstrata.storage.snapshots import SnapshotTable
 from hopstrata.storage.workspace import checkpoint
 
@@ -39,11 +40,10 @@ class ListingSketches:
     def load(self, snapshots: DataFrame) -> None:
         """Add or replace the sketches of the dates in ``snapshots``."""
         # Hashing first makes an empty id count, which the sketch would skip.
-        sketch = F.hll_sketch_agg(F.xxhash64("id"), HLL_PRECISION)
+        sketch = F.hll_sketch_agg(F.xxhash64("id"), HLL_PRECISION).alias("sketch")
         rows = conform_location(snapshots).where(F.col("id").isNotNull())
-        self.table.replace(
-            rows.groupBy(DATE, "country").agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
-        )
+        sketches = rows.groupBy(DATE, "country").agg(F.count("*").alias("row_count"), sketch)
+        self.table.replace(cluster_by(sketches, [DATE]))
 
     def estimates(self) -> DataFrame:
         """The estimated distinct ids of each country on each date, and up to that date."""
@@ -88,13 +88,15 @@ def frequent_values(
 
 
 def state_extents(rows: DataFrame) -> DataFrame:
-    """The 5th, 50th and 95th percentile of each state's coordinates: a frame that ignores strays."""
-    by_axis = located(conform_location(rows)).unpivot(list(STATE), list(COORDINATES), "axis", "value")
-    quantiles = F.percentile_approx("value", [0.05, 0.5, 0.95], QUANTILE_ACCURACY)
-    return by_axis.groupBy(*STATE, "axis").agg(
-        F.count("*").alias("n"),
-        *(quantiles[i].alias(name) for i, name in enumerate(("p05", "p50", "p95"))),
+    """Percentiles 5, 50 and 95 of each state's coordinates: a frame that ignores strays."""
+    quantiles = (
+        F.percentile_approx(axis, [0.05, 0.5, 0.95], QUANTILE_ACCURACY).alias(axis)
+        for axis in COORDINATES
     )
+    positions = located(conform_location(rows))
+    states = positions.groupBy(*STATE).agg(F.count("*").alias("n"), *quantiles)
+    by_axis = states.unpivot([*STATE, "n"], list(COORDINATES), "axis", "q")
+    return by_axis.selectExpr(*STATE, "axis", "n", "q[0] AS p05", "q[1] AS p50", "q[2] AS p95")
 
 
 def sampled_type_counts(rows: DataFrame, one_in: int = 10, seed: int = 20_241_001) -> DataFrame:

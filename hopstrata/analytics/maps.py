@@ -22,7 +22,7 @@ def _cell(cells_per_degree: int | Column) -> dict[str, Column]:
 
 
 def heat_map(snapshots: DataFrame, zoom_levels: tuple[int, ...] = (1, 4, 16)) -> DataFrame:
-    """Count, share and commonest type of every occupied cell, at each number of cells per degree."""
+    """Count, share and commonest type of every occupied cell; zoom is in cells per degree."""
     cell, zoom = ["cells_per_degree", "cell_x", "cell_y"], F.col("cells_per_degree")
     listings = (
         located_listings(snapshots, ["brewery_type"])

@@ -17,6 +17,9 @@ from hopstrata.operators.counts import (
 from hopstrata.operators.joins import join_on, salted_join
 from hopstrata.storage.workspace import checkpoint
 
+# Each state becomes one row per type, so a day's states are split much earlier than other rows.
+_STATES_PER_TASK = 1000
+
 
 def drill_down(silver: DataFrame) -> DataFrame:
     """Counts for the world and each country, state and city, with shares of total and parent."""
@@ -47,9 +50,10 @@ def type_mix(silver: DataFrame) -> DataFrame:
     state, cell = [DATE, *STATE], [DATE, *STATE, "brewery_type"]
     counts = checkpoint(count_by(silver, cell))
     states = sum_counts(counts, state).withColumnRenamed("n", "_state_n")
-    types = with_share(sum_counts(counts, [DATE, "brewery_type"]), [DATE]).drop("n")
+    types = with_share(sum_counts(counts, [DATE, "brewery_type"]), [DATE])
+    overall = types.select(DATE, "brewery_type", F.col("pct").alias("pct_overall"))
     # This pairs two lists of totals, and gives exactly the rows of the result.
-    cells = salted_join(states, types.withColumnRenamed("pct", "pct_overall"), [DATE])
+    cells = salted_join(states, overall, [DATE], rows_per_task=_STATES_PER_TASK)
     n = F.coalesce("n", F.lit(0))
     return (
         join_on(cells, counts, cell, "left")

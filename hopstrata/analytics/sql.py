@@ -24,7 +24,8 @@ TYPE_MIX_BY_STATE = f"""
 SELECT s.ingestion_date, s.country, s.state, t.brewery_type, coalesce(c.n, 0) AS n,
        coalesce(c.n, 0) / s.n * 100 AS pct_state, pct_overall, pct_state / pct_overall AS quotient
 FROM ({COUNT_BY_STATE}) s
-JOIN (SELECT *, n / {DAY_TOTAL} * 100 AS pct_overall FROM ({COUNT_BY_TYPE})) t USING (ingestion_date)
+JOIN (SELECT *, n / {DAY_TOTAL} * 100 AS pct_overall FROM ({COUNT_BY_TYPE})) t
+    USING (ingestion_date)
 LEFT JOIN ({COUNT_BY_STATE_TYPE}) c ON c.ingestion_date = s.ingestion_date
     AND c.country IS NOT DISTINCT FROM s.country AND c.state IS NOT DISTINCT FROM s.state
     AND c.brewery_type IS NOT DISTINCT FROM t.brewery_type"""

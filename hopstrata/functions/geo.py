@@ -8,7 +8,7 @@ EARTH_RADIUS_KM = 6371.0
 
 def plain_decimal(text: Column) -> Column:
     """The number in text such as ``-12.50``; null for padding, commas, exponents or ``nan``."""
-    return F.when(text.rlike(r"\A-?[0-9]++(\.[0-9]++)?\z"), text.try_cast("double"))
+    return F.when(text.rlike(r"\A-?[0-9]+(?:\.[0-9]+)?\z"), text.try_cast("double"))
 
 
 def is_position(longitude: Column, latitude: Column) -> Column:

@@ -18,18 +18,18 @@ _END = "end_of_text_7f3a9c"
 # Text nested deeper than this is still read, but in the spelling that ``from_json`` gives it.
 MAX_VERBATIM_DEPTH = 32
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 
 
 def _container(depth: int) -> str:
     """Pattern for an array or object with at most ``depth`` levels of brackets."""
     inner = f"|{_container(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}{inner})*+[\]}}]'
+    return rf'[\[{{](?:[^"\[\]{{}}]+|{_STRING}{inner})*+[\]}}]'
 
 
 _CONTAINER = _container(MAX_VERBATIM_DEPTH)
-_NEXT_ELEMENT = rf"\G\s*+[\[,]\s*+({_CONTAINER})"
-_NEXT_LITERAL = rf"\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+(?:{_STRING}|null|([\w.+-]++|{_CONTAINER}))"
+_NEXT_ELEMENT = rf"\G\s*[\[,]\s*({_CONTAINER})"
+_NEXT_LITERAL = rf"\G\s*[{{,]\s*{_STRING}\s*:\s*(?:{_STRING}|null|([\w.+-]+|{_CONTAINER}))"
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -65,12 +65,12 @@ def array_objects(text: Column) -> Column:
 
 def single_line(text: Column) -> Column:
     """Remove line breaks and indentation. Valid JSON has none inside its strings."""
-    return F.regexp_replace(text, r"[\r\n]\s*+", "")
+    return F.regexp_replace(text, r"[\r\n]\s*", "")
 
 
 def minified(text: Column) -> Column:
     """Valid JSON without any white space outside its strings."""
-    return F.regexp_replace(text, rf"({_STRING})|\s++", "$1")
+    return F.regexp_replace(text, rf"({_STRING})|\s+", "$1")
 
 
 def parse_object(text: Column) -> Column:
@@ -100,7 +100,7 @@ def field_names(parsed: Column) -> Column:
     return F.array_distinct(parsed["names_from_last"])
 
 
-def has_field(parsed: Column, name: str) -> Column:
+def has_field(parsed: Column, name: str | Column) -> Column:
     """Whether a parsed object has the field, even if only as null."""
     return F.array_contains(parsed["names_from_last"], name)
 
@@ -135,6 +135,16 @@ def field_type(parsed: Column, name: str | Column) -> Column:
     )
 
 
-def field_columns(parsed: Column, names: tuple[str, ...]) -> list[Column]:
-    """One text column for each of ``names``."""
-    return [field_text(parsed, name).alias(name) for name in names]
+def field_columns(parsed: str, names: tuple[str, ...]) -> list[Column]:
+    """The ``field_text`` of each of ``names``, which must be plain words, as a named column.
+
+    Written as SQL because that takes one call to the JVM per column instead of dozens.
+    """
+
+    def column(name: str) -> Column:
+        reversed_names = f"{parsed}.names_from_last"
+        index = f"size({reversed_names}) - int(array_position({reversed_names}, '{name}'))"
+        literal, decoded = f"get({parsed}.literals, {index})", f"get({parsed}.decoded, {index})"
+        return F.expr(f"if({literal} != '', {literal}, {decoded}) AS `{name}`")
+
+    return [column(name) for name in names]

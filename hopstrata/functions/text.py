@@ -3,6 +3,7 @@
 import unicodedata
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,8 +56,8 @@ def unicode_normal(text: Column, form: str) -> Column:
 
     @F.arrow_udf("string")
     def normalize(values: pa.Array) -> pa.Array:
-        texts = values.to_numpy(zero_copy_only=False)
-        return pa.array([t and unicodedata.normalize(form, t) for t in texts], values.type)
+        normal = [unicodedata.normalize(form, value) for value in values.drop_null().to_pylist()]
+        return pc.replace_with_mask(values, values.is_valid(), pa.array(normal, values.type))
 
     return F.coalesce(normalize(F.when(F.octet_length(text) > F.length(text), text)), text)
 

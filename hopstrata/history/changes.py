@@ -42,7 +42,7 @@ def change_feed(snapshots: DataFrame) -> DataFrame:
     """The listings added, removed or changed in each snapshot, with the fields that changed."""
     old, new = F.col("old"), F.col("new")
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    fields = F.when(kind == "changed", changed_fields(old, new)).otherwise(F.array())
+    fields = F.when(kind == "changed", changed_fields("old", "new")).otherwise(F.array())
     differing = consecutive_values(snapshots, VALUE_FIELDS).where(~old.eqNullSafe(new))
     return differing.select(DATE, "id", kind.alias("change_kind"), fields.alias("changed_fields"))
 
@@ -107,8 +107,8 @@ def cohort_retention(snapshots: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("listed"), F.count_if("never_absent").alias("unbroken"))
     )
     # A cohort's map has one entry per snapshot at most.
-    entry = F.struct(DATE, F.struct("listed", "unbroken"))
-    cohorts = counts.groupBy("cohort_date").agg(F.map_from_entries(F.collect_list(entry)).alias("on"))
+    entries = F.collect_list(F.struct(DATE, F.struct("listed", "unbroken")))
+    cohorts = counts.groupBy("cohort_date").agg(F.map_from_entries(entries).alias("on"))
 
     def count_on(day: str, measure: str) -> Column:
         return F.coalesce(F.try_element_at("on", F.col(day))[measure], F.lit(0))

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from hopstrata.feed import DATE, KEPT_FIELDS, text_columns
 from hopstrata.operators.calendar import snapshot_dates
+from hopstrata.operators.joins import salted_join
 from hopstrata.operators.listings import VALUE_FIELDS, changed_fields, top_row
-from hopstrata.operators.ordering import with_preceding
+from hopstrata.operators.ordering import as_of_join
 from hopstrata.sources.records import usable_lines
 from hopstrata.storage.keyed import KeyedTable
+from hopstrata.storage.workspace import checkpoint
 
 
 class UpdatedDirectory:
@@ -45,26 +47,22 @@ class UpdatedDirectory:
 def compare_with_snapshots(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
     """For each line, the snapshot row last fetched for its id by then, and the fields that differ.
 
-    Lines and snapshot rows are put on one timeline per id and the last row is carried forward,
-    so no line is ever paired with more than one row.
+    The match is found on ids and times alone; the values are joined in afterwards.
     """
-    values = F.struct(*VALUE_FIELDS).alias("_values")
+    values = F.struct(*VALUE_FIELDS)
     parsed = usable_lines(lines.select("line_id", "fetched_at", "record"), VALUE_FIELDS)
-
-    def events(rows: DataFrame, number: str, is_line: bool) -> DataFrame:
-        kind = F.lit(is_line).alias("is_line")
-        return rows.select("id", "fetched_at", kind, F.col(number).alias("number"), values)
-
-    known = events(snapshots.where(F.col("id").isNotNull()), "record_no", is_line=False)
-    timeline = events(parsed, "line_id", is_line=True).union(known).distinct()
-    snapshot_row = F.when(~F.col("is_line"), F.struct("number", "fetched_at", "_values"))
-    order = ["fetched_at", "is_line", "number"]
-    matched = with_preceding(timeline, ["id"], order, snapshot_row, "_match").where("is_line")
-    differing = changed_fields(F.col("_match._values"), F.col("_values"))
-    return matched.select(
-        F.col("number").alias("line_id"),
-        "id",
-        F.col("_match.number").alias("record_no"),
-        F.col("_match.fetched_at").alias("snapshot_fetched_at"),
-        F.when(F.col("_match").isNotNull(), differing).alias("changed_fields"),
+    new = parsed.select("line_id", "id", "fetched_at", values.alias("new"))
+    landed = checkpoint(new.distinct())
+    known = snapshots.where(F.col("id").isNotNull())
+    matches = checkpoint(as_of_join(landed, known, "id", "fetched_at", "line_id", "record_no"))
+    old = (
+        known.select("record_no", "fetched_at", values.alias("old"))
+        .withColumnRenamed("fetched_at", "snapshot_fetched_at")
+        .dropDuplicates(["record_no"])
+        .join(matches.select("record_no").distinct(), "record_no", "left_semi")
+    )
+    compared = salted_join(matches, old, ["record_no"])
+    differing = F.when(F.col("old").isNotNull(), changed_fields("old", "new"))
+    return landed.join(compared, "line_id", "left").select(
+        "line_id", "id", "record_no", "snapshot_fetched_at", differing.alias("changed_fields")
     )

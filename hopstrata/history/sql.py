@@ -77,7 +77,8 @@ FROM {LATEST_LISTINGS} JOIN (
     FROM {DAILY_LISTINGS} GROUP BY id) USING (id)"""
 
 VERSION_HISTORY = f"""
-SELECT {KEPT}, (row_number() OVER (PARTITION BY id ORDER BY min(snapshot_no)))::INTEGER AS version_no,
+SELECT {KEPT},
+       (row_number() OVER (PARTITION BY id ORDER BY min(snapshot_no)))::INTEGER AS version_no,
        min(ingestion_date) AS valid_from, last(next_date ORDER BY snapshot_no) AS valid_to
 FROM (SELECT *, snapshot_no - row_number() OVER (PARTITION BY {KEPT} ORDER BY snapshot_no) AS island
       FROM {DAILY_LISTINGS} JOIN {CALENDAR} USING (ingestion_date))

@@ -1,12 +1,13 @@
 """A classifier over bags of tokens, and the split of listings that all models share."""
 
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hopstrata.operators.counts import count_by
 from hopstrata.storage.workspace import checkpoint
 
 # Ids are random hexadecimal text, so these last characters hold out a stable quarter of them.
@@ -41,15 +42,24 @@ def with_probabilities(rows: DataFrame, label: str) -> DataFrame:
     if len(labels) == 1:
         return rows.withColumn("probabilities", F.create_map(F.lit(labels[0]), F.lit(1.0)))
 
+    model = _fit(training.withColumn("label", F.array_position(F.lit(labels), F.col(label)) - 1))
+    probabilities = F.map_from_arrays(F.lit(labels), vector_to_array("probability"))
+    return model.transform(rows).select(*rows.columns, probabilities.alias("probabilities"))
+
+
+def _fit(training: DataFrame) -> PipelineModel:
+    """Fit a logistic regression. Its passes run over distinct examples, weighted by their count."""
     vectorizer = CountVectorizer(
         inputCol="tokens",
         outputCol="features",
         binary=True,
         minDF=MIN_TOKEN_SHARE,
         vocabSize=MAX_VOCABULARY,
-    )
-    regression = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=REGULARISATION, tol=1e-4)
-    numbered = training.withColumn("label", F.array_position(F.lit(labels), F.col(label)) - 1)
-    model = Pipeline(stages=[vectorizer, regression]).fit(numbered)
-    probabilities = F.map_from_arrays(F.lit(labels), vector_to_array("probability"))
-    return model.transform(rows).select(*rows.columns, probabilities.alias("probabilities"))
+    ).fit(training)
+    regression = LogisticRegression(
+        weightCol="n", maxIter=MAX_ITERATIONS, regParam=REGULARISATION, tol=1e-4
+    ).fit(checkpoint(count_by(vectorizer.transform(training), ["features", "label"])))
+    # The training summary refers to the session, which cannot be sent to executors once any
+    # code in it has used an Observation.
+    regression._java_obj.setSummary(training.sparkSession._jvm.scala.Option.empty())
+    return PipelineModel([vectorizer, regression])

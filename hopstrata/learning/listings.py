@@ -38,9 +38,9 @@ def predict_types(snapshots: DataFrame) -> DataFrame:
     )
     probabilities = F.col("probabilities")
     best = F.array_max(F.arrays_zip(F.map_values(probabilities), F.map_keys(probabilities)))
-    return with_probabilities(listings, "brewery_type").select(
-        "id", "usage", "brewery_type", best["1"].alias("predicted_type"), best["0"].alias("confidence")
-    )
+    named = best.cast("struct<confidence: double, predicted_type: string>").alias("best")
+    scored = with_probabilities(listings, "brewery_type").select("*", named)
+    return scored.select("id", "usage", "brewery_type", "best.predicted_type", "best.confidence")
 
 
 def delisting_risk(snapshots: DataFrame) -> DataFrame:

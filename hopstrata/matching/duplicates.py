@@ -32,7 +32,8 @@ def similar_names(snapshots: DataFrame, max_edits: int = 2) -> DataFrame:
     pairs = similar_pairs(names.drop("n"), _POSTAL_AREA, max_edits).union(repeated)
     for side in "ab":
         ids = listings.withColumnsRenamed({"id": side, "text": f"text_{side}"})
-        pairs = salted_join(ids, pairs, [*_POSTAL_AREA, f"text_{side}"], rows_per_task=_IDS_PER_TASK)
+        same_name = [*_POSTAL_AREA, f"text_{side}"]
+        pairs = salted_join(ids, pairs, same_name, rows_per_task=_IDS_PER_TASK)
     return pairs.where((F.col("edits") > 0) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), *_POSTAL_AREA, "edits"
     )

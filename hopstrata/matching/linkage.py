@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopstrata.functions.geo import grid_index
@@ -176,7 +176,7 @@ class Linkage:
 
 
 def _with_keys(rows: DataFrame) -> DataFrame:
-    """Add ``keys``, a hash of each field's normal form or null, and the mask of those ``filled``."""
+    """Add ``keys``, a hash of each field's normal form, and the mask of those ``filled``."""
     east, north = (grid_index(F.col(axis), POSITION_CELLS_PER_DEGREE) for axis in COORDINATES)
     forms = F.array(
         match_key(F.col("name")),

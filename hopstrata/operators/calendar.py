@@ -22,7 +22,7 @@ def snapshot_dates(rows: DataFrame) -> list[date]:
 
 
 def with_calendar(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Add ``snapshot_no`` (from 0), ``previous_date`` and ``next_date`` to the rows of ``dates``."""
+    """Add ``snapshot_no`` (from 0), ``previous_date`` and ``next_date`` among ``dates``."""
     padded = [None, *dates, None]
     days = [(day, number, padded[number], padded[number + 2]) for number, day in enumerate(dates)]
     return rows.join(F.broadcast(literal_rows(rows.sparkSession, days, _CALENDAR)), DATE)

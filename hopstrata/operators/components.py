@@ -6,7 +6,7 @@ long chain takes a logarithmic number of ever smaller passes. See Bögeholz, Bra
 "In-database connected component analysis", ICDE 2020.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopstrata.operators.joins import salted_join
@@ -19,10 +19,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes that are linked only to themselves are left out.
     """
     merges = []
-    edges, remaining = _store(edges)
-    while remaining:
+    edges = _store(edges)
+    while not edges.isEmpty():
         merges.append(_choose_targets(edges, seed=len(merges)))
-        edges, remaining = _store(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1]))
+        edges = _store(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1]))
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for earlier in reversed(merges):
@@ -36,11 +36,10 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return _follow(own, "component", connected_components(edges))
 
 
-def _store(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Write each undirected edge once, without loops, and count them on the way."""
+def _store(edges: DataFrame) -> DataFrame:
+    """Write each undirected edge once, without loops."""
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    simple, seen = ordered.where(F.col("a") != F.col("b")).distinct(), Observation()
-    return scratch_table(simple.observe(seen, F.count("*").alias("n"))), seen.get["n"]
+    return scratch_table(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
 def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:

@@ -30,8 +30,9 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast the listed columns and leave the others alone."""
-    casts = {name: F.col(name).cast(data_type) for name, data_type in types.items()}
-    return require_columns(rows, types).withColumns(casts)
+    current = dict(require_columns(rows, types).dtypes)
+    changing = {name: kind for name, kind in types.items() if current[name] != kind}
+    return rows.withColumns({name: F.col(name).cast(kind) for name, kind in changing.items()})
 
 
 def drop_columns(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:

@@ -71,14 +71,14 @@ def keep_groups(counts: DataFrame, minimum: int = 1) -> DataFrame:
     return counts.where(F.col("n") >= minimum)
 
 
-def sort_by_count(counts: DataFrame, keys: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """Sort with the largest count first. ``keys`` break ties, so reruns give the same order."""
-    return counts.orderBy(*within, F.desc("n"), *map(F.asc_nulls_last, keys))
+def key_order(keys: Sequence[str]) -> list[Column]:
+    """Sort order: ascending by code point, with nulls last."""
+    return [F.asc_nulls_last(key) for key in keys]
 
 
-def sort_by_key(counts: DataFrame, keys: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """Sort by ``keys``, ascending by code point with nulls last."""
-    return counts.orderBy(*within, *map(F.asc_nulls_last, keys))
+def count_order(keys: Sequence[str]) -> list[Column]:
+    """Sort order: largest count first. ``keys`` break ties, so reruns give the same order."""
+    return [F.desc("n"), *key_order(keys)]
 
 
 def most_frequent(value: str) -> Column:

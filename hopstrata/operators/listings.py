@@ -61,7 +61,7 @@ def located_listings(snapshots: DataFrame, fields: Sequence[str] = ()) -> DataFr
     return located(latest_listings(snapshots, [*fields, *COORDINATES]))
 
 
-def changed_fields(old: Column, new: Column) -> Column:
-    """The sorted names of the ``VALUE_FIELDS`` in which two structs differ."""
-    names = (F.when(~old[name].eqNullSafe(new[name]), name) for name in sorted(VALUE_FIELDS))
-    return F.array_compact(F.array(*names))
+def changed_fields(old: str, new: str) -> Column:
+    """The sorted names of the ``VALUE_FIELDS`` in which two struct columns differ."""
+    names = (f"if({old}.{name} <=> {new}.{name}, NULL, '{name}')" for name in sorted(VALUE_FIELDS))
+    return F.expr(f"array_compact(array({', '.join(names)}))")

@@ -42,12 +42,30 @@ def with_preceding(
 ) -> DataFrame:
     """Add the last non-null ``value`` among the earlier rows of each row's group.
 
-    This is ``lag`` for a value that is never null, and an as-of join on the union of two tables.
-    ``order`` must be unique within a group.
+    For a value that is never null this is ``lag``. ``order`` must be unique within a group.
     """
     return _fold_earlier_rows(rows.withColumn(name, value), keys, order, name, _LAST)
 
 
+def as_of_join(
+    events: DataFrame, states: DataFrame, key: str, time: str, event_no: str, state_no: str
+) -> DataFrame:
+    """Pair each ``event_no`` with the ``state_no`` of its key's last state at or before its time.
+
+    Among states of the same time the highest number wins. Events without a state are left out.
+    Both sides go on one timeline and the last state is carried forward, so no event is ever
+    paired with more than one.
+    """
+    timeline = (
+        states.select(key, time, F.lit(False).alias("_is_event"), F.col(state_no).alias("_no"))
+        .union(events.select(key, time, F.lit(True), event_no))
+        .distinct()
+    )
+    state, order = F.when(~F.col("_is_event"), F.col("_no")), [time, "_is_event", "_no"]
+    carried = with_preceding(checkpoint(timeline), [key], order, state, state_no)
+    return carried.where("_is_event").select(F.col("_no").alias(event_no), state_no).dropna()
+
+
 def with_running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:

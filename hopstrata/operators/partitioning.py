@@ -38,14 +38,14 @@ def is_small(rows: DataFrame) -> bool:
     return size <= setting(rows.sparkSession, SMALL_INPUT_BYTES)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a small input, ahead of costly work on each row.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of a small input, by ``keys`` if given, ahead of costly work.
 
     A large input has enough splits as it is and is not shuffled.
     """
-    if rows.isStreaming or not is_small(rows):
+    if not is_small(rows):
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,9 +54,18 @@ def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Rebalancing splits a hot key over many tasks. It would also give all of a small input to one
     task, although there the time goes into opening files, so that case is spread by hash.
     """
-    if keys and is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-    return rows.hint("rebalance", *keys)
+    return spread(rows, *keys) if keys and is_small(rows) else rows.hint("rebalance", *keys)
+
+
+def sort_for_write(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
+    """Sort ahead of a write partitioned by ``key``, so that each folder reads back in ``order``.
+
+    A large input is sorted by range and fills several files, in order by name. A small one gives
+    one file per folder and saves the sampling pass.
+    """
+    if is_small(rows):
+        return spread(rows, key).sortWithinPartitions(key, *order)
+    return rows.orderBy(key, *order)
 
 
 def key_hash(keys: Sequence[str]) -> Column:

@@ -71,13 +71,13 @@ def labelled_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cities_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's city counts, largest first."""
-    return counts.sort_by_count(count_by_city(spark, data_dir), LOCATION, [DATE])
+    return count_by_city(spark, data_dir).orderBy(DATE, *counts.count_order(LOCATION))
 
 
 def state_types_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's counts by state and type, in order of state."""
-    order = ["state", "country", "brewery_type"]
-    return counts.sort_by_key(count_by_state_type(spark, data_dir), order, [DATE])
+    order = counts.key_order(["state", "country", "brewery_type"])
+    return count_by_state_type(spark, data_dir).orderBy(DATE, *order)
 
 
 def cities_above_minimum(spark: SparkSession, data_dir: str, minimum: int = 5) -> DataFrame:

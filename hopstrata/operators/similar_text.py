@@ -71,11 +71,12 @@ def _cut_segment(entries: DataFrame, max_edits: int) -> DataFrame:
     shifts = F.sequence(
         F.greatest(-number, surplus - edits_after), F.least(number, surplus + edits_after)
     )
-    begin, end = ((F.col("_length") * n / (max_edits + 1)).cast("int") for n in (number, number + 1))
+    segments = max_edits + 1
+    begin, end = ((F.col("_length") * n / segments).cast("int") for n in (number, number + 1))
     start, size = F.col("_start"), F.col("_size")
     return (
         entries.withColumn("_length", _shorter_length())
-        .withColumn("_number", F.explode(F.lit(list(range(max_edits + 1)))))
+        .withColumn("_number", F.explode(F.lit(list(range(segments)))))
         .withColumn("_shift", F.explode(F.when(surplus.isNull(), F.lit([0])).otherwise(shifts)))
         .withColumns({"_start": begin + F.col("_shift") + 1, "_size": end - begin})
         .where((start >= 1) & (start + size <= F.length("rest") + 1))

@@ -4,10 +4,8 @@ The first few constants are subqueries that the other packages' SQL builds on.
 """
 
 from hopstrata.feed import KEPT_FIELDS
-from hopstrata.operators.listings import VALUE_FIELDS
 
 KEPT = ", ".join(KEPT_FIELDS)
-VALUES = ", ".join(VALUE_FIELDS)
 EMPTY_LOCATION_TO_NULL = """REPLACE (
     nullif(country, '') AS country, nullif(state, '') AS state, nullif(city, '') AS city)"""
 
@@ -45,7 +43,8 @@ FROM brewery_snapshots"""
 SNAPSHOTS_WITHOUT_DROPPED_FIELDS = """
 SELECT * EXCLUDE (address_3, state_province) FROM brewery_snapshots"""
 
-DATED_LINES = "SELECT *, make_timestamp(epoch_us(landed_at))::DATE AS ingestion_date FROM bronze_lines"
+DATED_LINES = """
+SELECT *, make_timestamp(epoch_us(landed_at))::DATE AS ingestion_date FROM bronze_lines"""
 
 COUNT_BY_TYPE = f"SELECT ingestion_date, brewery_type, count(*) AS n FROM {SILVER} GROUP BY ALL"
 
@@ -66,7 +65,8 @@ SELECT ingestion_date AS day, country, state, n AS breweries FROM ({COUNT_BY_STA
 
 CITIES_BY_COUNT = f"{COUNT_BY_CITY} ORDER BY ingestion_date, n DESC, country, state, city"
 
-STATE_TYPES_BY_STATE = f"{COUNT_BY_STATE_TYPE} ORDER BY ingestion_date, state, country, brewery_type"
+STATE_TYPES_BY_STATE = f"""{COUNT_BY_STATE_TYPE}
+ORDER BY ingestion_date, state, country, brewery_type"""
 
 CITIES_ABOVE_MINIMUM = f"""
 SELECT *, n / total * 100 AS pct

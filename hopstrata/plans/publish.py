@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hopstrata.feed import DATE, KEPT_FIELDS
 from hopstrata.operators.conform import conform_feed
+from hopstrata.operators.partitioning import spread
 from hopstrata.plans.gold import write_reports
 from hopstrata.plans.lake import Lake
 from hopstrata.plans.reports import STANDARD_REPORTS
@@ -39,8 +40,8 @@ class PublishedLayers:
         """Add or replace the dates in ``snapshots``, leaving all other dates as they are."""
         silver = conform_feed(snapshots).select(*KEPT_FIELDS, DATE)
         writes = (
-            partial(self._tables["bronze"].replace, snapshots),
-            partial(self._tables["silver"].replace, silver),
+            partial(self._tables["bronze"].replace, spread(snapshots, DATE)),
+            partial(self._tables["silver"].replace, spread(silver, DATE)),
             partial(write_reports, self._lake, silver, _REPORTS),
         )
         run_together(self.spark, writes)

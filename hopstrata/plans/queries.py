@@ -27,11 +27,10 @@ from hopstrata.storage.workspace import new_folder
 
 def _describe_records(records: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     """Put ``fields`` and the number of all fields in front of each raw record."""
-    parsed = F.col(PARSED)
     return parse_records(records).select(
         *records.drop("record").columns,
-        *field_columns(parsed, fields),
-        F.size(field_names(parsed)).alias("field_count"),
+        *field_columns(PARSED, fields),
+        F.size(field_names(F.col(PARSED))).alias("field_count"),
         "record",
     )
 

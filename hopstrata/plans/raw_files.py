@@ -49,10 +49,10 @@ class JsonLinesBronze:
 
     def read(self) -> DataFrame:
         """The converted records with the file and place they came from."""
-        file_id, element_no, record = (F.regexp_extract("line", _LINE_PATTERN, i) for i in (1, 2, 3))
+        file_id, place, record = (F.regexp_extract("line", _LINE_PATTERN, i) for i in (1, 2, 3))
         return self.lines.read().select(
             file_id.cast("long").alias("file_id"),
-            element_no.cast("int").alias("element_no"),
+            place.cast("int").alias("element_no"),
             DATE,
             record.alias("record"),
         )

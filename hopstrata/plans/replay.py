@@ -36,9 +36,9 @@ def replay_runs(lake: Lake, responses: DataFrame) -> DataFrame:
         landed = set(results) & set(lake.bronze.finished_dates())
         reported = set(results) & set(lake.gold(BY_TYPE).finished_dates())
         records = _totals(count_by(lake.bronze.read(landed), [DATE]), landed)
-        totals = _totals(sum_counts(read_report(lake, BY_TYPE), [DATE]), reported)
+        totals = _totals(sum_counts(read_report(lake, BY_TYPE, reported), [DATE]), reported)
         for day, result in results.items():
-            statuses = (step.status.value for step in (result.bronze, result.silver, result.gold))
+            statuses = result.statuses.values()
             ledger.append((day, run_no, *statuses, records.get(day), totals.get(day)))
     return literal_rows(lake.spark, ledger, _LEDGER)
 

@@ -6,7 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from hopstrata.feed import DATE, LOCATION, STATE
-from hopstrata.operators.counts import keep_groups, sort_by_count, sort_by_key, with_share
+from hopstrata.operators.counts import count_order, keep_groups, key_order, with_share
+from hopstrata.operators.partitioning import sort_for_write
 
 
 @dataclass(frozen=True)
@@ -35,10 +36,8 @@ class Report:
     def from_counts(self, counts: DataFrame) -> DataFrame:
         """The sorted report, given the counts by date and ``keys``."""
         rows = keep_groups(with_share(counts, [DATE]) if self.share else counts, self.minimum)
-        if not self.order_by:
-            return sort_by_count(rows, self.keys, [DATE])
-        tie_breaks = [key for key in self.keys if key not in self.order_by]
-        return sort_by_key(rows, [*self.order_by, *tie_breaks], [DATE])
+        keys = [*self.order_by, *(key for key in self.keys if key not in self.order_by)]
+        return sort_for_write(rows, DATE, key_order(keys) if self.order_by else count_order(keys))
 
 
 # The four standard reports, with the Portuguese column labels that their readers expect.

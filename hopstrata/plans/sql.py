@@ -38,7 +38,8 @@ feed_pages AS (
 
 _SILVER_OF_BRONZE = f"""(
     SELECT * {EMPTY_LOCATION_TO_NULL} FROM (SELECT ingestion_date, {FIELDS_OF_RECORD} FROM bronze)
-    WHERE ingestion_date IN (SELECT ingestion_date FROM bronze GROUP BY 1 HAVING {_HAS_ALL_FIELDS}))"""
+    WHERE ingestion_date IN (
+        SELECT ingestion_date FROM bronze GROUP BY 1 HAVING {_HAS_ALL_FIELDS}))"""
 
 _FOUR_REPORTS = """
 SELECT ingestion_date, report, country, state, city, brewery_type, n,
@@ -50,7 +51,8 @@ FROM (
                 WHEN 3 THEN 'by_state' ELSE 'by_state_type' END AS report
     FROM {silver}
     GROUP BY ingestion_date, GROUPING SETS (
-        (brewery_type), (country, state, city), (country, state), (country, state, brewery_type)))"""
+        (brewery_type), (country, state, city), (country, state),
+        (country, state, brewery_type)))"""
 
 _RANKED_SHARES = f"""
 SELECT *, n / {DAY_TOTAL} * 100 AS pct,
@@ -118,4 +120,5 @@ PUBLISHED_LAYER_COUNTS = f"""
 SELECT unnest(['bronze', 'silver']) AS layer_table, ingestion_date, n AS row_count, n AS records
 FROM (SELECT ingestion_date, count(*) AS n FROM brewery_snapshots GROUP BY ALL)
 UNION ALL
-SELECT report, ingestion_date, count(*), sum(n)::BIGINT FROM ({BACKFILL_GOLD_REPORTS}) GROUP BY ALL"""
+SELECT report, ingestion_date, count(*), sum(n)::BIGINT
+FROM ({BACKFILL_GOLD_REPORTS}) GROUP BY ALL"""

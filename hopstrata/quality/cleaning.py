@@ -17,24 +17,28 @@ from hopstrata.storage.workspace import checkpoint
 PLACEHOLDERS = ("none", "nan", "n/a")
 PROPER_NAMES = ("name", *LOCATION)
 
-# Any run of white space other than one plain space.
-_IRREGULAR_SPACE = r"[ \t\r\n\xA0]{2,}|[\t\r\n\xA0]"
+_WHITE_SPACE = r"[ \t\r\n\xA0]+"
+# Words of printable ASCII with single spaces between them, as most values are already.
+_TIDY = r"\A[!-~]+(?: [!-~]+)*+\z"
 
 
 def clean_fields(rows: DataFrame) -> DataFrame:
     """Normalise Unicode, white space, placeholders, types and phones. Idempotent."""
 
     def tidy(name: str) -> Column:
-        return F.trim(F.regexp_replace(unicode_normal(F.col(name), "NFC"), _IRREGULAR_SPACE, " "))
+        collapsed = f"trim(regexp_replace({name}, r'{_WHITE_SPACE}', ' '))"
+        return F.expr(f"if({name} RLIKE r'{_TIDY}', {name}, nullif({collapsed}, ''))")
 
-    def meaningful(name: str) -> Column:
-        words = "" if name in PROPER_NAMES else "|".join(PLACEHOLDERS)
-        return F.when(~F.col(name).rlike(rf"\A(?i:{words})?\z"), F.col(name))
+    def without_placeholder(name: str) -> Column:
+        is_short = f"octet_length({name}) <= {max(map(len, PLACEHOLDERS))}"
+        return F.expr(f"if({is_short} AND lower({name}) IN {PLACEHOLDERS}, NULL, {name})")
 
+    common_fields = [name for name in KEPT_FIELDS if name not in PROPER_NAMES]
     return (
         spread(rows)
+        .withColumns({name: unicode_normal(F.col(name), "NFC") for name in KEPT_FIELDS})
         .withColumns({name: tidy(name) for name in KEPT_FIELDS})
-        .withColumns({name: meaningful(name) for name in KEPT_FIELDS})
+        .withColumns({name: without_placeholder(name) for name in common_fields})
         .withColumns({"brewery_type": F.lower("brewery_type"), "phone": digits(F.col("phone"))})
     )
 
@@ -67,7 +71,7 @@ def deduplicate(snapshots: DataFrame) -> DataFrame:
 
 
 def city_spellings(rows: DataFrame) -> DataFrame:
-    """Map each spelling of a city to the commonest that differs only in accents, case or padding."""
+    """Map each city spelling to the commonest that differs only in accents, case or padding."""
     counts = count_by(conform_location(rows).where(F.col("city").isNotNull()), LOCATION)
     spellings = checkpoint(counts.withColumn("_key", spelling_key(F.col("city"))))
     same_city = [*STATE, "_key"]

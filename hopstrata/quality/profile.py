@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hopstrata.feed import DATE, FEED_FIELDS, LOCATION
 from hopstrata.operators.conform import conform_location
 from hopstrata.operators.counts import count_by, percent, rollup_counts, sum_where
+from hopstrata.operators.partitioning import spread
 from hopstrata.session import literal_rows
 
 SMALL_PARTITION_ROWS = 100
@@ -18,7 +19,7 @@ def profile_fields(snapshots: DataFrame, fields: tuple[str, ...] = FEED_FIELDS)
 
     Values are counted first, so each distinct one crosses the shuffle and is inspected only once.
     """
-    cells = snapshots.unpivot(DATE, list(fields), "field", "value")
+    cells = spread(snapshots, DATE).unpivot(DATE, list(fields), "field", "value")
     value = F.col("value")
     return (
         count_by(cells, [DATE, "field", "value"])
@@ -41,8 +42,13 @@ def compare_field_pairs(rows: DataFrame, fields: tuple[str, ...] = FEED_FIELDS)
     value. Few patterns occur, so the pairs are worked out on their counts and not on the rows.
     """
     names = sorted(fields)
-    first_equal = (F.array_position(F.array(*names), F.col(name)).cast("byte") for name in names)
-    patterns = count_by(rows.select(F.array(*first_equal).alias("pattern")), ["pattern"])
+
+    def first_equal(place: int) -> str:
+        branches = " ".join(f"WHEN `{names[i]}` THEN {i}Y" for i in range(place + 1))
+        return f"CASE `{names[place]}` {branches} END"
+
+    pattern = f"array({', '.join(map(first_equal, range(len(names))))}) AS pattern"
+    patterns = count_by(rows.selectExpr(pattern), ["pattern"])
     # Stands for no row at all, so that every pair is listed even if there are none.
     nothing = literal_rows(rows.sparkSession, [([], 0)], "pattern array<byte>, n long")
 

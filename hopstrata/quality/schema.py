@@ -1,12 +1,12 @@
 """Watch which fields the raw records carry. A field that is null is not a field that is absent."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopstrata.feed import DATE, FEED_FIELDS
 from hopstrata.functions.json_text import field_names, field_text, field_type, has_field
 from hopstrata.operators.calendar import snapshot_dates, with_previous_count
-from hopstrata.operators.counts import count_by
+from hopstrata.operators.counts import count_by, sum_where
 from hopstrata.sources.records import PARSED, explode_array, parse_records
 from hopstrata.storage.workspace import checkpoint
 
@@ -34,18 +34,27 @@ def schema_drift(records: DataFrame) -> DataFrame:
 
 def required_field_coverage(files: DataFrame, fields: tuple[str, ...] = FEED_FIELDS) -> DataFrame:
     """Per date of the JSON array files and required field, how many records have and fill it."""
-    found = parse_records(explode_array(files, "content")).select(DATE, PARSED)
-    # Every file adds an empty row, which keeps the dates without records.
-    rows = found.unionByName(files.select(DATE), allowMissingColumns=True)
     parsed = F.col(PARSED)
-    per_field = (
-        F.struct(
-            F.lit(name).alias("field"),
-            F.count(parsed).alias("records"),
-            F.count_if(has_field(parsed, name)).alias("present"),
-            F.count(field_text(parsed, name)).alias("filled"),
+
+    def state(name: Column) -> Column:
+        return F.when(has_field(parsed, name), field_text(parsed, name).isNotNull())
+
+    # Per field: true if filled, false if null, null if absent. Few such patterns occur.
+    records = parse_records(explode_array(files, "content"))
+    patterns = records.select(DATE, F.transform(F.lit(list(fields)), state).alias("pattern"))
+    # A pattern that counts no record keeps the dates that have none.
+    no_record = F.array_repeat(F.lit(None), len(fields))
+    placeholders = files.select(DATE).distinct().select(DATE, no_record, F.lit(0))
+    by_field = F.map_from_arrays(F.lit(list(fields)), "pattern")
+    return (
+        count_by(patterns, [DATE, "pattern"])
+        .union(placeholders)
+        .select(DATE, "n", F.explode(by_field).alias("field", "is_filled"))
+        .groupBy(DATE, "field")
+        .agg(
+            F.sum("n").alias("records"),
+            sum_where(F.col("is_filled").isNotNull()).alias("present"),
+            sum_where(F.col("is_filled")).alias("filled"),
         )
-        for name in fields
+        .withColumn("missing", F.col("present") == 0)
     )
-    counts = rows.groupBy(DATE).agg(F.array(*per_field).alias("fields"))
-    return counts.select(DATE, F.inline("fields")).withColumn("missing", F.col("present") == 0)

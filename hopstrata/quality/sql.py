@@ -155,7 +155,8 @@ WITH totals AS ({DAILY_TOTALS}), days AS (
     FROM days JOIN totals ON ingestion_date <= calendar_date GROUP BY ALL)
 SELECT calendar_date, total, served_date, list_sum(recent) / len(recent) AS baseline,
        CASE WHEN total = 0 THEN 'missing'
-            WHEN total * len(recent) * 5 < list_sum(recent) * 4 THEN 'short' ELSE 'ok' END AS verdict
+            WHEN total * len(recent) * 5 < list_sum(recent) * 4 THEN 'short'
+            ELSE 'ok' END AS verdict
 FROM measured"""
 
 FETCH_RUN_HEALTH = f"""

@@ -1,6 +1,7 @@
 """Find records that are wrong in themselves or implausible beside their neighbours."""
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from hopstrata.operators.conform import conform_location
 from hopstrata.operators.joins import salted_join
 from hopstrata.operators.listings import COORDINATES, located_listings
 from hopstrata.operators.ordering import exact_percentiles
+from hopstrata.operators.partitioning import spread
 from hopstrata.plans.lake import Lake
 from hopstrata.session import run_together
 from hopstrata.sources.tables import SNAPSHOTS
@@ -49,12 +51,13 @@ class ValidatedRecords:
 
     def load(self, snapshots: DataFrame) -> None:
         """Check ``snapshots`` and replace their dates in both tables."""
-        broken = F.array_compact(F.array(*(F.when(test, name) for name, test in rules().items())))
-        checked, passes = snapshots.withColumn("broken_rules", broken), F.size("broken_rules") == 0
-        dates = snapshot_dates(snapshots)
+        tests, dates, rows = rules(), snapshot_dates(snapshots), spread(snapshots, DATE)
+        fails = reduce(or_, tests.values())
+        broken = F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))
+        failing = rows.where(fails).withColumn("broken_rules", broken)
         writes = (
-            partial(self.passed.replace, checked.where(passes).drop("broken_rules"), dates),
-            partial(self.quarantine.replace, checked.where(~passes), dates),
+            partial(self.passed.replace, rows.where(~fails), dates),
+            partial(self.quarantine.replace, failing, dates),
         )
         run_together(snapshots.sparkSession, writes)
 

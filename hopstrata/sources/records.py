@@ -28,7 +28,7 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 def with_fields(records: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     """Replace ``record`` with its ``fields`` as source text."""
-    columns = field_columns(F.col(PARSED), fields)
+    columns = field_columns(PARSED, fields)
     return parse_records(records).select("*", *columns).drop("record", PARSED)
 
 

@@ -1,37 +1,34 @@
-"""The ``rest_json`` data source: fetch the pages of a web feed on the executors.
+"""Fetch the pages of a web feed on the executors.
 
-Options:
+The result is a log with one row per request. ``PageFetcher`` works on a table of addresses; the
+``rest_json`` data source numbers the pages itself and takes these options:
 
 ``url``
     The address of the feed. ``{page}`` in it stands for the page number.
 ``pages``
     How many pages to fetch, from page 1. Default 1.
-``urls``
-    Instead of ``url`` and ``pages``: a JSON list with the address of each page.
-``timeout``
-    Seconds to wait for a connection or for data. Default 30.
-``attempts``, ``retryDelay``
-    How often to ask for a page, and the seconds between two tries. Default 4 and 60.
-``connections``
-    The number of tasks, which is the most requests that the feed sees at once. Default 16.
-
-The result is a log with one row per request. This module imports nothing else from the package
-and is sent to the executors by value, so they do not need the package installed.
+``timeout``, ``attempts``, ``retry_delay``, ``connections``
+    As in ``PageFetcher``.
+
+This module imports nothing else from the package and is sent to the executors by value, so they
+do not need the package installed.
 """
 
 import json
 import sys
-import time
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, fields
 from datetime import UTC, datetime
 from http import HTTPStatus
 from http.client import HTTPException
 from itertools import batched
+from time import monotonic, sleep
 from urllib import request
 from urllib.error import HTTPError
 
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -74,43 +71,48 @@ def _holds_records(body: str) -> bool:
     return isinstance(value, list) and all(isinstance(element, dict) for element in value)
 
 
-class RestJsonReader(DataSourceReader):
-    def __init__(self, options: Mapping[str, str]):
-        if ("url" in options) == ("urls" in options):
-            raise ValueError("Give exactly one of the options url and urls")
-        self.template = options.get("url")
-        self.urls = json.loads(options.get("urls", "[]"))
-        self.pages = int(options.get("pages", 1)) if self.template else len(self.urls)
-        if self.template and self.pages > 1 and "{page}" not in self.template:
-            raise ValueError("To fetch several pages, the url must contain {page}")
-        self.timeout = float(options.get("timeout", 30))
-        self.attempts = int(options.get("attempts", 4))
-        self.retry_delay = float(options.get("retryDelay", 60))
-        self.tasks = max(1, min(self.pages, int(options.get("connections", 16))))
+@dataclass(frozen=True)
+class PageFetcher:
+    """How to ask for pages.
 
-    def partitions(self) -> list[InputPartition]:
-        return [InputPartition(first_page) for first_page in range(1, self.tasks + 1)]
+    ``timeout`` is the seconds to wait for a connection or for data. A page is tried up to
+    ``attempts`` times, ``retry_delay`` seconds apart. ``connections`` is the number of tasks, and
+    so the most requests that the feed sees at once.
+    """
 
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        pages = range(partition.value, self.pages + 1, self.tasks)
-        responses = (response for page in pages for response in self.fetch(page))
+    timeout: float = 30
+    attempts: int = 4
+    retry_delay: float = 60
+    connections: int = 16
+
+    def fetch_all(self, addresses: DataFrame) -> DataFrame:
+        """Fetch a table of distinct ``page`` numbers with their ``url``."""
+
+        def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in batch.to_pylist())
+            return self.fetch_many((row["page"], row["url"]) for row in rows)
+
+        tasks = addresses.select("page", "url").repartition(self.connections, "page")
+        return tasks.mapInArrow(fetch_batches, from_arrow_schema(_LOG_SCHEMA))
+
+    def fetch_many(self, pages: Iterable[tuple[int, str]]) -> Iterator[pa.RecordBatch]:
+        responses = (response for page, url in pages for response in self.fetch(page, url))
         for batch in batched(responses, _RESPONSES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(batch), _LOG_SCHEMA)
 
-    def fetch(self, page: int) -> Iterator[dict]:
+    def fetch(self, page: int, url: str) -> Iterator[dict]:
         """Ask for a page until it is answered with records or the attempts are used up."""
-        url = self.template.replace("{page}", str(page)) if self.template else self.urls[page - 1]
         for attempt in range(1, self.attempts + 1):
             if attempt > 1:
-                time.sleep(self.retry_delay)
-            requested_at, started = datetime.now(UTC), time.monotonic()
+                sleep(self.retry_delay)
+            requested_at, started = datetime.now(UTC), monotonic()
             status, body = _get(url, self.timeout)
             yield {
                 "response_id": (page - 1) * self.attempts + attempt,
                 "page": page,
                 "attempt": attempt,
                 "requested_at": requested_at,
-                "elapsed_ms": round((time.monotonic() - started) * 1000) if status else None,
+                "elapsed_ms": round((monotonic() - started) * 1000) if status else None,
                 "http_status": status,
                 "body": body,
             }
@@ -118,6 +120,23 @@ class RestJsonReader(DataSourceReader):
                 return
 
 
+class RestJsonReader(DataSourceReader):
+    def __init__(self, options: Mapping[str, str]):
+        self.url, self.pages = options.get("url"), int(options.get("pages", 1))
+        if not self.url or (self.pages > 1 and "{page}" not in self.url):
+            raise ValueError("Give the option url, with {page} in it if there are several pages")
+        given = {f.name: f.type(options[f.name]) for f in fields(PageFetcher) if f.name in options}
+        self.fetcher = PageFetcher(**given)
+        self.tasks = max(1, min(self.pages, self.fetcher.connections))
+
+    def partitions(self) -> list[InputPartition]:
+        return [InputPartition(first_page) for first_page in range(1, self.tasks + 1)]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        pages = range(partition.value, self.pages + 1, self.tasks)
+        return self.fetcher.fetch_many((n, self.url.replace("{page}", str(n))) for n in pages)
+
+
 class RestJsonSource(DataSource):
     @classmethod
     def name(cls) -> str:

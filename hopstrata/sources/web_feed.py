@@ -1,20 +1,18 @@
 """The paged web feed as a table, whether fetched now or replayed from a log of responses."""
 
-import json
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 from http import HTTPStatus
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopstrata.feed import FEED_FIELDS
 from hopstrata.functions.json_text import object_count
 from hopstrata.operators.partitioning import spread
 from hopstrata.sources.records import explode_array, with_fields
-from hopstrata.sources.rest_json import RestJsonSource
+from hopstrata.sources.rest_json import PageFetcher, RestJsonSource
 from hopstrata.storage.workspace import scratch_table
 
 log = logging.getLogger(__name__)
@@ -33,24 +31,20 @@ class WebFeed:
 
     @classmethod
     def fetch(
-        cls,
-        spark: SparkSession,
-        addresses: str | Sequence[str],
-        timeout: float = 30,
-        **options: object,
+        cls, spark: SparkSession, addresses: str | DataFrame, timeout: float = 30, **options: float
     ) -> Self:
-        """Fetch a list of page addresses, or ``pages`` pages of one address with ``{page}``.
+        """Fetch a table of ``page`` and ``url``, or ``pages`` pages of an address with ``{page}``.
 
-        ``options`` are those of the ``rest_json`` source. Pages shift between two calls, so the
+        The other ``options`` are those of ``PageFetcher``. Pages shift between two calls, so the
         answers are stored before anything reads them.
         """
-        spark.dataSource.register(RestJsonSource)
         if isinstance(addresses, str):
-            options["url"] = addresses
+            spark.dataSource.register(RestJsonSource)
+            reader = spark.read.format(RestJsonSource.name())
+            responses = reader.load(url=addresses, timeout=timeout, **options)
         else:
-            options["urls"] = json.dumps(list(addresses))
-        reader = spark.read.format(RestJsonSource.name()).options(timeout=timeout, **options)
-        return cls(scratch_table(reader.load()))
+            responses = PageFetcher(timeout, **options).fetch_all(addresses)
+        return cls(scratch_table(responses))
 
     def checked(self) -> DataFrame:
         """The responses, with the body replaced by the ``reason`` to reject it; null if good."""
@@ -70,9 +64,9 @@ class WebFeed:
 
     def report_rejected(self, path: str) -> int:
         """Store the rejected responses as Parquet at a new ``path``; log and return how many."""
-        seen = Observation()
-        self.rejected().observe(seen, F.count("*").alias("n")).write.parquet(path)
-        if count := seen.get["n"]:
+        rejected = self.rejected()
+        rejected.write.parquet(path)
+        if count := rejected.sparkSession.read.schema(rejected.schema).parquet(path).count():
             log.warning("Rejected %d responses; %s lists each with its reason", count, path)
         return count
 

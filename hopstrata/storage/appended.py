@@ -2,49 +2,37 @@
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hopstrata.operators.joins import join_on
 from hopstrata.operators.partitioning import cluster_by, task_count
-from hopstrata.storage.folder import Folder
 from hopstrata.storage.layout import Layout, list_files, with_stored_position
-from hopstrata.storage.versions import Commit, Versions
+from hopstrata.storage.versions import VersionedTable
 from hopstrata.storage.workspace import checkpoint
 
 MAX_ROWS_PER_FILE = 1_000_000
 
 
-class AppendedTable:
+class AppendedTable(VersionedTable):
     """A Parquet table in which each append or compaction shows up whole or not at all."""
 
     def __init__(
         self, spark: SparkSession, root: str, schema: str, partition_by: Sequence[str] = ()
     ):
-        self.spark = spark
         self.partition_by = tuple(partition_by)
-        self.folder = Folder(spark, root)
-        self.layout = Layout(StructType.fromDDL(schema), self.partition_by)
-        self._versions = Versions(self.folder)
-
-    def is_new(self) -> bool:
-        """Whether nothing has been committed yet."""
-        return not self._versions.current().folders
+        super().__init__(spark, root, Layout(StructType.fromDDL(schema), self.partition_by))
 
     def read(self, only: Mapping[str, Collection] | None = None) -> DataFrame:
         """All rows, or with ``only`` those whose partition columns have the given values."""
-        paths = [self.folder / name for name in self._versions.current().folders]
-        return self.layout.read(self.spark, self.folder.path, paths, only)
+        return self._scan(self._current().folders, only)
 
     def append(self, rows: DataFrame, cluster: bool = True) -> None:
-        """Add ``rows``. Turn ``cluster`` off if they are already distributed as the files should be."""
+        """Add ``rows``. Turn ``cluster`` off to write one file per task and partition."""
         rows = rows.select(*self.layout.schema.names)
         if cluster:
             rows = cluster_by(rows, self.partition_by)
-        name = self._versions.next_name()
-        self.layout.write(rows, self.folder / name)
-        self._versions.commit(name, Commit([*self._versions.current().folders, name]))
+        self._commit(self._write_version(rows), self._current().folders)
 
     def compact(self, max_rows: int = MAX_ROWS_PER_FILE) -> DataFrame:
         """Rewrite fragmented partitions as the fewest files of at most ``max_rows`` rows.
@@ -55,30 +43,29 @@ class AppendedTable:
         """
         keys, stored = self.partition_by, self.read()
         files = checkpoint(list_files(stored, keys))
-        partitions = files.groupBy(*keys).agg(
-            F.count("*").alias("files_before"),
-            F.ceil(F.sum("rows") / max_rows).alias("files_needed"),
-            F.max("rows").alias("largest"),
-        )
-        fragmented = partitions.where(
-            (F.col("files_before") > F.col("files_needed")) | (F.col("largest") > max_rows)
-        )
-        to_rewrite = join_on(files, fragmented.select(*keys), keys, "left_semi")
-        rows = with_stored_position(stored, keys, "_position", to_rewrite)
-        new_file = F.expr(f"(_position - 1) div {max_rows}")
-        rows = rows.repartition(task_count(self.spark), *keys, new_file).drop("_position")
+        partition = Window.partitionBy(*keys)
+        too_many = F.count("*").over(partition) > F.ceil(F.sum("rows").over(partition) / max_rows)
+        too_large = F.max("rows").over(partition) > max_rows
+        to_rewrite = files.withColumn("rewrite", too_many | too_large).where("rewrite")
+        if not to_rewrite.isEmpty():
+            self._rewrite(with_stored_position(stored, keys, "_position", to_rewrite), max_rows)
+        return files.groupBy(*keys).agg(F.count("*").alias("files_before"))
 
-        name = self._versions.next_name()
-        self.layout.write(rows, self.folder / name, maxRecordsPerFile=max_rows)
-        self._versions.commit(name, Commit([*self._folders_not_in(name), name]))
-        return partitions.select(*keys, "files_before")
+    def _rewrite(self, numbered: DataFrame, max_rows: int) -> None:
+        """Replace whole partitions. The new files of one partition go to consecutive tasks."""
+        first_task = F.hash(*self.partition_by) if self.partition_by else F.lit(0)
+        task = first_task + F.expr(f"(_position - 1) div {max_rows}")
+        tasks = task_count(self.spark)
+        rows = numbered.repartitionById(tasks, F.pmod(task, tasks).cast("int")).drop("_position")
+        name = self._write_version(rows, maxRecordsPerFile=max_rows)
+        self._commit(name, self._folders_not_in(name))
 
     def _folders_not_in(self, version: str) -> list[str]:
         """The table's partition folders for which ``version`` holds no replacement."""
         rewritten = {name.partition("/")[2] for name in self._partition_folders(version)}
         return [
             name
-            for folder in self._versions.current().folders
+            for folder in self._current().folders
             for name in self._partition_folders(folder)
             if name.partition("/")[2] not in rewritten
         ]
@@ -86,6 +73,4 @@ class AppendedTable:
     def _partition_folders(self, folder: str) -> list[str]:
         """The folders with data files at or below ``folder``."""
         levels_below = len(self.partition_by) - folder.count("/")
-        if levels_below:
-            return self.folder.glob(folder + "/*=*" * levels_below)
-        return [folder] if self.folder.glob(f"{folder}/part-*") else []
+        return self.folder.glob(folder + "/*=*" * levels_below) if levels_below else [folder]

@@ -8,15 +8,14 @@ from pyspark.sql.types import StructType
 
 from hopstrata.operators.joins import join_on
 from hopstrata.operators.listings import top_row
-from hopstrata.storage.folder import Folder
 from hopstrata.storage.layout import Layout
-from hopstrata.storage.versions import VERSION, Commit, Versions
+from hopstrata.storage.versions import VERSION, VersionedTable
 
 DELETED = "_deleted"
 MAX_CHANGE_FOLDERS = 8
 
 
-class KeyedTable:
+class KeyedTable(VersionedTable):
     """A base folder plus a few folders of changes, which readers apply on the fly.
 
     A merge writes only its changes. Once ``MAX_CHANGE_FOLDERS`` have gathered, the next merge
@@ -24,23 +23,13 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, key: Sequence[str]):
-        self.spark = spark
+        stored = StructType.fromDDL(f"{schema}, {DELETED} boolean, {VERSION} int")
+        super().__init__(spark, root, Layout(stored))
         self.key = tuple(key)
-        self.columns = StructType.fromDDL(schema).names
-        self.folder = Folder(spark, root)
-        self._versions = Versions(self.folder)
-        self._layout = Layout(StructType.fromDDL(f"{schema}, {DELETED} boolean, {VERSION} int"))
-
-    def is_new(self) -> bool:
-        """Whether nothing has been committed yet."""
-        return not self._versions.current().folders
-
-    def applied(self) -> list[str]:
-        """The names of the inputs that earlier writes have declared as merged."""
-        return list(self._versions.current().applied)
+        self.columns = stored.names[:-2]
 
     def read(self) -> DataFrame:
-        folders = self._versions.current().folders
+        folders = self._current().folders
         base = self._scan(folders[:1]).select(*self.columns)
         if len(folders) <= 1:
             return base
@@ -48,19 +37,20 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, applied: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table, and record the inputs ``applied`` in the same step."""
-        self._write(rows.select(*self.columns), (), applied)
+        self._commit(self._write_version(rows.select(*self.columns)), (), applied)
 
     def merge(self, changes: DataFrame, applied: Sequence[str] = ()) -> None:
         """Upsert ``changes``, one row per key. A true ``DELETED`` column removes the key."""
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        folders = self._versions.current().folders
+        folders = self._current().folders
         if not folders:
             self.replace(changes.where(~F.col(DELETED)), applied)
         elif len(folders) > MAX_CHANGE_FOLDERS:
             self.replace(self._apply(self.read(), changes), applied)
         else:
-            self._write(changes.select(*self.columns, DELETED), folders, applied)
+            name = self._write_version(changes.select(*self.columns, DELETED))
+            self._commit(name, folders, applied)
 
     def winners(
         self,
@@ -69,9 +59,10 @@ class KeyedTable:
         lowest: bool = False,
         carry: Sequence[str] = (),
     ) -> DataFrame:
-        """Each key's candidate with the highest, or ``lowest``, ``order`` if it beats the stored row.
+        """Each key's best candidate, if it beats the stored row.
 
-        The stored row's ``carry`` columns are added; they are null for a new key.
+        The best has the highest, or ``lowest``, ``order``. The stored row's ``carry``
+        columns are added; they are null for a new key.
         """
         rank, stored_rank = F.struct(*order), F.col("_stored_rank")
         stored = self.read().select(*self.key, *carry, rank.alias("_stored_rank"))
@@ -79,14 +70,6 @@ class KeyedTable:
         beats = rank < stored_rank if lowest else rank > stored_rank
         return best.where(stored_rank.isNull() | beats).drop("_stored_rank")
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self._layout.read(self.spark, self.folder.path, [self.folder / f for f in folders])
-
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = join_on(rows, changes.select(*self.key), self.key, "left_anti")
         return untouched.unionByName(changes.where(~F.col(DELETED)).select(*self.columns))
-
-    def _write(self, rows: DataFrame, on_top_of: Sequence[str], applied: Sequence[str]) -> None:
-        name = self._versions.next_name()
-        self._layout.write(rows, self.folder / name)
-        self._versions.commit(name, Commit([*on_top_of, name], [*self.applied(), *applied]))

@@ -11,6 +11,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 # File systems allow 255 bytes per name, and escaping can triple the length of a value.
 MAX_FOLDER_VALUE_BYTES = 72
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+# About 50 MB of paths. Beyond it, rows are shuffled to their file's entry instead.
+MAX_BROADCAST_FILES = 200_000
 _FILE = "_file"
 
 
@@ -64,11 +67,7 @@ class Layout:
 
         ``only`` maps partition columns to the values wanted; other partitions are not opened.
         """
-        spares = [StructField(_spare(key), StringType()) for key in self._text_keys]
-        reader = spark.read.schema(StructType([*self.schema, *spares]))
-        if paths:
-            reader = reader.option("basePath", root)
-        rows = reader.load(list(paths), self.file_format)
+        rows = self._load(spark, root, list(paths))
         for key, values in (only or {}).items():
             wanted = [F.lit(value) for value in values]
             if key in self._text_keys:
@@ -77,6 +76,19 @@ class Layout:
         restored = {key: F.coalesce(_spare(key), key).alias(key) for key in self._text_keys}
         return rows.select(*(restored.get(name, f"`{name}`") for name in self.schema.names))
 
+    def _load(self, spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+        reader = spark.read.option("basePath", root) if paths else spark.read
+        if self.file_format != "text":
+            spares = [StructField(_spare(key), StringType()) for key in self._text_keys]
+            return reader.load(paths, self.file_format, StructType([*self.schema, *spares]))
+        # The text reader rejects declared partition columns when it finds no files.
+        (line,) = set(self.schema.names) - set(self.partition_by)
+        rows = reader.text(paths).withColumnRenamed("value", line)
+        for key in self.partition_by:
+            found = F.col(key) if key in rows.columns else F.lit(None)
+            rows = rows.withColumn(key, found.cast(self.schema[key].dataType))
+        return rows
+
     def with_stored_columns(self, spark: SparkSession, root: str, paths: Sequence[str]) -> Self:
         """This layout plus every undeclared column that a Parquet file in ``paths`` has."""
         if self.read(spark, root, paths).isEmpty():
@@ -101,16 +113,20 @@ def with_stored_position(
     Only one count per file is sorted, so no task has to see a whole partition. ``files`` narrows
     the result to a part of what ``list_files`` returns.
     """
+    paths, row_index = stored.inputFiles(), F.col("_metadata.row_index")
     if files is None:
+        if len({path.rpartition("/")[0] for path in paths}) == len(paths):
+            return stored.withColumn(name, row_index + 1)
         files = list_files(stored, partition_by)
     # Part numbers outgrow their five digits, so shorter paths come first.
     in_file_order = Window.partitionBy(*partition_by).orderBy(F.length(_FILE), _FILE)
     first_position = F.sum("rows").over(in_file_order) - F.col("rows") + 1
-    rows = stored.withColumns(
-        {_FILE: F.col("_metadata.file_path"), name: F.col("_metadata.row_index")}
-    )
+    firsts = files.select(_FILE, first_position.alias("_first"))
+    if len(paths) <= MAX_BROADCAST_FILES:
+        firsts = F.broadcast(firsts)
     return (
-        rows.join(files.select(_FILE, first_position.alias("_first")), _FILE)
+        stored.withColumns({_FILE: F.col("_metadata.file_path"), name: row_index})
+        .join(firsts, _FILE)
         .withColumn(name, F.col("_first") + F.col(name))
         .drop(_FILE, "_first")
     )

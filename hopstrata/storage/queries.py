@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hopstrata.feed import DATE, KEPT_FIELDS, LOCATION, text_columns
 from hopstrata.operators.calendar import snapshot_dates
 from hopstrata.operators.joins import join_on
+from hopstrata.operators.partitioning import spread
 from hopstrata.sources.records import as_records
 from hopstrata.sources.tables import SNAPSHOTS
 from hopstrata.storage.appended import AppendedTable
@@ -57,7 +58,7 @@ def dated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """All snapshots, each stored once in a folder named for its date and read back."""
     snapshots = SNAPSHOTS.read(spark, data_dir)
     table = SnapshotTable(spark, new_folder(spark, "snapshots"), SNAPSHOTS.schema)
-    table.write_once(snapshots, snapshot_dates(snapshots))
+    table.write_once(spread(snapshots, DATE), snapshot_dates(snapshots))
     return table.read()
 
 
@@ -65,5 +66,5 @@ def raw_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """All snapshots, exported as dated JSON Lines and read back."""
     schema = f"{DATE} date, record string"
     table = SnapshotTable(spark, new_folder(spark, "export"), schema, file_format="text")
-    table.replace(as_records(SNAPSHOTS.read(spark, data_dir)))
+    table.replace(as_records(spread(SNAPSHOTS.read(spark, data_dir), DATE)))
     return table.read()

@@ -1,10 +1,13 @@
 """Numbered folders that let a table change in one step."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
+from pyspark.sql import DataFrame, SparkSession
+
 from hopstrata.storage.folder import Folder
+from hopstrata.storage.layout import Layout
 
 VERSION = "version"
 _COMMIT_FILE = "_commit.json"
@@ -18,27 +21,49 @@ class Commit:
     applied: Sequence[str] = ()
 
 
-class Versions:
+class VersionedTable:
     """Every write goes to a new ``version=<n>`` folder and counts once its commit file exists.
 
     Committed files never change, so a job that stops half-way leaves the previous table readable,
     and a job may read the table that it is updating. A table must have one writer at a time.
     """
 
-    def __init__(self, folder: Folder):
-        self._folder = folder
+    def __init__(self, spark: SparkSession, root: str, layout: Layout):
+        self.spark = spark
+        self.folder = Folder(spark, root)
+        self.layout = layout
+
+    def applied(self) -> list[str]:
+        """The names of the inputs that earlier writes have declared as merged."""
+        return list(self._current().applied)
+
+    def superseded(self) -> list[str]:
+        """The paths of old versions that new readers no longer need, for a retention job."""
+        live = {name.partition("/")[0] for name in self._current().folders}
+        older = (name for name in self.folder.glob(f"{VERSION}=*") if live and name < max(live))
+        return [self.folder / name for name in older if name not in live]
+
+    def _current(self) -> Commit:
+        commits = self.folder.glob(f"{VERSION}=*/{_COMMIT_FILE}")
+        return Commit(**json.loads(self.folder.read_text(commits[-1]))) if commits else Commit()
 
-    def current(self) -> Commit:
-        commits = self._folder.glob(f"{VERSION}=*/{_COMMIT_FILE}")
-        return Commit(**json.loads(self._folder.read_text(commits[-1]))) if commits else Commit()
+    def _scan(
+        self, folders: Sequence[str], only: Mapping[str, Collection] | None = None
+    ) -> DataFrame:
+        paths = [self.folder / name for name in folders]
+        return self.layout.read(self.spark, self.folder.path, paths, only)
 
-    def next_name(self) -> str:
-        """The name of a folder behind all others, committed or not."""
-        names = self._folder.glob(f"{VERSION}=*")
+    def _write_version(self, rows: DataFrame, **options: object) -> str:
+        """Write ``rows`` to a folder behind all others, committed or not, and return its name."""
+        names = self.folder.glob(f"{VERSION}=*")
         number = int(names[-1].partition("=")[2]) + 1 if names else 1
-        return f"{VERSION}={number:09d}"
+        name = f"{VERSION}={number:09d}"
+        self.layout.write(rows, self.folder / name, **options)
+        return name
 
-    def commit(self, name: str, commit: Commit) -> None:
+    def _commit(self, name: str, keep: Sequence[str], applied: Sequence[str] = ()) -> None:
+        """Make the table consist of the folders ``keep`` and the new version ``name``."""
+        commit = Commit([*keep, name], [*self.applied(), *applied])
         draft = f"{name}/{_COMMIT_FILE}.draft"
-        self._folder.write_text(draft, json.dumps(asdict(commit)))
-        self._folder.move(draft, f"{name}/{_COMMIT_FILE}")
+        self.folder.write_text(draft, json.dumps(asdict(commit)))
+        self.folder.move(draft, f"{name}/{_COMMIT_FILE}")

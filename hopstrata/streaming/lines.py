@@ -46,15 +46,14 @@ class LinesToSilver(StreamJob):
             table.read(same_dates).select("line_id") for table in (self.silver, self.quarantine)
         )
         unseen = batch.distinct().join(accepted.union(rejected), "line_id", "left_anti")
-        parsed = F.col(PARSED)
-        has_feed_field = F.arrays_overlap(field_names(parsed), F.lit(list(FEED_FIELDS)))
-        values = F.when(has_feed_field, F.struct(*field_columns(parsed, KEPT_FIELDS)))
-        with cached(parse_records(unseen).withColumn("values", values).drop(PARSED)) as lines:
-            is_record = F.col("values").isNotNull()
-            records = conform_location(lines.where(is_record).select("*", "values.*"))
+        is_record = F.arrays_overlap(field_names(F.col(PARSED)), F.lit(list(FEED_FIELDS)))
+        parsed = parse_records(unseen).select(
+            "*", *field_columns(PARSED, KEPT_FIELDS), is_record.eqNullSafe(True).alias("accepted")
+        )
+        with cached(parsed.drop(PARSED)) as lines:
             appends = (
-                partial(self.silver.append, records),
-                partial(self.quarantine.append, lines.where(~is_record)),
+                partial(self.silver.append, conform_location(lines.where("accepted"))),
+                partial(self.quarantine.append, lines.where("NOT accepted")),
             )
             run_together(batch.sparkSession, appends)
 
