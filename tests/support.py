@@ -1,18 +1,25 @@
 """Helpers shared by the tests: building small tables and comparing results."""
 
+import json
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hopstrata.feed import FEED_FIELDS
 from hopstrata.sources.tables import CSV_FILES, JSON_FILES, LINES, RESPONSES, SNAPSHOTS, RawTable
+from hopstrata.storage.versions import VersionedTable
 
 RAW_TABLES = (SNAPSHOTS, RESPONSES, JSON_FILES, LINES, CSV_FILES)
 
@@ -47,8 +54,67 @@ def numbered(rows: list[dict]) -> list[dict]:
     return [{"record_no": number, **defaults, **row} for number, row in enumerate(rows, 1)]
 
 
+def frame(spark, table: RawTable, rows: list[dict]) -> DataFrame:
+    return spark.createDataFrame(arrow_rows(table, rows))
+
+
 def snapshots(spark, rows: list[dict]) -> DataFrame:
-    return spark.createDataFrame(arrow_rows(SNAPSHOTS, numbered(rows)))
+    return frame(spark, SNAPSHOTS, numbered(rows))
+
+
+def record(**values: object) -> dict:
+    """A feed record in which every field occurs, if only as null."""
+    return dict.fromkeys(FEED_FIELDS) | values
+
+
+def responses(spark, rows: list[dict]) -> DataFrame:
+    """Responses that default to a first good try at page 1; ``records`` stands for the body."""
+    defaults = {"ingestion_date": day(1), "run_no": 1, "page": 1, "attempt": 1, "http_status": 200}
+    complete = [
+        {"response_id": number, "requested_at": moment(1), "body": json.dumps(row.get("records"))}
+        | defaults
+        | row
+        for number, row in enumerate(rows, 1)
+    ]
+    return frame(spark, RESPONSES, complete)
+
+
+def files(spark, contents: list[tuple[date, str]]) -> DataFrame:
+    rows = [
+        {"file_id": number, "ingestion_date": when, "content": content}
+        for number, (when, content) in enumerate(contents, 1)
+    ]
+    return frame(spark, JSON_FILES, rows)
+
+
+@contextmanager
+def session_settings(spark, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def stop_at_commit(after: bool = False) -> Iterator[None]:
+    """Stop the enclosed job just before, or just ``after``, it first commits to a table."""
+    commit = VersionedTable._commit
+
+    def stop(*arguments):
+        if after:
+            commit(*arguments)
+        raise RuntimeError("stopped by the test")
+
+    with patch.object(VersionedTable, "_commit", stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:
@@ -70,8 +136,9 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
 
 def _sort_key(row: tuple) -> list[str]:
     """Exact values first, so that rounding noise cannot change the order."""
-    exact = [repr(v.timestamp() if isinstance(v, datetime) else v) for v in row if type(v) is not float]
-    return exact + [f"{value:.6f}" for value in row if type(value) is float]
+    exact = [value for value in row if not isinstance(value, float)]
+    floats = [f"{value:.6f}" for value in row if isinstance(value, float)]
+    return [repr(v.timestamp() if isinstance(v, datetime) else v) for v in exact] + floats
 
 
 def _same(actual: object, expected: object) -> bool:
@@ -95,11 +162,12 @@ def _columns(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
-    """Compare column names, column types and rows."""
+def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> int:
+    """Compare column names, column types and rows; return the number of rows."""
     actual, expected = result.toArrow(), run_sql(folder, sql)
     assert _columns(actual) == _columns(expected), f"{actual.schema} != {expected.schema}"
     assert_same_rows(tuples(actual), tuples(expected))
+    return actual.num_rows
 
 
 def file_states(folder: str | Path) -> dict[Path, int]:
