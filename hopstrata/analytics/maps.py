@@ -12,6 +12,8 @@ from hopstrata.storage.workspace import checkpoint
 
 # Half of a cell's eight neighbours; the other half find it from their side.
 _NEIGHBOUR_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
+# Numbers the cells from west to east, and from south to north within a column.
+_COLUMN_STRIDE = 2**32
 
 
 def _cell(cells_per_degree: int | Column) -> dict[str, Column]:
@@ -47,19 +49,14 @@ def dense_districts(
     """
     listings = located_listings(snapshots).withColumns(_cell(cells_per_degree))
     dense = keep_groups(count_by(listings, ["cell_x", "cell_y"]), min_listings)
-
-    def step(east: int, north: int) -> Column:
-        return F.struct((F.col("cell_x") + east).alias("x"), (F.col("cell_y") + north).alias("y"))
-
-    cells = checkpoint(dense.withColumn("cell", step(0, 0)))
-    neighbour = F.explode(F.array(*(step(*offset) for offset in _NEIGHBOUR_STEPS)))
-    edges = cells.select(F.col("cell").alias("a"), neighbour.alias("b")).join(
-        cells.select(F.col("cell").alias("b")), "b", "left_semi"
-    )
+    cells = checkpoint(dense.withColumn("cell", F.col("cell_x") * _COLUMN_STRIDE + F.col("cell_y")))
+    neighbours = (F.col("cell") + east * _COLUMN_STRIDE + north for east, north in _NEIGHBOUR_STEPS)
+    candidates = cells.select(F.col("cell").alias("a"), F.explode(F.array(*neighbours)).alias("b"))
+    edges = candidates.join(cells.select(F.col("cell").alias("b")), "b", "left_semi")
     members = checkpoint(with_component(cells, "cell", edges))
     districts = members.groupBy("component").agg(
-        F.min("cell")["x"].alias("district_x"),
-        F.min("cell")["y"].alias("district_y"),
+        F.min_by("cell_x", "cell").alias("district_x"),
+        F.min_by("cell_y", "cell").alias("district_y"),
         F.count("*").alias("district_cells"),
         F.sum("n").alias("district_n"),
     )

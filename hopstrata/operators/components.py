@@ -1,11 +1,16 @@
 """Connected components by randomised contraction.
 
-In each pass every node merges into the node with the smallest hash among itself and its
-neighbours. That removes a constant share of the nodes whatever the shape of the graph, so even a
-long chain takes a logarithmic number of ever smaller passes. See Bögeholz, Brand and Todor,
-"In-database connected component analysis", ICDE 2020.
+In each pass every node merges into the node with the smallest hash among those that it is known
+to reach. Even if it knows only its neighbours, that removes a constant share of the nodes whatever
+the shape of the graph, so a long chain too takes a logarithmic number of ever smaller passes
+(Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020). Here a node
+also knows all that it reaches within one task's edges, which saves most of the later passes.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +21,12 @@ from hopstrata.storage.workspace import scratch_table
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges (``a``, ``b``) a ``component``, which is one of its nodes.
 
-    Nodes that are linked only to themselves are left out.
+    Nodes are numbers or text. Those that are linked only to themselves are left out.
     """
     merges = []
     edges = _store(edges)
     while not edges.isEmpty():
-        merges.append(_choose_targets(edges, seed=len(merges)))
+        merges.append(scratch_table(_choose_targets(edges, seed=len(merges))))
         edges = _store(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1]))
 
     components = merges.pop() if merges else edges.toDF("node", "component")
@@ -43,12 +48,32 @@ def _store(edges: DataFrame) -> DataFrame:
 
 
 def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
-    neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-    own, other = (
-        F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("node"))
-        for name in ("node", "neighbour")
-    )
-    return neighbours.groupBy("node").agg(F.min(F.least(own, other))["node"].alias("component"))
+    """Each ``node`` with the ``component`` that it merges into in this pass."""
+
+    def lowest_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        ends = pa.concat_batches(batches)
+        numbered = ends["node"].dictionary_encode()
+        numbers, nodes = numbered.indices.to_numpy(), numbered.dictionary
+        ranks = np.empty(len(nodes), np.int64)
+        ranks[numbers] = ends["rank"].to_numpy()
+        by_rank = np.argsort(ranks)
+        a, b = np.argsort(by_rank)[numbers].reshape(-1, 2).T
+
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root[root] != root).any():
+                root = root[root]
+        columns = [nodes.take(by_rank), ranks[by_rank[root]], nodes.take(by_rank[root])]
+        yield pa.record_batch(columns, ["node", "rank", "root"])
+
+    # The two ends of an edge are consecutive rows.
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"))
+    ranked = ends.withColumn("rank", F.xxhash64(F.lit(seed), "node"))
+    roots = ranked.mapInArrow(lowest_within_task, ranked.withColumn("root", F.col("node")).schema)
+    return roots.groupBy("node").agg(F.min_by("root", "rank").alias("component"))
 
 
 def _follow(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:

@@ -82,9 +82,9 @@ def exact_percentiles(
     50 gives the lower median. Nulls are ignored; ``total`` counts the other values. Unlike
     Spark's ``percentile``, this never holds a group's values in memory.
     """
-    histogram = count_by(rows.where(F.col(value).isNotNull()), [*keys, value])
-    sized = salted_join(histogram, grand_total(histogram, keys), keys)
-    ranked = with_running_total(sized, keys, [value], "n", "_rank")
+    histogram = checkpoint(count_by(rows.where(F.col(value).isNotNull()), [*keys, value]))
+    cumulative = with_running_total(histogram, keys, [value], "n", "_rank")
+    ranked = salted_join(cumulative, grand_total(histogram, keys), keys)
     return ranked.groupBy(*keys).agg(
         F.max("total").alias("total"),
         *(

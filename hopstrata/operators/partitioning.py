@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 SMALL_INPUT_BYTES = "spark.hopstrata.smallInputBytes"
 ROWS_PER_TASK = "spark.hopstrata.rowsPerTask"
-_DEFAULTS = {SMALL_INPUT_BYTES: 32 * 2**20, ROWS_PER_TASK: 250_000}
+_DEFAULTS = {SMALL_INPUT_BYTES: 16 * 2**20, ROWS_PER_TASK: 100_000}
 
 # Any key behind the heaviest thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1000

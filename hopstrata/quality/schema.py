@@ -12,9 +12,12 @@ from hopstrata.storage.workspace import checkpoint
 
 
 def count_shapes(records: DataFrame) -> DataFrame:
-    """The number of records per date, top-level ``field`` and ``json_type``."""
+    """The number of records per date, top-level ``field`` and ``json_type``.
+
+    Records without any field count under a null one.
+    """
     parsed = F.col(PARSED)
-    fields = parse_records(records).withColumn("field", F.explode(field_names(parsed)))
+    fields = parse_records(records).withColumn("field", F.explode_outer(field_names(parsed)))
     shapes = fields.withColumn("json_type", field_type(parsed, F.col("field")))
     return count_by(shapes, [DATE, "field", "json_type"])
 
@@ -22,7 +25,8 @@ def count_shapes(records: DataFrame) -> DataFrame:
 def schema_drift(records: DataFrame) -> DataFrame:
     """The fields and JSON types that appeared, stayed or vanished since the previous date."""
     shapes = checkpoint(count_shapes(records))
-    compared = with_previous_count(shapes, ["field", "json_type"], snapshot_dates(shapes))
+    named = shapes.where(F.col("field").isNotNull())
+    compared = with_previous_count(named, ["field", "json_type"], snapshot_dates(shapes))
     return compared.withColumn(
         "drift",
         F.when(F.col("previous_n").isNull(), "first")

@@ -33,7 +33,10 @@ class KeyedTable(VersionedTable):
         base = self._scan(folders[:1]).select(*self.columns)
         if len(folders) <= 1:
             return base
-        return self._apply(base, top_row(self._scan(folders[1:]), self.key, [VERSION]))
+        changes = self._scan(folders[1:])
+        if len(folders) > 2:
+            changes = top_row(changes, self.key, [VERSION])
+        return self._apply(base, changes)
 
     def replace(self, rows: DataFrame, applied: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table, and record the inputs ``applied`` in the same step."""

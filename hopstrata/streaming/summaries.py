@@ -73,7 +73,8 @@ class ErrorWindows(StreamJob):
             "window_end": F.col("window.end"),
             "alert": F.col("failures") * ALERT_ONE_IN >= F.col("requests"),
         }
-        self.table.merge(batch.withColumns(derived))
+        with cached(batch.withColumns(derived)) as updated:
+            self.table.merge(updated)
 
     def read(self) -> DataFrame:
         return self.table.read()

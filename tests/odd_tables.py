@@ -139,6 +139,7 @@ def _responses(rng: random.Random) -> list[dict]:
     answer(3, 1, 3, 500, "[]")
     answer(3, 2, 1, None, None)
     answer(5, 1, 1, 200, " [ ] ")
+    answer(6, 1, 1, 200, "[{}]")
     return rows
 
 

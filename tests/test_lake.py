@@ -170,16 +170,17 @@ def test_silver_from_files_names_what_is_wrong_and_skips_what_is_done(spark, lak
 def test_unknown_fields_reach_silver_as_columns_or_in_the_map(spark, lake, monkeypatch):
     monkeypatch.setattr(silver, "MAX_EXTRA_COLUMNS", 1)
     later = [record(id="a", licence="007", rare=[1]), record(id="b", licence=7, Licence="[2]")]
-    contents = [(day(1), json.dumps([record(id="old")])), (day(2), json.dumps(later))]
+    contents = [(day(1), json.dumps([record(id="old", rare=0)])), (day(2), json.dumps(later))]
     silver.silver_from_files(lake, files(spark, contents), [day(1), day(2)])
 
     assert "licence" not in lake.silver.read([day(1)], extra_columns=True).columns
+    assert "rare" not in lake.silver.read([day(2)], extra_columns=True).columns
     together = lake.silver.read(extra_columns=True)
-    assert "rare" not in together.columns
     assert_same_rows(together.select("id", "licence"), [("old", None), ("a", "007"), ("b", "7")])
     assert_same_rows(
         silver.extra_field_values(together).drop(DATE),
         [
+            ("old", "rare", "0", None),
             ("a", "licence", "007", None),
             ("a", "rare", None, "[1]"),
             ("b", "licence", "7", None),

@@ -106,7 +106,7 @@ def test_exact_percentiles(skewed, any_size):
     assert_same_rows(exact_percentiles(skewed, ["key"], "value", {"p50": 50, "p95": 95}), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_ring(spark):
+def test_components_of_a_long_chain_a_star_and_a_ring(spark, any_size):
     chain = random.Random(2).sample(range(600), 600)
     edges = [
         *zip(chain, chain[1:], strict=False),
