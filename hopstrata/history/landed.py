@@ -10,7 +10,7 @@ from hopstrata.operators.listings import VALUE_FIELDS, changed_fields, top_row
 from hopstrata.operators.ordering import as_of_join
 from hopstrata.sources.records import usable_lines
 from hopstrata.storage.keyed import KeyedTable
-from hopstrata.storage.workspace import checkpoint
+from hopstrata.storage.workspace import cached, checkpoint
 
 
 class UpdatedDirectory:
@@ -37,11 +37,11 @@ class UpdatedDirectory:
 
     def upsert(self, lines: DataFrame) -> None:
         """Apply raw lines. Only those that win are written, so a repeat changes nothing."""
-        candidates = usable_lines(lines.select("line_id", "fetched_at", "record"), VALUE_FIELDS)
-        winners = self.table.winners(candidates, ["fetched_at", "line_id"], carry=["outcome"])
         in_snapshot = F.col("outcome").isin("kept", "updated")
         outcome = F.when(in_snapshot, "updated").otherwise("inserted")
-        self.table.merge(winners.withColumn("outcome", outcome))
+        with cached(usable_lines(lines.drop("landed_at"), VALUE_FIELDS)) as candidates:
+            winners = self.table.winners(candidates, ["fetched_at", "line_id"], carry=["outcome"])
+            self.table.merge(winners.withColumn("outcome", outcome))
 
 
 def compare_with_snapshots(lines: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ MIN_TOKEN_SHARE = 0.004
 MAX_VOCABULARY = 4096
 
 MAX_ITERATIONS = 20
+# A lasso penalty, because most words of a name say nothing about the brewery.
 REGULARISATION = 0.01
 
 
@@ -57,7 +58,7 @@ def _fit(training: DataFrame) -> PipelineModel:
         vocabSize=MAX_VOCABULARY,
     ).fit(training)
     regression = LogisticRegression(
-        weightCol="n", maxIter=MAX_ITERATIONS, regParam=REGULARISATION, tol=1e-4
+        weightCol="n", maxIter=MAX_ITERATIONS, regParam=REGULARISATION, elasticNetParam=1, tol=1e-4
     ).fit(checkpoint(count_by(vectorizer.transform(training), ["features", "label"])))
     # The training summary refers to the session, which cannot be sent to executors once any
     # code in it has used an Observation.

@@ -20,6 +20,20 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def touched_by(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``table`` whose keys occur in ``batch``.
+
+    Spark can broadcast a small batch for this, but not for an outer or anti join from the batch.
+    Narrowing the table first thus saves shuffling all of it for every batch.
+    """
+    return join_on(table, batch.select(*keys).distinct(), keys, "left_semi")
+
+
+def not_yet_in(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``batch``, which is read twice, whose keys ``table`` lacks."""
+    return join_on(batch, touched_by(table.select(*keys), batch, keys), keys, "left_anti")
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

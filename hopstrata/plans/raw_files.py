@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from hopstrata.feed import DATE, FEED_FIELDS, text_columns
 from hopstrata.functions.json_text import object_count, single_line
+from hopstrata.operators.partitioning import cluster_by
 from hopstrata.plans.lake import Lake
 from hopstrata.sources.records import csv_records, explode_array
 from hopstrata.storage.snapshots import SnapshotTable
 
 _LINE_FORMAT = '{"file_id":%s,"element_no":%s,"record":%s}'
-_LINE_PATTERN = r'(?s)\A\{"file_id":(-?\d+),"element_no":(\d+),"record":(.*)\}\z'
 
 
 def _land(
@@ -24,7 +24,7 @@ def _land(
     """Write the rejects first, so that a finished date always has its quarantine."""
     (table, rows), (quarantine, rejects) = accepted, rejected
     pending = table.pending(dates)
-    quarantine.replace(rejects, pending)
+    quarantine.replace(cluster_by(rejects, [DATE]), pending)
     return table.replace(rows, pending)
 
 
@@ -49,12 +49,13 @@ class JsonLinesBronze:
 
     def read(self) -> DataFrame:
         """The converted records with the file and place they came from."""
-        file_id, place, record = (F.regexp_extract("line", _LINE_PATTERN, i) for i in (1, 2, 3))
-        return self.lines.read().select(
-            file_id.cast("long").alias("file_id"),
-            place.cast("int").alias("element_no"),
+        # Three names alternate with their values; the last value ends with the closing brace.
+        parts = self.lines.read().withColumn("parts", F.split("line", "[:,]", 6))
+        return parts.selectExpr(
+            "bigint(parts[1]) AS file_id",
+            "int(parts[3]) AS element_no",
             DATE,
-            record.alias("record"),
+            "left(parts[5], length(parts[5]) - 1) AS record",
         )
 
 

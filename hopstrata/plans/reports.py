@@ -12,7 +12,7 @@ from hopstrata.operators.partitioning import sort_for_write
 
 @dataclass(frozen=True)
 class Report:
-    """A daily count ``n`` of silver rows by ``keys``.
+    """A daily count ``n`` of silver rows by the text columns ``keys``.
 
     ``labels`` renames columns in the stored files. ``share`` adds ``pct``, the percentage of all
     rows of the day. Groups under ``minimum`` rows are left out but still count towards that

@@ -14,7 +14,7 @@ from hopstrata.operators.conform import conform_location
 from hopstrata.operators.joins import salted_join
 from hopstrata.operators.listings import COORDINATES, located_listings
 from hopstrata.operators.ordering import exact_percentiles
-from hopstrata.operators.partitioning import spread
+from hopstrata.operators.partitioning import cluster_by, spread
 from hopstrata.plans.lake import Lake
 from hopstrata.session import run_together
 from hopstrata.sources.tables import SNAPSHOTS
@@ -51,13 +51,13 @@ class ValidatedRecords:
 
     def load(self, snapshots: DataFrame) -> None:
         """Check ``snapshots`` and replace their dates in both tables."""
-        tests, dates, rows = rules(), snapshot_dates(snapshots), spread(snapshots, DATE)
+        tests, dates = rules(), snapshot_dates(snapshots)
         fails = reduce(or_, tests.values())
         broken = F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))
-        failing = rows.where(fails).withColumn("broken_rules", broken)
+        failing = snapshots.where(fails).withColumn("broken_rules", broken)
         writes = (
-            partial(self.passed.replace, rows.where(~fails), dates),
-            partial(self.quarantine.replace, failing, dates),
+            partial(self.passed.replace, spread(snapshots.where(~fails), DATE), dates),
+            partial(self.quarantine.replace, cluster_by(failing, [DATE]), dates),
         )
         run_together(snapshots.sparkSession, writes)
 

@@ -65,7 +65,7 @@ class WebFeed:
     def report_rejected(self, path: str) -> int:
         """Store the rejected responses as Parquet at a new ``path``; log and return how many."""
         rejected = self.rejected()
-        rejected.write.parquet(path)
+        rejected.hint("rebalance").write.parquet(path)
         if count := rejected.sparkSession.read.schema(rejected.schema).parquet(path).count():
             log.warning("Rejected %d responses; %s lists each with its reason", count, path)
         return count

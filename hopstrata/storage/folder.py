@@ -30,6 +30,14 @@ class Folder:
         matches = self._fs.globStatus(self._resolve(pattern)) or []
         return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
 
+    def any_file(self, name: str, suffix: str) -> str | None:
+        """The full path of some file below ``name`` that ends in ``suffix``."""
+        files = self._fs.listFiles(self._resolve(name), True)
+        while files.hasNext():
+            if (path := files.next().getPath().toString()).endswith(suffix):
+                return path
+        return None
+
     def make(self, name: str) -> None:
         self._fs.mkdirs(self._resolve(name))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hopstrata.operators.joins import join_on
+from hopstrata.operators.joins import join_on, touched_by
 from hopstrata.operators.listings import top_row
 from hopstrata.storage.layout import Layout
 from hopstrata.storage.versions import VERSION, VersionedTable
@@ -64,11 +64,12 @@ class KeyedTable(VersionedTable):
     ) -> DataFrame:
         """Each key's best candidate, if it beats the stored row.
 
-        The best has the highest, or ``lowest``, ``order``. The stored row's ``carry``
-        columns are added; they are null for a new key.
+        The best has the highest, or ``lowest``, ``order``. The stored row's ``carry`` columns are
+        added; they are null for a new key. ``candidates`` is read twice.
         """
         rank, stored_rank = F.struct(*order), F.col("_stored_rank")
-        stored = self.read().select(*self.key, *carry, rank.alias("_stored_rank"))
+        rivals = touched_by(self.read(), candidates, self.key)
+        stored = rivals.select(*self.key, *carry, rank.alias("_stored_rank"))
         best = join_on(top_row(candidates, self.key, order, lowest), stored, self.key, "left")
         beats = rank < stored_rank if lowest else rank > stored_rank
         return best.where(stored_rank.isNull() | beats).drop("_stored_rank")

@@ -89,11 +89,11 @@ class Layout:
             rows = rows.withColumn(key, found.cast(self.schema[key].dataType))
         return rows
 
-    def with_stored_columns(self, spark: SparkSession, root: str, paths: Sequence[str]) -> Self:
-        """This layout plus every undeclared column that a Parquet file in ``paths`` has."""
-        if self.read(spark, root, paths).isEmpty():
+    def with_stored_columns(self, spark: SparkSession, files: Sequence[str]) -> Self:
+        """This layout plus every undeclared column that one of the Parquet ``files`` has."""
+        if not files:
             return self
-        stored = spark.read.options(basePath=root, mergeSchema=True).parquet(*paths).schema
+        stored = spark.read.option("mergeSchema", True).parquet(*files).schema
         known = {*self.schema.names, *map(_spare, self._text_keys)}
         extra = [stored[name] for name in sorted(set(stored.names) - known)]
         return replace(self, schema=StructType([*self.schema, *extra]))
@@ -115,7 +115,8 @@ def with_stored_position(
     """
     paths, row_index = stored.inputFiles(), F.col("_metadata.row_index")
     if files is None:
-        if len({path.rpartition("/")[0] for path in paths}) == len(paths):
+        partitions = {tuple(path.split("/")[-1 - len(partition_by) : -1]) for path in paths}
+        if len(partitions) == len(paths):
             return stored.withColumn(name, row_index + 1)
         files = list_files(stored, partition_by)
     # Part numbers outgrow their five digits, so shorter paths come first.

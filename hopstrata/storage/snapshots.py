@@ -77,11 +77,13 @@ class SnapshotTable:
         ``extra_columns`` adds every undeclared column that some snapshot has, null in the others.
         """
         finished = set(self.finished_dates())
-        paths = [self.path(d) for d in sorted(finished if dates is None else finished & set(dates))]
+        days = sorted(finished if dates is None else finished & set(dates))
         layout = self.layout
         if extra_columns:
-            layout = layout.with_stored_columns(self.spark, self.folder.path, paths)
-        return layout.read(self.spark, self.folder.path, paths, only)
+            # All files of a snapshot come from one write, so one of them tells its columns.
+            samples = (self.folder.any_file(_name(day), ".parquet") for day in days)
+            layout = layout.with_stored_columns(self.spark, list(filter(None, samples)))
+        return layout.read(self.spark, self.folder.path, list(map(self.path, days)), only)
 
     def write_once(self, rows: DataFrame, dates: Iterable[date]) -> list[date]:
         """Store those of ``dates`` that are not finished yet and return them. First write wins."""

@@ -4,6 +4,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,3 +53,12 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the length of a block. Lost parts are computed again from the source."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -1,22 +1,11 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the length of a batch. Lost blocks are computed again from the source."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 class StreamJob(ABC):
     """Keeps tables below ``folder`` current from a stream.
 

@@ -13,16 +13,16 @@ from hopstrata.feed import DATE, FEED_FIELDS, KEPT_FIELDS, LOCATION, text_column
 from hopstrata.functions.json_text import field_columns, field_names
 from hopstrata.operators.calendar import snapshot_dates
 from hopstrata.operators.conform import conform_location, stamp_date, utc_date
-from hopstrata.operators.joins import salted_join
-from hopstrata.operators.listings import VALUE_FIELDS
+from hopstrata.operators.joins import not_yet_in, salted_join
+from hopstrata.operators.listings import VALUE_FIELDS, top_row
 from hopstrata.operators.ordering import with_preceding
 from hopstrata.session import run_together
 from hopstrata.sources.records import PARSED, parse_records, usable_lines
 from hopstrata.sources.tables import LINES
 from hopstrata.storage.appended import AppendedTable
 from hopstrata.storage.keyed import DELETED, KeyedTable
-from hopstrata.storage.workspace import scratch_table
-from hopstrata.streaming.job import StreamJob, cached
+from hopstrata.storage.workspace import cached, scratch_table
+from hopstrata.streaming.job import StreamJob
 
 
 class LinesToSilver(StreamJob):
@@ -45,7 +45,7 @@ class LinesToSilver(StreamJob):
         accepted, rejected = (
             table.read(same_dates).select("line_id") for table in (self.silver, self.quarantine)
         )
-        unseen = batch.distinct().join(accepted.union(rejected), "line_id", "left_anti")
+        unseen = not_yet_in(batch.distinct(), accepted.union(rejected), ["line_id"])
         is_record = F.arrays_overlap(field_names(F.col(PARSED)), F.lit(list(FEED_FIELDS)))
         parsed = parse_records(unseen).select(
             "*", *field_columns(PARSED, KEPT_FIELDS), is_record.eqNullSafe(True).alias("accepted")
@@ -70,8 +70,8 @@ class LatestRecords(StreamJob):
         self.table = KeyedTable(spark, f"{folder}/latest", schema, ["id"])
 
     def absorb(self, batch: DataFrame) -> None:
-        lines = usable_lines(batch.drop("landed_at"), VALUE_FIELDS)
-        self.table.merge(self.table.winners(lines, ["fetched_at", "line_id"]))
+        with cached(usable_lines(batch.drop("landed_at"), VALUE_FIELDS)) as lines:
+            self.table.merge(self.table.winners(lines, ["fetched_at", "line_id"]))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -90,9 +90,10 @@ class NewListings(StreamJob):
         self._known_ids = scratch_table(snapshots.select("id").distinct())
 
     def absorb(self, batch: DataFrame) -> None:
-        lines = usable_lines(batch.drop("fetched_at"), self._FIELDS)
-        earliest = self.table.winners(lines, ["landed_at", "line_id"], lowest=True)
-        self.table.merge(earliest.join(self._known_ids, "id", "left_anti"))
+        lines, order = usable_lines(batch, self._FIELDS), ["landed_at", "line_id"]
+        with cached(top_row(lines, ["id"], order, lowest=True)) as earliest:
+            unknown = not_yet_in(earliest, self._known_ids, ["id"])
+            self.table.merge(self.table.winners(unknown, order, lowest=True))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -114,11 +115,11 @@ class TypeChanges(StreamJob):
         )
 
     def absorb(self, batch: DataFrame) -> None:
-        stored = self.events.read()
-        lines = usable_lines(batch.drop("landed_at"), ("brewery_type",)).distinct()
-        unseen = lines.join(stored, "line_id", "left_anti")
-        with cached(unseen.withColumnRenamed("brewery_type", "new_type")) as fresh:
-            earlier = salted_join(stored, fresh.select("id").distinct(), ["id"], "left_semi")
+        with cached(usable_lines(batch.drop("landed_at"), ("brewery_type",)).distinct()) as lines:
+            ids = lines.select("id").distinct()
+            earlier = salted_join(self.events.read(), ids, ["id"], "left_semi")
+            unseen = lines.join(earlier, "line_id", "left_anti")
+            fresh = unseen.withColumnRenamed("brewery_type", "new_type")
             timeline = fresh.withColumn("is_fresh", F.lit(True)).unionByName(
                 earlier.withColumn("is_fresh", F.lit(False))
             )

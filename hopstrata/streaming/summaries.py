@@ -8,11 +8,13 @@ from hopstrata.functions.json_text import object_count
 from hopstrata.operators.calendar import snapshot_dates
 from hopstrata.operators.conform import conform_location
 from hopstrata.operators.counts import count_by, with_share
+from hopstrata.operators.joins import not_yet_in
 from hopstrata.operators.partitioning import spread
 from hopstrata.sources.web_feed import HTTP_OK
 from hopstrata.storage.appended import AppendedTable
 from hopstrata.storage.keyed import KeyedTable
-from hopstrata.streaming.job import StreamJob, cached
+from hopstrata.storage.workspace import cached
+from hopstrata.streaming.job import StreamJob
 
 # A window is flagged when at least one request in this many fails.
 ALERT_ONE_IN = 5
@@ -106,7 +108,7 @@ class FileMonitor(StreamJob):
         )
         with cached(measured) as files:
             same_dates = {DATE: snapshot_dates(files)}
-            self.ledger.append(files.join(self.ledger.read(same_dates), "file_id", "left_anti"))
+            self.ledger.append(not_yet_in(files, self.ledger.read(same_dates), ["file_id"]))
         status = (
             self.ledger.read(same_dates)
             .groupBy(DATE)

@@ -12,6 +12,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -45,7 +47,7 @@ def lake(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory):
+def odd_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
 
 
@@ -59,5 +61,5 @@ def any_dir(request, odd_dir):
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
+def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
