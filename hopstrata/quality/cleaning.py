@@ -7,8 +7,8 @@ from hopstrata.feed import DATE, KEPT_FIELDS, LOCATION, STATE
 from hopstrata.functions.geo import plain_decimal
 from hopstrata.functions.text import digits, spelling_key, unicode_normal
 from hopstrata.operators.conform import conform_location
-from hopstrata.operators.counts import count_by, most_frequent
-from hopstrata.operators.joins import salted_join
+from hopstrata.operators.counts import count_by, most_frequent, sum_counts, with_share
+from hopstrata.operators.joins import join_on, salted_join
 from hopstrata.operators.listings import COORDINATES, VALUE_FIELDS
 from hopstrata.operators.partitioning import spread
 from hopstrata.storage.workspace import checkpoint
@@ -72,8 +72,24 @@ def deduplicate(snapshots: DataFrame) -> DataFrame:
 
 def city_spellings(rows: DataFrame) -> DataFrame:
     """Map each city spelling to the commonest that differs only in accents, case or padding."""
-    counts = count_by(conform_location(rows).where(F.col("city").isNotNull()), LOCATION)
-    spellings = checkpoint(counts.withColumn("_key", spelling_key(F.col("city"))))
+    return _spelling_map(count_by(conform_location(rows), LOCATION))
+
+
+def canonical_city_counts(rows: DataFrame) -> DataFrame:
+    """Each day's count and share by city, with all ``spellings`` of a city counted as one."""
+    counts = checkpoint(count_by(conform_location(rows), [DATE, *LOCATION]))
+    usual = _spelling_map(sum_counts(counts, LOCATION)).select(*LOCATION, "canonical_city")
+    merged = (
+        join_on(counts, usual, LOCATION, "left")
+        .groupBy(DATE, *STATE, F.col("canonical_city").alias("city"))
+        .agg(F.count("city").alias("spellings"), F.sum("n").alias("n"))
+    )
+    return with_share(merged, [DATE])
+
+
+def _spelling_map(counts: DataFrame) -> DataFrame:
+    named = counts.where(F.col("city").isNotNull())
+    spellings = checkpoint(named.withColumn("_key", spelling_key(F.col("city"))))
     same_city = [*STATE, "_key"]
     cities = spellings.groupBy(*same_city).agg(
         most_frequent("city").alias("canonical_city"), F.sum("n").alias("city_n")

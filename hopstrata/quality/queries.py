@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopstrata.feed import DATE, KEPT_FIELDS
 from hopstrata.plans.lake import new_lake
-from hopstrata.quality import cleaning, monitors, profile, schema, validation
+from hopstrata.quality import cleaning, monitors, positions, profile, schema, validation
 from hopstrata.sources.tables import JSON_FILES, RESPONSES, SNAPSHOTS
 from hopstrata.sources.web_feed import WebFeed
 
@@ -58,6 +58,11 @@ def city_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.city_spellings(SNAPSHOTS.read(spark, data_dir))
 
 
+def canonical_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily city report with every city under its usual spelling."""
+    return cleaning.canonical_city_counts(SNAPSHOTS.read(spark, data_dir))
+
+
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules broken by each record that was quarantined."""
     records = validation.ValidatedRecords(new_lake(spark))
@@ -67,7 +72,12 @@ def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coordinate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings more than 100 km from the middle of their city."""
-    return validation.stray_positions(SNAPSHOTS.read(spark, data_dir))
+    return positions.stray_positions(SNAPSHOTS.read(spark, data_dir))
+
+
+def coordinate_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected coordinates for listings with decimal commas, swapped axes or a lost sign."""
+    return positions.position_repairs(SNAPSHOTS.read(spark, data_dir))
 
 
 def snapshot_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ from hopstrata.feed import BREWERY_TYPES, FEED_FIELDS, KEPT_FIELDS
 from hopstrata.operators.sql import (
     COORDINATES,
     DAILY_TOTALS,
+    DAY_TOTAL,
     KEPT,
+    LATEST_LISTINGS,
     LOCATED_LISTINGS,
     SILVER,
     VALID_POSITION,
@@ -112,6 +114,14 @@ SELECT *, first_value(city) OVER (same ORDER BY n DESC, city) AS canonical_city,
 FROM (SELECT country, state, city, count(*) AS n FROM {SILVER} WHERE city IS NOT NULL GROUP BY ALL)
 WINDOW same AS (PARTITION BY country, state, trim(lower(strip_accents(city)), ' '))"""
 
+CANONICAL_CITY_REPORT = f"""
+SELECT *, n / {DAY_TOTAL} * 100 AS pct
+FROM (SELECT ingestion_date, s.country, s.state, canonical_city AS city,
+             count(DISTINCT s.city) AS spellings, count(*) AS n
+      FROM {SILVER} s LEFT JOIN ({CITY_SPELLING_MAP}) m ON m.city = s.city
+          AND m.country IS NOT DISTINCT FROM s.country AND m.state IS NOT DISTINCT FROM s.state
+      GROUP BY ALL)"""
+
 RULE_VIOLATIONS = f"""
 SELECT DISTINCT * FROM (
     SELECT record_no, unnest([
@@ -127,21 +137,38 @@ SELECT DISTINCT * FROM (
     FROM (SELECT *, {COORDINATES} FROM brewery_snapshots))
 WHERE rule_name IS NOT NULL"""
 
-COORDINATE_OUTLIERS = f"""
-WITH placed AS (SELECT * FROM {LOCATED_LISTINGS} WHERE '' NOT IN (country, state, city)),
-centres AS (
+_CITY_CENTRES = f"""(
     SELECT country, state, city,
            list(lon ORDER BY lon)[(count(*) + 1) // 2] AS centre_longitude,
            list(lat ORDER BY lat)[(count(*) + 1) // 2] AS centre_latitude
-    FROM placed GROUP BY ALL HAVING count(*) >= 5)
+    FROM {LOCATED_LISTINGS} WHERE '' NOT IN (country, state, city)
+    GROUP BY ALL HAVING count(*) >= 5)"""
+
+_DISTANCE_TO_CENTRE = """2 * 6371 * asin(least(1, sqrt(
+    pow(sin(radians(lat - centre_latitude) / 2), 2) + abs(cos(radians(lat)))
+    * cos(radians(centre_latitude)) * pow(sin(radians(lon - centre_longitude) / 2), 2))))"""
+
+COORDINATE_OUTLIERS = f"""
 SELECT id, country, state, city, centre_longitude, centre_latitude,
-       2 * 6371 * asin(least(1, sqrt(
-           pow(sin(radians(lat - centre_latitude) / 2), 2) + cos(radians(lat))
-           * cos(radians(centre_latitude)) * pow(sin(radians(lon - centre_longitude) / 2), 2))))
-           AS distance_km
-FROM placed JOIN centres USING (country, state, city)
+       {_DISTANCE_TO_CENTRE} AS distance_km
+FROM {LOCATED_LISTINGS} JOIN {_CITY_CENTRES} USING (country, state, city)
 WHERE distance_km > 100"""
 
+COORDINATE_REPAIRS = f"""
+WITH pointed AS (
+    SELECT id, country, state, city, contains(l.longitude || l.latitude, ',') AS has_comma,
+           replace(longitude, ',', '.') AS longitude, replace(latitude, ',', '.') AS latitude
+    FROM {LATEST_LISTINGS} l
+), attempts AS (
+    SELECT id, centre_longitude, centre_latitude, unnest([1, 2, 3, 4]) AS turn,
+           unnest([if(has_comma, 'decimal_comma', NULL), 'swapped_axes', 'longitude_sign',
+                   'latitude_sign']) AS repair,
+           unnest([lon, lat, -lon, lon]) AS lon, unnest([lat, lon, lat, -lat]) AS lat
+    FROM (SELECT *, {COORDINATES} FROM pointed) JOIN {_CITY_CENTRES} USING (country, state, city))
+SELECT id, repair, lon AS longitude, lat AS latitude FROM attempts
+WHERE {VALID_POSITION} AND {_DISTANCE_TO_CENTRE} <= 100
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY turn) = 1 AND repair IS NOT NULL"""
+
 SNAPSHOT_VOLUMES = f"""
 WITH totals AS ({DAILY_TOTALS}), days AS (
     SELECT unnest(generate_series(min(ingestion_date), max(ingestion_date), INTERVAL 1 DAY))::DATE

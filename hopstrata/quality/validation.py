@@ -1,4 +1,4 @@
-"""Find records that are wrong in themselves or implausible beside their neighbours."""
+"""Test every record against the quality rules and set the failures aside."""
 
 from functools import partial, reduce
 from operator import or_
@@ -7,18 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopstrata.feed import BREWERY_TYPES, DATE, LOCATION
-from hopstrata.functions.geo import distance_km, is_position, plain_decimal
+from hopstrata.functions.geo import is_position, plain_decimal
 from hopstrata.functions.text import is_blank
 from hopstrata.operators.calendar import snapshot_dates
-from hopstrata.operators.conform import conform_location
-from hopstrata.operators.joins import salted_join
-from hopstrata.operators.listings import COORDINATES, located_listings
-from hopstrata.operators.ordering import exact_percentiles
+from hopstrata.operators.listings import COORDINATES
 from hopstrata.operators.partitioning import cluster_by, spread
 from hopstrata.plans.lake import Lake
 from hopstrata.session import run_together
 from hopstrata.sources.tables import SNAPSHOTS
-from hopstrata.storage.workspace import checkpoint
 
 
 def rules() -> dict[str, Column]:
@@ -65,31 +61,3 @@ class ValidatedRecords:
         """One row per quarantined record and rule that it breaks."""
         rule = F.explode("broken_rules").alias("rule_name")
         return self.quarantine.read().select("record_no", rule, DATE, "id").distinct()
-
-
-def stray_positions(
-    snapshots: DataFrame, max_distance_km: float = 100, min_listings: int = 5
-) -> DataFrame:
-    """The listings that lie far from the median position of their city.
-
-    The median is exact and, unlike the mean, is not pulled along by the strays themselves.
-    """
-    in_cities = conform_location(located_listings(snapshots, LOCATION)).dropna(subset=LOCATION)
-    listings = checkpoint(in_cities)
-    by_axis = listings.unpivot(list(LOCATION), list(COORDINATES), "axis", "degrees")
-    medians = exact_percentiles(by_axis, [*LOCATION, "axis"], "degrees", {"median": 50})
-    centre = {
-        f"centre_{axis}": F.max(F.when(F.col("axis") == axis, F.col("median")))
-        for axis in COORDINATES
-    }
-    centres = (
-        medians.where(F.col("total") >= min_listings)
-        .groupBy(*LOCATION)
-        .agg(*(median.alias(name) for name, median in centre.items()))
-    )
-    distance = distance_km(*map(F.col, [*COORDINATES, *centre]))
-    return (
-        salted_join(listings, centres, LOCATION)
-        .select("id", *LOCATION, *centre, distance.alias("distance_km"))
-        .where(F.col("distance_km") > max_distance_km)
-    )

@@ -1,21 +1,25 @@
 """Partitioned tables that grow by appends and are compacted from time to time."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hopstrata.operators.partitioning import cluster_by, task_count
-from hopstrata.storage.layout import Layout, list_files, with_stored_position
+from hopstrata.storage.layout import Layout, folders_of, list_files, with_stored_position
 from hopstrata.storage.versions import VersionedTable
 from hopstrata.storage.workspace import checkpoint
 
 MAX_ROWS_PER_FILE = 1_000_000
+MAX_APPENDS = 64
 
 
 class AppendedTable(VersionedTable):
-    """A Parquet table in which each append or compaction shows up whole or not at all."""
+    """A Parquet table in which each append or compaction shows up whole or not at all.
+
+    It compacts itself after ``MAX_APPENDS`` appends, so a stream does not bury it in small files.
+    """
 
     def __init__(
         self, spark: SparkSession, root: str, schema: str, partition_by: Sequence[str] = ()
@@ -32,45 +36,44 @@ class AppendedTable(VersionedTable):
         rows = rows.select(*self.layout.schema.names)
         if cluster:
             rows = cluster_by(rows, self.partition_by)
-        self._commit(self._write_version(rows), self._current().folders)
+        folders = self._current().folders
+        self._commit(self._write_version(rows), folders)
+        if sum("/" not in name for name in folders) >= MAX_APPENDS:
+            self.compact()
 
     def compact(self, max_rows: int = MAX_ROWS_PER_FILE) -> DataFrame:
         """Rewrite fragmented partitions as the fewest files of at most ``max_rows`` rows.
 
-        Each row's stored position decides its new file, so a huge partition is rewritten by many
-        tasks and still ends with a single file that is not full. Partitions that are compact
-        already keep their files. Returns the ``files_before`` of every partition.
+        Partitions that are compact already keep their files, and only their rows are counted.
+        Returns the ``files_before`` of every partition.
         """
-        keys, stored = self.partition_by, self.read()
-        files = checkpoint(list_files(stored, keys))
-        partition = Window.partitionBy(*keys)
+        files = checkpoint(list_files(self.read(), self.partition_by))
+        partition = Window.partitionBy(*self.partition_by)
         too_many = F.count("*").over(partition) > F.ceil(F.sum("rows").over(partition) / max_rows)
         too_large = F.max("rows").over(partition) > max_rows
-        to_rewrite = files.withColumn("rewrite", too_many | too_large).where("rewrite")
-        if not to_rewrite.isEmpty():
-            self._rewrite(with_stored_position(stored, keys, "_position", to_rewrite), max_rows)
-        return files.groupBy(*keys).agg(F.count("*").alias("files_before"))
+        self._rewrite(files.withColumn("rewrite", too_many | too_large).where("rewrite"), max_rows)
+        return files.groupBy(*self.partition_by).agg(F.count("*").alias("files_before"))
+
+    def _rewrite(self, files: DataFrame, max_rows: int) -> None:
+        """Replace ``files``, which make up whole partitions.
 
-    def _rewrite(self, numbered: DataFrame, max_rows: int) -> None:
-        """Replace whole partitions. The new files of one partition go to consecutive tasks."""
-        first_task = F.hash(*self.partition_by) if self.partition_by else F.lit(0)
-        task = first_task + F.expr(f"(_position - 1) div {max_rows}")
-        tasks = task_count(self.spark)
+        A row's stored position decides its new file, and the files of a partition go to
+        consecutive tasks. So many tasks share a huge partition, yet only its last file is not full.
+        """
+        keys, tasks = self.partition_by, task_count(self.spark)
+        folders = folders_of(files, depth=len(keys) + 1)
+        if not folders:
+            return
+        numbered = with_stored_position(self._scan(folders), keys, "_position", files)
+        task = (F.hash(*keys) if keys else 0) + F.expr(f"(_position - 1) div {max_rows}")
         rows = numbered.repartitionById(tasks, F.pmod(task, tasks).cast("int")).drop("_position")
         name = self._write_version(rows, maxRecordsPerFile=max_rows)
-        self._commit(name, self._folders_not_in(name))
-
-    def _folders_not_in(self, version: str) -> list[str]:
-        """The table's partition folders for which ``version`` holds no replacement."""
-        rewritten = {name.partition("/")[2] for name in self._partition_folders(version)}
-        return [
-            name
-            for folder in self._current().folders
-            for name in self._partition_folders(folder)
-            if name.partition("/")[2] not in rewritten
-        ]
+        self._commit(name, sorted(set(self._partition_folders()) - set(folders)))
 
-    def _partition_folders(self, folder: str) -> list[str]:
-        """The folders with data files at or below ``folder``."""
-        levels_below = len(self.partition_by) - folder.count("/")
-        return self.folder.glob(folder + "/*=*" * levels_below) if levels_below else [folder]
+    def _partition_folders(self) -> Iterator[str]:
+        """The table's folders that hold data files."""
+        for folder in self._current().folders:
+            if levels_below := len(self.partition_by) - folder.count("/"):
+                yield from self.folder.glob(folder + "/*=*" * levels_below)
+            else:
+                yield folder

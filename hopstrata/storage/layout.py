@@ -3,6 +3,7 @@
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -105,6 +106,15 @@ def list_files(stored: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.groupBy(*partition_by, _FILE).agg(F.count("*").alias("rows"))
 
 
+def folders_of(files: DataFrame, depth: int) -> list[str]:
+    """The folders of ``list_files``, by their last ``depth`` names.
+
+    They are safe to collect, because planning the scan has already listed all their files.
+    """
+    folder = F.array_join(F.slice(F.split(_FILE, "/"), -depth - 1, depth), "/")
+    return sorted(unquote(name) for (name,) in files.select(folder).distinct().collect())
+
+
 def with_stored_position(
     stored: DataFrame, partition_by: Sequence[str], name: str, files: DataFrame | None = None
 ) -> DataFrame:

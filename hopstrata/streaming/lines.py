@@ -109,13 +109,18 @@ class TypeChanges(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
         line = "line_id long, id string, fetched_at timestamp"
-        self.events = AppendedTable(spark, f"{folder}/events", f"{line}, new_type string")
+        self.events = AppendedTable(
+            spark, f"{folder}/events", f"{line}, new_type string, {DATE} date", [DATE]
+        )
         self.changes = KeyedTable(
             spark, f"{folder}/changes", f"{line}, old_type string, new_type string", ["line_id"]
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stamp_date(stream, utc_date(F.col("landed_at"))).drop("landed_at")
+
     def absorb(self, batch: DataFrame) -> None:
-        with cached(usable_lines(batch.drop("landed_at"), ("brewery_type",)).distinct()) as lines:
+        with cached(usable_lines(batch, ("brewery_type",)).distinct()) as lines:
             ids = lines.select("id").distinct()
             earlier = salted_join(self.events.read(), ids, ["id"], "left_semi")
             unseen = lines.join(earlier, "line_id", "left_anti")

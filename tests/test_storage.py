@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hopstrata.session import literal_rows
+from hopstrata.storage import appended
 from hopstrata.storage.appended import AppendedTable
 from hopstrata.storage.keyed import DELETED, MAX_CHANGE_FOLDERS, KeyedTable
 from hopstrata.storage.layout import list_files
@@ -17,6 +18,7 @@ from hopstrata.storage.workspace import shared_folder
 from tests.support import assert_same_rows, day, file_states, stop_at_commit, tuples
 
 DATED = "ingestion_date date, city string, n int"
+ODD_CITIES = ["007", "7", "a/b", "50%", "%41", "ç+x ", "..", "é" * 300, "\x00", "}", "None", None]
 
 
 @pytest.fixture
@@ -64,8 +66,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, dated, tmp_path):
 
 
 def test_any_text_can_be_a_partition_value(spark, dated):
-    cities = ["007", "7", "a/b", "50%", "%41", "x ", "..", "é" * 300, "\x00", "}", "None", None]
-    rows = dated_rows(spark, *((1, city, n) for n, city in enumerate(cities)))
+    rows = dated_rows(spark, *((1, city, n) for n, city in enumerate(ODD_CITIES)))
     dated.replace(rows)
     assert_same_rows(dated.read(), rows)
     wanted = dated.read(only={"city": ["7", "é" * 300]})
@@ -149,6 +150,16 @@ def test_a_stop_during_compaction_loses_and_doubles_no_row(spark, fragmented):
     assert_same_rows(fragmented.read(), [*rows, ("hot", 2)])
 
 
+def test_many_appends_are_compacted_whatever_the_partition_names(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(appended, "MAX_APPENDS", 2)
+    table = AppendedTable(spark, tmp_path / "a 100% table", "city string, n int", ["city"])
+    rows = [(city, n) for n, city in enumerate(ODD_CITIES)]
+    for _ in range(3):
+        table.append(literal_rows(spark, rows, "city string, n int"))
+    assert_same_rows(table.read(), rows * 3)
+    assert len(table.read().inputFiles()) == len(ODD_CITIES)
+
+
 def test_a_table_without_partitions_can_be_compacted(spark, tmp_path):
     table = AppendedTable(spark, tmp_path, "id long")
     for _ in range(2):

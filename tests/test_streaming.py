@@ -70,7 +70,7 @@ def test_a_late_line_adds_alters_and_withdraws_type_changes(spark, tmp_path):
 
     def after(*events):
         rows = [(n, hour, f'{{"id":"a","brewery_type":"{kind}"}}') for n, hour, kind in events]
-        job.absorb(lines(spark, *rows))
+        job.absorb(job.prepare(lines(spark, *rows)))
         return job.read().select("line_id", "old_type", "new_type")
 
     assert_same_rows(after((1, 1, "nano"), (2, 9, "closed")), [(2, "nano", "closed")])
