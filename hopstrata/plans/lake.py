@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 from hopstrata.feed import DATE, KEPT_FIELDS, LOCATION, text_columns
 from hopstrata.plans.reports import Report
+from hopstrata.sources.tables import RESPONSES
+from hopstrata.storage.appended import AppendedTable
 from hopstrata.storage.snapshots import SnapshotTable
 from hopstrata.storage.workspace import new_folder
 
@@ -20,6 +22,7 @@ SILVER_SCHEMA = f"{text_columns(KEPT_FIELDS)}, {DATE} date"
 class Lake:
     """The tables below one folder::
 
+        responses/                                            the log of all requests to the feed
         bronze/ingestion_date=D/                              raw records as JSON Lines
         silver/ingestion_date=D/country=C/state=S/city=T/     conformed records as Parquet
         gold/<report>/ingestion_date=D/                       sorted reports as Parquet
@@ -33,6 +36,7 @@ class Lake:
         self.spark = spark
         self.folder = str(folder)
         self.silver_partitions = silver_partitions
+        self.responses = AppendedTable(spark, f"{folder}/responses", RESPONSES.schema, [DATE])
         self.bronze = self.table("bronze", f"{DATE} date, record string", file_format="text")
         self.silver = self.table("silver", SILVER_SCHEMA, silver_partitions)
 

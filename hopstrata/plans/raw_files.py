@@ -25,7 +25,7 @@ def _land(
     (table, rows), (quarantine, rejects) = accepted, rejected
     pending = table.pending(dates)
     quarantine.replace(cluster_by(rejects, [DATE]), pending)
-    return table.replace(rows, pending)
+    return table.write_once(rows, pending)
 
 
 class JsonLinesBronze:

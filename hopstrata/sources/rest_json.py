@@ -86,7 +86,7 @@ class PageFetcher:
     connections: int = 16
 
     def fetch_all(self, addresses: DataFrame) -> DataFrame:
-        """Fetch a table of distinct ``page`` numbers with their ``url``."""
+        """Fetch a table of distinct, positive ``page`` numbers with their ``url``."""
 
         def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = (row for batch in batches for row in batch.to_pylist())

@@ -12,7 +12,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -21,6 +22,12 @@ class Folder:
     def _resolve(self, name: str):
         return self._hadoop_path(self / name)
 
+    def allows_unicode_names(self) -> bool:
+        """False on a local disk if the JVM was started without a UTF-8 locale."""
+        if self._fs.getUri().getScheme() != "file":
+            return True
+        return self._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))
 

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from hopstrata.storage.folder import Folder
+
 # File systems allow 255 bytes per name, and escaping can triple the length of a value.
 MAX_FOLDER_VALUE_BYTES = 72
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -18,14 +20,15 @@ MAX_BROADCAST_FILES = 200_000
 _FILE = "_file"
 
 
-def _unfit(value: Column) -> Column:
-    """Whether text is too long for a folder name, or would be misread as one."""
-    misread = value.rlike(r"[\x00}]") | (value == _NULL_FOLDER)
-    return (F.octet_length(value) > MAX_FOLDER_VALUE_BYTES) | misread
+def _unfit(value: Column, unicode_names: bool) -> Column:
+    """Whether text cannot be a folder name, or would be misread as one."""
+    forbidden = r"[\x00}]" if unicode_names else r"[\x00}\P{ASCII}]"
+    too_long = F.octet_length(value) > MAX_FOLDER_VALUE_BYTES
+    return too_long | value.rlike(forbidden) | (value == _NULL_FOLDER)
 
 
-def _folder_value(value: Column) -> Column:
-    return F.when(_unfit(value), F.sha2(value, 256)).otherwise(value)
+def _digest(value: Column) -> Column:
+    return F.sha2(value, 256)
 
 
 def _spare(key: str) -> str:
@@ -51,10 +54,10 @@ class Layout:
 
     def write(self, rows: DataFrame, path: str, **options: object) -> None:
         """Write ``rows``, distributed as they are, to a path that does not exist yet."""
+        unicode_names = Folder(rows.sparkSession, path).allows_unicode_names()
         for key in self._text_keys:
-            value = F.col(key)
-            spare = F.when(_unfit(value), value)
-            rows = rows.withColumns({_spare(key): spare, key: _folder_value(value)})
+            spare = F.when(_unfit(F.col(key), unicode_names), F.col(key))
+            rows = rows.withColumns({_spare(key): spare, key: F.coalesce(_digest(spare), key)})
         rows.write.partitionBy(*self.partition_by).options(**options).save(path, self.file_format)
 
     def read(
@@ -72,7 +75,7 @@ class Layout:
         for key, values in (only or {}).items():
             wanted = [F.lit(value) for value in values]
             if key in self._text_keys:
-                wanted = [_folder_value(value) for value in wanted]
+                wanted += [_digest(value) for value in wanted]
             rows = rows.where(F.col(key).isin(wanted))
         restored = {key: F.coalesce(_spare(key), key).alias(key) for key in self._text_keys}
         return rows.select(*(restored.get(name, f"`{name}`") for name in self.schema.names))

@@ -87,7 +87,7 @@ class SnapshotTable:
 
     def write_once(self, rows: DataFrame, dates: Iterable[date]) -> list[date]:
         """Store those of ``dates`` that are not finished yet and return them. First write wins."""
-        return self.replace(rows, self.pending(dates))
+        return self._store(rows, self.pending(dates), keep_finished=True)
 
     def replace(self, rows: DataFrame, dates: Collection[date] | None = None) -> list[date]:
         """Store the snapshots of ``dates``, by default of all dates in ``rows``, and return them.
@@ -95,6 +95,11 @@ class SnapshotTable:
         A named date without rows becomes an empty snapshot. Other dates are not touched. Without
         further partition columns the rows keep their order.
         """
+        return self._store(rows, dates, keep_finished=False)
+
+    def _store(
+        self, rows: DataFrame, dates: Collection[date] | None, keep_finished: bool
+    ) -> list[date]:
         if dates is not None:
             if not dates:
                 return []
@@ -106,9 +111,11 @@ class SnapshotTable:
             staged = _dates(self.folder.glob(f"{staging}/{DATE}=*"))
             for day in set(dates or ()) - set(staged):
                 self.folder.make(f"{staging}/{_name(day)}")
-            for day in dates or staged:
+            # An overlapping run may have finished a date while this one was writing.
+            published = self.pending(dates) if keep_finished else sorted(set(dates or staged))
+            for day in published:
                 self._publish(staging, day)
-        return sorted(dates or staged)
+        return published
 
     def _publish(self, staging: str, day: date) -> None:
         """Move a staged snapshot into place. An earlier one is kept, out of readers' sight."""

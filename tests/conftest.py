@@ -1,19 +1,16 @@
 import pytest
 
-from hopstrata.operators.partitioning import ROWS_PER_TASK, SMALL_INPUT_BYTES
 from hopstrata.plans.lake import Lake
 from hopstrata.session import build_session
 from tests.odd_tables import odd_tables
-from tests.support import data_dir, session_settings, write_tables
+from tests.support import AS_IF_LARGE, data_dir, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -24,14 +21,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make a few rows take the paths meant for huge, skewed tables."""
-    settings = {
-        SMALL_INPUT_BYTES: "-1",
-        ROWS_PER_TASK: "3",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

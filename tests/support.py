@@ -18,11 +18,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hopstrata.feed import FEED_FIELDS
+from hopstrata.operators.partitioning import ROWS_PER_TASK, SMALL_INPUT_BYTES
 from hopstrata.sources.tables import CSV_FILES, JSON_FILES, LINES, RESPONSES, SNAPSHOTS, RawTable
 from hopstrata.storage.versions import VersionedTable
 
 RAW_TABLES = (SNAPSHOTS, RESPONSES, JSON_FILES, LINES, CSV_FILES)
 
+# These make a few rows take the paths that are meant for huge, skewed tables.
+AS_IF_LARGE = {
+    SMALL_INPUT_BYTES: "-1",
+    ROWS_PER_TASK: "3",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from hopstrata.cli import main
-from tests.support import record
+from hopstrata.quality.monitors import run_health
+from tests.support import assert_same_rows, record
 
 
 @pytest.fixture
@@ -18,7 +19,7 @@ def run(spark, tmp_path, capsys):
     return run_command
 
 
-def test_a_failed_refresh_is_made_good_by_the_next(run, tmp_path):
+def test_a_failed_refresh_is_made_good_by_the_next(run, lake, tmp_path):
     options = ("--pages", 2, "--attempts", 1, "--date", "2024-03-01")
     refresh = ("refresh", tmp_path.as_uri() + "/{page}.json", *options)
     page = json.dumps([record(id="a", brewery_type="micro")])
@@ -30,6 +31,8 @@ def test_a_failed_refresh_is_made_good_by_the_next(run, tmp_path):
     (tmp_path / "2.json").write_text("gone")
     assert run(*refresh) == (0, "bronze skipped, silver skipped, gold written\n")
 
+    logged = run_health(lake.responses.read()).select("run_no", "requests", "lost_pages")
+    assert_same_rows(logged, [(1, 2, 1), (2, 2, 0)])
     status, shown = run("show", "by_type", "--date", "2024-03-01")
     assert status == 0 and "|micro|2|100.0|" in shown.replace(" ", "")
     assert run("resume") == (0, "2024-03-01 kept\n")

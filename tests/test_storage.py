@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from hopstrata.session import literal_rows
 from hopstrata.storage import appended
 from hopstrata.storage.appended import AppendedTable
+from hopstrata.storage.folder import Folder
 from hopstrata.storage.keyed import DELETED, MAX_CHANGE_FOLDERS, KeyedTable
-from hopstrata.storage.layout import list_files
+from hopstrata.storage.layout import Layout, list_files
 from hopstrata.storage.snapshots import FINISHED_MARKER, SnapshotTable
-from hopstrata.storage.workspace import shared_folder
+from hopstrata.storage.workspace import CHECKPOINT_SETTING, shared_folder
 from tests.support import assert_same_rows, day, file_states, stop_at_commit, tuples
 
 DATED = "ingestion_date date, city string, n int"
@@ -40,6 +41,19 @@ def test_the_first_write_of_a_date_wins(spark, dated, caplog):
     assert_same_rows(dated.read(), dated_rows(spark, (1, "a", 1), (2, "b", 3)))
 
 
+def test_a_run_that_is_overtaken_leaves_the_other_s_snapshot(spark, dated, monkeypatch):
+    write = Layout.write
+
+    def write_slowly(*arguments):
+        monkeypatch.undo()
+        dated.write_once(dated_rows(spark, (1, "fast", 1)), [day(1)])
+        write(*arguments)
+
+    monkeypatch.setattr(Layout, "write", write_slowly)
+    assert dated.write_once(dated_rows(spark, (1, "slow", 2)), [day(1)]) == []
+    assert tuples(dated.read()) == [(day(1), "fast", 1)]
+
+
 def test_replacing_a_date_drops_all_its_partitions_and_no_other_date(spark, dated, tmp_path):
     dated.replace(dated_rows(spark, (1, "a", 1), (1, "b", 2), (2, "a", 3)))
     dated.replace(dated_rows(spark, (1, "a", 9)))
@@ -65,12 +79,15 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, dated, tmp_path):
     assert file_states(tmp_path) == before
 
 
-def test_any_text_can_be_a_partition_value(spark, dated):
+@pytest.mark.parametrize("unicode_names", [True, False])
+def test_any_text_can_be_a_partition_value(spark, dated, tmp_path, monkeypatch, unicode_names):
+    monkeypatch.setattr(Folder, "allows_unicode_names", lambda _: unicode_names)
     rows = dated_rows(spark, *((1, city, n) for n, city in enumerate(ODD_CITIES)))
     dated.replace(rows)
     assert_same_rows(dated.read(), rows)
-    wanted = dated.read(only={"city": ["7", "é" * 300]})
-    assert_same_rows(wanted.select("city"), [("7",), ("é" * 300,)])
+    wanted = ["7", "ç+x ", "é" * 300]
+    assert_same_rows(dated.read(only={"city": wanted}).select("city"), [(c,) for c in wanted])
+    assert all(str(path).isascii() for path in file_states(tmp_path)) != unicode_names
 
 
 def test_other_partitions_are_not_opened(spark, dated):
@@ -169,8 +186,23 @@ def test_a_table_without_partitions_can_be_compacted(spark, tmp_path):
         assert (table.read().count(), len(table.read().inputFiles())) == (6, 1)
 
 
+def bare_session(master, conf):
+    """A stand-in for a session that has no checkpoint folder yet."""
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    return SimpleNamespace(sparkContext=context, conf=conf)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    assert shared_folder(bare_session(master, {CHECKPOINT_SETTING: "hdfs:/x"})) == "hdfs:/x"
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        shared_folder(bare_session(master, {}))
+
+
+def test_a_local_session_gets_one_temporary_folder():
+    session = bare_session("local[2]", {})
+    assert Path(shared_folder(session)).is_dir()
+    assert shared_folder(session) == shared_folder(session)
