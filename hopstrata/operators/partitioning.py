@@ -4,7 +4,7 @@ Two session settings steer these decisions; neither changes any result:
 
 ``spark.hopstrata.smallInputBytes``
     Inputs that the optimizer sizes at or below this cannot overload a task, so they are not
-    searched for hot keys.
+    searched for hot keys. Up to four times this size, they are dealt out to all cores.
 ``spark.hopstrata.rowsPerTask``
     A key with more rows than this is hot, and is split over several tasks.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 SMALL_INPUT_BYTES = "spark.hopstrata.smallInputBytes"
 ROWS_PER_TASK = "spark.hopstrata.rowsPerTask"
 _DEFAULTS = {SMALL_INPUT_BYTES: 16 * 2**20, ROWS_PER_TASK: 100_000}
+_SPREAD_FACTOR = 4
 
 # Any key behind the heaviest thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1000
@@ -31,19 +32,20 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all inputs of ``rows`` together are known to be small. Runs no job."""
+def is_small(rows: DataFrame, factor: int = 1) -> bool:
+    """Whether all inputs of ``rows`` are within ``factor`` times the small size. Runs no job."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
-    return size <= setting(rows.sparkSession, SMALL_INPUT_BYTES)
+    return size <= factor * setting(rows.sparkSession, SMALL_INPUT_BYTES)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a small input, by ``keys`` if given, ahead of costly work.
+    """Give every core a share of a modest input, by ``keys`` if given, ahead of costly work.
 
-    A large input has enough splits as it is and is not shuffled.
+    Such an input may be a single Parquet row group. A large one has enough splits as it is and
+    is not shuffled.
     """
-    if not is_small(rows):
+    if not is_small(rows, _SPREAD_FACTOR):
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
