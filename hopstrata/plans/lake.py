@@ -1,22 +1,27 @@
 """Where the layers of a lake are stored, and how a step on one of them can end."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from enum import StrEnum
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hopstrata.feed import DATE, KEPT_FIELDS, LOCATION, text_columns
+from hopstrata.operators.conform import SECONDS_PER_DAY
 from hopstrata.plans.reports import Report
 from hopstrata.sources.tables import RESPONSES
 from hopstrata.storage.appended import AppendedTable
+from hopstrata.storage.layout import with_stored_position
 from hopstrata.storage.snapshots import SnapshotTable
 from hopstrata.storage.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
 SILVER_SCHEMA = f"{text_columns(KEPT_FIELDS)}, {DATE} date"
+_RECORD_NUMBERS_PER_DAY = 10**12
 
 
 class Lake:
@@ -43,6 +48,21 @@ class Lake:
     def gold(self, report: Report) -> SnapshotTable:
         return self.table(f"gold/{report.name}", report.stored_schema)
 
+    def snapshots(self, dates: Iterable[date] | None = None) -> DataFrame:
+        """Silver as the history, matching and map jobs take it.
+
+        They need a ``record_no`` to choose among the rows of one id, which here follows the
+        stored order, and a ``fetched_at``, which here is the start of the UTC day.
+        """
+        numbered = with_stored_position(self.silver.read(dates), [DATE], "record_no")
+        day = F.unix_date(DATE).cast("long")
+        return numbered.withColumns(
+            {
+                "record_no": day * _RECORD_NUMBERS_PER_DAY + F.col("record_no"),
+                "fetched_at": F.timestamp_seconds(day * SECONDS_PER_DAY),
+            }
+        )
+
     def table(
         self,
         name: str,

@@ -128,7 +128,8 @@ def with_stored_position(
     """
     paths, row_index = stored.inputFiles(), F.col("_metadata.row_index")
     if files is None:
-        partitions = {tuple(path.split("/")[-1 - len(partition_by) : -1]) for path in paths}
+        marks = tuple(f"{key}=" for key in partition_by)
+        partitions = {tuple(n for n in path.split("/") if n.startswith(marks)) for path in paths}
         if len(partitions) == len(paths):
             return stored.withColumn(name, row_index + 1)
         files = list_files(stored, partition_by)

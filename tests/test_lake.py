@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hopstrata.feed import DATE, FEED_FIELDS, KEPT_FIELDS
+from hopstrata.history.changes import change_feed
 from hopstrata.operators.conform import conform_feed
 from hopstrata.plans import silver
 from hopstrata.plans.bronze import land_feed
@@ -27,6 +28,7 @@ from tests.support import (
     day,
     file_states,
     files,
+    moment,
     record,
     responses,
     snapshots,
@@ -156,6 +158,18 @@ def test_a_restart_ends_with_the_rows_of_an_uninterrupted_run(spark, lake, tmp_p
     assert_same_rows(read_reports(lake), read_reports(uninterrupted))
 
 
+def test_the_history_jobs_run_on_the_lake_s_own_silver(spark, lake):
+    later = [DIRECTORY[0] | {"brewery_type": "closed"}, *DIRECTORY[2:]]
+    log = [{"records": DIRECTORY}, {DATE: day(2), "records": later}]
+    refresh(spark, lake.folder, responses(spark, log))
+
+    numbers = tuples(lake.snapshots().select("record_no", "fetched_at"))
+    assert len(dict(numbers)) == len(DIRECTORY) + len(later)
+    assert (min(numbers)[1], max(numbers)[1]) == (moment(1), moment(2))
+    changes = [(day(2), "1", "changed", ["brewery_type"]), (day(2), "2", "removed", [])]
+    assert_same_rows(change_feed(lake.snapshots()), changes)
+
+
 def test_silver_from_files_names_what_is_wrong_and_skips_what_is_done(spark, lake):
     sound = json.dumps(DIRECTORY, indent=4)
     contents = [(day(1), sound), (day(2), sound), (day(2), sound[:50]), (day(3), "[]")]
