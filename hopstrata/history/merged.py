@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hopstrata.feed import DATE, KEPT_FIELDS, LOCATION, text_columns
@@ -101,8 +101,18 @@ class VersionHistory(MergedSnapshots):
 
     def as_of(self, day: date) -> DataFrame:
         """The listings as the last snapshot on or before ``day`` had them."""
-        current = F.col("valid_to").isNull() | (F.col("valid_to") > day)
-        return self.read().where((F.col("valid_from") <= day) & current).select(*KEPT_FIELDS)
+        return self.read().where(self._valid_on(F.lit(day))).select(*KEPT_FIELDS)
+
+    def restore(self) -> DataFrame:
+        """The listings of every merged snapshot, rebuilt without the full copies."""
+        dates = F.lit(self.merged_dates()).cast("array<date>")
+        valid_dates = F.explode(F.filter(dates, self._valid_on))
+        return self.read().select(valid_dates.alias(DATE), *KEPT_FIELDS)
+
+    @staticmethod
+    def _valid_on(day: Column) -> Column:
+        not_ended = F.col("valid_to").isNull() | (day < F.col("valid_to"))
+        return (F.col("valid_from") <= day) & not_ended
 
     def _merge(self, snapshots: DataFrame, dates: Sequence[date], last: date | None) -> None:
         values = F.struct(*VALUE_FIELDS).alias("_values")

@@ -41,6 +41,13 @@ def brewery_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
+def restore_daily_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's listings from the version history alone, to show that it can replace them."""
+    history = merged.VersionHistory(spark, new_folder(spark, "versions"))
+    history.merge(SNAPSHOTS.read(spark, data_dir))
+    return history.restore()
+
+
 def incremental_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that keep the stored city counts current."""
     counts = merged.CityCounts(spark, new_folder(spark, "city-counts"))

@@ -84,6 +84,8 @@ FROM (SELECT *, snapshot_no - row_number() OVER (PARTITION BY {KEPT} ORDER BY sn
       FROM {DAILY_LISTINGS} JOIN {CALENDAR} USING (ingestion_date))
 GROUP BY {KEPT}, island"""
 
+RESTORED_DAILY_LISTINGS = f"SELECT ingestion_date, {KEPT} FROM {DAILY_LISTINGS}"
+
 CITY_COUNT_CHANGES = f"""
 SELECT *, CASE WHEN old_n = 0 THEN 'insert' WHEN new_n = 0 THEN 'delete' ELSE 'update' END
           AS operation
