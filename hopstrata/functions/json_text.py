@@ -2,21 +2,20 @@
 
 ``from_json`` alone does not suit a raw layer. It ignores whatever follows the first value and it
 re-spells numbers, so ``1.50`` becomes ``1.5``. Here it only decides validity and decodes strings;
-the source text of every other value is cut out with a pattern.
+the source text of every other value is cut out with a pattern. Both have limits, such as on depth,
+so whatever they refuse or cannot finish is settled by ``json_tokens``, with the same result.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from hopstrata.functions.json_tokens import let, top_level_parts
 
-# Parsed right behind the text: it is only reached if the text is exactly one JSON value.
-_END = "end_of_text_7f3a9c"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Text nested deeper than this is still read, but in the spelling that ``from_json`` gives it.
-MAX_VERBATIM_DEPTH = 32
+# Parsed right behind the text: it is only reached if the text is exactly one JSON value, or holds
+# the mark itself. A whole number has only one spelling, so a search rules the latter out.
+_END = 7305829146583920471
 
 _STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 
@@ -27,40 +26,51 @@ def _container(depth: int) -> str:
     return rf'[\[{{](?:[^"\[\]{{}}]+|{_STRING}{inner})*+[\]}}]'
 
 
-_CONTAINER = _container(MAX_VERBATIM_DEPTH)
-_NEXT_ELEMENT = rf"\G\s*[\[,]\s*({_CONTAINER})"
-_NEXT_LITERAL = rf"\G\s*[{{,]\s*{_STRING}\s*:\s*(?:{_STRING}|null|([\w.+-]+|{_CONTAINER}))"
+# The last match of each pattern is the closing bracket, if it gets that far and nothing follows.
+_CONTAINER = _container(32)
+_NEXT_ELEMENT = rf"\G\s*[\[,]?\s*((?=\{{){_CONTAINER}|\](?=\s*\z))"
+_NEXT_LITERAL = (
+    rf"\G\s*[{{,]?\s*(?:{_STRING}\s*:\s*|(?=\}}\s*\z))"
+    rf"(?:{_STRING}|null|([\w.+-]+|{_CONTAINER}|\}}))"
+)
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def object_count(text: Column) -> Column:
-    """The length of a valid JSON array that holds only objects; null for any other text."""
-    framed = F.concat(F.lit("["), text, F.lit(f',[{{"{_END}":true}}]]'))
+def _parsed_count(text: Column) -> Column:
+    """``object_count`` for the text that ``from_json`` accepts."""
+    framed = F.concat(F.lit("["), text, F.lit(f',[{{"end_of_text":{_END}}}]]'))
 
     def count(values: Column) -> Column:
-        elements = F.get(values, 0)
-        ended = (F.size(values) == 2) & F.get(F.get(values, 1), 0)[_END]
+        elements, mark = F.get(values, 0), F.get(F.get(values, 1), 0)["end_of_text"]
+        ended = (F.size(values) == 2) & (mark == _END) & ~text.contains(str(_END))
         return F.when(ended & F.forall(elements, F.isnotnull), F.size(elements))
 
-    return _let(F.from_json(framed, f"array<array<struct<{_END}:boolean>>>", _STRICT), count)
+    return let(F.from_json(framed, "array<array<struct<end_of_text:long>>>", _STRICT), count)
+
+
+def _walked_objects(text: Column) -> Column:
+    def if_objects(parts: Column) -> Column:
+        return F.when(F.forall(parts, lambda part: part.startswith("{")), parts)
+
+    return let(top_level_parts(text, "["), if_objects)
+
+
+def object_count(text: Column) -> Column:
+    """The length of a valid JSON array that holds only objects; null for any other text."""
+    return F.coalesce(_parsed_count(text), F.array_size(_walked_objects(text)))
 
 
-def array_objects(text: Column) -> Column:
-    """The source text of each object in a JSON array; null where ``object_count`` is null."""
+def array_objects(text: Column, checked: bool = False) -> Column:
+    """The source text of each object in a JSON array; null where ``object_count`` is null.
 
-    def elements(count: Column) -> Column:
-        def complete(verbatim: Column) -> Column:
-            respelled = F.from_json(text, "array<string>")
-            return F.when(F.size(verbatim) == count, verbatim).otherwise(respelled)
+    ``checked`` promises that it is not, and saves parsing the text again.
+    """
 
-        verbatim = F.regexp_extract_all(text, F.lit(_NEXT_ELEMENT))
-        return F.when(count.isNotNull(), _let(verbatim, complete))
+    def if_finished(found: Column) -> Column:
+        return F.when(F.array_contains(found, "]"), F.array_remove(found, "]"))
 
-    return _let(object_count(text), elements)
+    matched = let(F.regexp_extract_all(text, F.lit(_NEXT_ELEMENT)), if_finished)
+    quick = matched if checked else F.when(_parsed_count(text).isNotNull(), matched)
+    return F.coalesce(quick, _walked_objects(text))
 
 
 def single_line(text: Column) -> Column:
@@ -79,20 +89,41 @@ def parse_object(text: Column) -> Column:
     The result is a one-row generator and goes straight into a ``select``. Catalyst cannot push a
     filter through a generator, so filtering on a field does not parse the text again.
     """
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]'))
-
-    def members(values: Column) -> Column:
-        decoded = F.get(values, 0)
-        ended = (F.size(values) == 2) & F.map_contains_key(F.get(values, 1), _END)
-        parts = F.struct(
-            F.reverse(F.map_keys(decoded)).alias("names_from_last"),
-            F.map_values(decoded).alias("decoded"),
-            F.regexp_extract_all(text, F.lit(_NEXT_LITERAL)).alias("literals"),
-        )
-        return F.when(ended & decoded.isNotNull(), parts)
-
-    parsed = F.from_json(framed, "array<map<string,string>>", _STRICT)
-    return F.explode(F.transform(F.array(parsed), members))
+    framed = F.concat(F.lit("["), text, F.lit(",{}]"))
+    values = F.from_json(framed, "array<map<string,string>>", _STRICT).alias("values")
+    literals = F.regexp_extract_all(text, F.lit(_NEXT_LITERAL)).alias("literals")
+
+    def if_finished(found: Column) -> Column:
+        decoded, literals = F.get(found["values"], 0), found["literals"]
+        ended = (F.size(found["values"]) == 2) & (F.get(literals, F.size(decoded)) == "}")
+        parts = F.map_keys(decoded), F.map_values(decoded), F.array_remove(literals, "}")
+        return F.when(ended, _parsed_object(*parts))
+
+    quick = let(F.struct(values, literals), if_finished)
+    return F.explode(F.array(F.coalesce(quick, let(top_level_parts(text, "{"), _walked_object))))
+
+
+def _parsed_object(names: Column, decoded: Column, literals: Column) -> Column:
+    from_last = F.reverse(names).alias("names_from_last")
+    return F.struct(from_last, decoded.alias("decoded"), literals.alias("literals"))
+
+
+def _walked_object(parts: Column) -> Column:
+    def decode(part: Column) -> Column:
+        string = F.from_json(F.concat(F.lit("["), part, F.lit("]")), "array<string>")[0]
+        return F.when(part.rlike('^["n]'), string).otherwise(part)
+
+    names = F.filter(parts, lambda _, place: place % 2 == 0)
+    values = F.filter(parts, lambda _, place: place % 2 == 1)
+    literals = F.transform(values, lambda part: F.when(part.rlike('^["n]'), "").otherwise(part))
+    parsed = _parsed_object(F.transform(names, decode), F.transform(values, decode), literals)
+    return F.when(parts.isNotNull(), parsed)
+
+
+def object_keys(text: Column) -> Column:
+    """The top-level field names of a valid JSON object, without parsing its values."""
+    walked = let(top_level_parts(text, "{"), _walked_object)
+    return F.coalesce(F.json_object_keys(text), field_names(walked))
 
 
 def field_names(parsed: Column) -> Column:

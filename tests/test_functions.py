@@ -6,6 +6,7 @@ The malformed JSON and CSV in here is made up for the tests.
 import csv
 import io
 import json
+import random
 import unicodedata
 
 import pytest
@@ -13,16 +14,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hopstrata.functions import geo, text
+from hopstrata.functions import geo, json_text, text
 from hopstrata.functions.csv_text import csv_rows, csv_values
 from hopstrata.functions.json_text import (
-    MAX_VERBATIM_DEPTH,
     array_objects,
     field_names,
     field_text,
     field_type,
     minified,
     object_count,
+    object_keys,
     single_line,
 )
 from hopstrata.session import literal_rows
@@ -84,7 +85,7 @@ def test_strings_are_decoded_and_the_last_of_a_repeated_field_counts(spark):
 
 
 def test_huge_and_deep_records_are_read_whole(spark):
-    depth = MAX_VERBATIM_DEPTH + 5
+    depth = 37
     deep = {"x": json.loads("[" * depth + "]" * depth), "id": "deep"}
     huge = {"id": '\\"é' * 100_000, "list": list(range(50_000))}
     arrays = [[deep, {"id": "after"}], [huge], [{"id": "many"}] * 20_000]
@@ -94,6 +95,65 @@ def test_huge_and_deep_records_are_read_whole(spark):
     assert tuples(ids) == [("deep",), (huge["id"],)]
 
 
+@pytest.mark.parametrize(
+    "awkward",
+    ["[" * 200 + "1.50" + "]" * 200, '{"k":' * 1200 + "1e3" + "}" * 1200, "9" * 1200],
+    ids=["200 levels", "1200 levels", "1200 digits"],
+)
+def test_an_extreme_value_changes_no_spelling_or_type(spark, awkward):
+    written = {"a": "1.50", "b": "1e3", "c": "-12.3400000000000000001", "d": "true"}
+    rest = ", ".join(f'"{name}": {value}' for name, value in written.items())
+    rest += r', "e": "[a\n", "f": null'
+    elements = [f"{{{rest}}}", f'{{"x" : {awkward} , {rest}}}', f"{{{rest}}}"]
+    page = "[\n" + " ,\n".join(elements) + "\n]\n"
+    assert apply(spark, object_count, [page]) == [3]
+    assert apply(spark, array_objects, [page]) == [elements]
+    assert apply(spark, lambda c: array_objects(c, checked=True), [page]) == [elements]
+    assert set(apply(spark, object_keys, elements)[1]) == set("xabcdef")
+
+    values = tuples(with_fields(records(spark, elements), tuple("xabcdef")))
+    assert values == [(x, *written.values(), "[a\n", None) for x in (None, awkward, None)]
+    types = parse_records(records(spark, elements)).select(
+        [field_type(F.col(PARSED), n) for n in "adef"]
+    )
+    assert tuples(types) == [("number", "boolean", "string", "null")] * 3
+
+
+def test_text_cannot_forge_its_own_end(spark):
+    forged = f'[{{}}],[{{"end_of_text":{json_text._END}}}]] junk'
+    honest = f'[{{"end_of_text":{json_text._END}}}, {{"end_of_text":"x"}}]'
+    assert apply(spark, object_count, [forged, honest]) == [None, 2]
+    parsed = parse_records(records(spark, ['{"a":1},{}] junk', "{},{}] }"]))
+    assert tuples(parsed.select(PARSED)) == [(None,)] * 2
+
+
+@pytest.mark.parametrize("depth", [0, 40])
+def test_damaged_text_is_valid_exactly_if_python_reads_it(spark, depth):
+    rng, nested = random.Random(depth), "[" * depth + '{"k":[]}' + "]" * depth
+    sound = f'{{"a":-1.5e3,"b":{nested},"c":"x\\"y\\u00e9","d":[true,null],"e":{{}}}}'
+
+    def damage(source):
+        at = rng.choice(
+            [rng.randrange(len(source)), rng.randrange(14), len(source) - rng.randrange(45)]
+        )
+        return source[:at] + rng.choice(["", *'[]{}:,"\\0-e. tx']) + source[at + rng.randrange(2) :]
+
+    def read(source):
+        try:
+            return json.loads(source)
+        except ValueError:
+            return None
+
+    objects = [damage(sound) for _ in range(1500)]
+    sizes = parse_records(records(spark, objects)).select(F.array_size(field_names(F.col(PARSED))))
+    assert tuples(sizes) == [(len(v) if isinstance(v, dict) else None,) for v in map(read, objects)]
+
+    arrays = [damage(f"[{sound},{{}}]") for _ in range(1500)]
+    expected = [v if v and all(isinstance(e, dict) for e in v) else None for v in map(read, arrays)]
+    assert [v and list(map(read, v)) for v in apply(spark, array_objects, arrays)] == expected
+    assert apply(spark, object_count, arrays) == [v and len(v) for v in expected]
+
+
 @few_examples
 @given(st.lists(json_objects, min_size=10, max_size=20), st.booleans())
 def test_any_array_survives_splitting_into_lines(spark, objects, ensure_ascii):
