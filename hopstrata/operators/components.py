@@ -4,10 +4,11 @@ In each pass every node merges into the node with the smallest hash among those
 to reach. Even if it knows only its neighbours, that removes a constant share of the nodes whatever
 the shape of the graph, so a long chain too takes a logarithmic number of ever smaller passes
 (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020). Here a node
-also knows all that it reaches within one task's edges, which saves most of the later passes.
+also knows all that it reaches within a million edges of a task, which saves most later passes.
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from hopstrata.operators.joins import salted_join
 from hopstrata.storage.workspace import scratch_table
 
+_BATCHES_AT_A_TIME = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges (``a``, ``b``) a ``component``, which is one of its nodes.
@@ -50,16 +53,13 @@ def _store(edges: DataFrame) -> DataFrame:
 def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` with the ``component`` that it merges into in this pass."""
 
-    def lowest_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        ends = pa.concat_batches(batches)
-        numbered = ends["node"].dictionary_encode()
+    def lowest_in_reach(some: pa.RecordBatch) -> pa.RecordBatch:
+        numbered = pa.concat_arrays([some["a"], some["b"]]).dictionary_encode()
         numbers, nodes = numbered.indices.to_numpy(), numbered.dictionary
         ranks = np.empty(len(nodes), np.int64)
-        ranks[numbers] = ends["rank"].to_numpy()
+        ranks[numbers] = np.concatenate([some["a_rank"], some["b_rank"]])
         by_rank = np.argsort(ranks)
-        a, b = np.argsort(by_rank)[numbers].reshape(-1, 2).T
+        a, b = np.argsort(by_rank)[numbers].reshape(2, -1)
 
         root = np.arange(len(nodes))
         while (root[a] != root[b]).any():
@@ -67,12 +67,14 @@ def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
             while (root[root] != root).any():
                 root = root[root]
         columns = [nodes.take(by_rank), ranks[by_rank[root]], nodes.take(by_rank[root])]
-        yield pa.record_batch(columns, ["node", "rank", "root"])
+        return pa.record_batch(columns, ["node", "rank", "root"])
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(lowest_in_reach, map(pa.concat_batches, batched(batches, _BATCHES_AT_A_TIME)))
 
-    # The two ends of an edge are consecutive rows.
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"))
-    ranked = ends.withColumn("rank", F.xxhash64(F.lit(seed), "node"))
-    roots = ranked.mapInArrow(lowest_within_task, ranked.withColumn("root", F.col("node")).schema)
+    ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    schema = ranked.select("a", "a_rank", "b").toDF("node", "rank", "root").schema
+    roots = ranked.mapInArrow(contract, schema)
     return roots.groupBy("node").agg(F.min_by("root", "rank").alias("component"))
 
 

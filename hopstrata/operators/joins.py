@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from hopstrata.operators.partitioning import hot_keys, key_hash
 from hopstrata.session import literal_rows
 
-MAX_SALTS = 100_000
-
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -50,9 +48,9 @@ def salted_join(
     hot = hot_keys(rows, keys, rows_per_task)
     if not hot:
         return join_on(rows, lookup, keys, how)
-    # At most MAX_HOT_KEYS pairs of numbers.
+    # No more pairs of numbers than the sketch of hot keys holds.
     salts = F.broadcast(literal_rows(rows.sparkSession, hot.items(), "_hash long, _salts long"))
-    salt_count = F.least(F.coalesce("_salts", F.lit(1)), F.lit(MAX_SALTS))
+    salt_count = F.coalesce("_salts", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(salts, key_hash(keys) == F.col("_hash"), "left")

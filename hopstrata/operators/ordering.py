@@ -15,6 +15,9 @@ from hopstrata.operators.joins import join_on, salted_join
 from hopstrata.operators.partitioning import hot_keys, key_hash, task_count
 from hopstrata.storage.workspace import checkpoint
 
+# With more hot groups than this, all groups are cut into ranges instead of listing these.
+_MAX_LISTED_KEYS = 1000
+
 
 @dataclass(frozen=True)
 class _Fold:
@@ -108,7 +111,7 @@ def _fold_earlier_rows(
     if not hot:
         return rows.withColumn(name, within(*keys))
 
-    is_hot = key_hash(keys).isin(list(hot))
+    is_hot = key_hash(keys).isin(list(hot)) if len(hot) <= _MAX_LISTED_KEYS else F.lit(True)
     # Range bounds come from a sample; the checkpoint makes both readers see the same ones.
     ranges = checkpoint(
         rows.where(is_hot)
@@ -122,11 +125,12 @@ def _fold_earlier_rows(
         ranges.groupBy("_range", *keys)
         .agg(fold.over_range(value, F.struct(*order)).alias(name))
         .select("_range", *keys, fold.over_frame(value).over(earlier_ranges).alias("_carried"))
+        .where(F.col("_carried").isNotNull())
     )
     scanned = ranges.withColumn(name, within("_range", *keys))
-    # One row for each range and one more for each hot key, at most.
+    # Only the first group of a range has anything carried into it, so one row for each at most.
     stitched = (
-        join_on(scanned, F.broadcast(carried), ["_range", *keys])
+        join_on(scanned, F.broadcast(carried), ["_range", *keys], "left")
         .withColumn(name, fold.combine(F.col("_carried"), value))
         .drop("_range", "_carried")
     )

@@ -19,8 +19,11 @@ ROWS_PER_TASK = "spark.hopstrata.rowsPerTask"
 _DEFAULTS = {SMALL_INPUT_BYTES: 16 * 2**20, ROWS_PER_TASK: 100_000}
 _SPREAD_FACTOR = 4
 
-# Any key behind the heaviest thousand holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1000
+# A sketch of m keys finds every key with over 7/m of the rows. So with this many for each task, no
+# key that exceeds a task's even share is missed.
+_SKETCHED_KEYS_PER_TASK = 8
+_SKETCHED_KEYS = range(10_000, 1_000_001)
+_SKETCH_MERGERS = 64
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -77,15 +80,23 @@ def key_hash(keys: Sequence[str]) -> Column:
 def hot_keys(
     rows: DataFrame, keys: Sequence[str], rows_per_task: int | None = None
 ) -> dict[int, int]:
-    """Map the ``key_hash`` of each hot key to the number of tasks that it needs."""
+    """Map the ``key_hash`` of each hot key to the number of tasks that it needs.
+
+    Every task counts all its rows into a frequent-items sketch, and only the sketches are shuffled.
+    """
     if is_small(rows):
         return {}
     limit = rows_per_task or setting(rows.sparkSession, ROWS_PER_TASK)
+    wanted = _SKETCHED_KEYS_PER_TASK * task_count(rows.sparkSession)
+    size = min(max(wanted, _SKETCHED_KEYS[0]), _SKETCHED_KEYS[-1])
+    merger = F.spark_partition_id() % _SKETCH_MERGERS
     heaviest = (
-        rows.groupBy(key_hash(keys).alias("hash"))
-        .agg(F.ceil(F.count("*") / limit).alias("tasks"))
-        .where(F.col("tasks") > 1)
-        .orderBy(F.desc("tasks"))
-        .limit(MAX_HOT_KEYS)
+        rows.select(key_hash(keys).alias("hash"), merger.alias("merger"))
+        .groupBy("merger")
+        .agg(F.expr(f"approx_top_k(hash, {size}, {size}) AS frequent"))
+        .select(F.inline("frequent"))
+        .groupBy("item")
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") > limit)
     )
-    return dict(heaviest.collect())
+    return {key: -(-count // limit) for key, count in heaviest.collect()}

@@ -13,7 +13,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -187,3 +188,37 @@ def file_states(folder: str | Path) -> dict[Path, int]:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The physical plans of all that the block stores in checkpoints and tables."""
+    plans = []
+
+    def recording(owner: type, name: str):
+        method = getattr(owner, name)
+
+        def record(self, *arguments, **options):
+            plans.append(physical_plan(self._df if owner is DataFrameWriter else self))
+            return method(self, *arguments, **options)
+
+        return patch.object(owner, name, record)
+
+    with (
+        recording(ClassicDataFrame, "checkpoint"),
+        recording(DataFrameWriter, "parquet"),
+        recording(DataFrameWriter, "save"),
+    ):
+        yield plans
+
+
+def counting_reads(rows: DataFrame):
+    """The same rows, and an accumulator of how many of them have been read."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), counter

@@ -1,13 +1,14 @@
 """The general operators, against brute force."""
 
 import random
+import re
 from collections import Counter
 from itertools import accumulate, combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from hopstrata.operators import conform, counts
+from hopstrata.operators import conform, counts, queries, sql
 from hopstrata.operators.components import connected_components
 from hopstrata.operators.joins import join_on, salted_join
 from hopstrata.operators.nearest import nearest_neighbours
@@ -16,7 +17,15 @@ from hopstrata.operators.partitioning import hot_keys
 from hopstrata.operators.similar_text import similar_pairs
 from hopstrata.session import literal_rows
 from tests.brute_force import assert_nearest, edit_distance
-from tests.support import assert_same_rows, day, moment, physical_plan, session_settings, tuples
+from tests.support import (
+    assert_same_rows,
+    day,
+    moment,
+    physical_plan,
+    run_sql,
+    session_settings,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -66,6 +75,32 @@ def test_shares_of_the_overall_total(spark):
     assert tuples(counts.grand_total(groups.limit(0))) == [(0,)]
 
 
+@pytest.mark.parametrize(
+    ("query", "expected"),
+    [
+        (queries.cities_by_count, sql.CITIES_BY_COUNT),
+        (queries.state_types_by_state, sql.STATE_TYPES_BY_STATE),
+    ],
+    ids=["by count", "by key"],
+)
+def test_sorted_queries_come_in_order(spark, odd_dir, any_size, query, expected):
+    assert tuples(query(spark, odd_dir)) == tuples(run_sql(odd_dir, expected))
+
+
+def test_a_hot_key_is_found_among_more_keys_than_the_sketch_holds(spark, as_if_large):
+    rows = spark.range(300_000).selectExpr("if(id % 100 = 0, -1, id) AS key")
+    assert list(hot_keys(rows, ["key"], rows_per_task=2000).values()) == [2]
+
+
+def test_none_of_very_many_hot_keys_stays_whole_in_a_window(spark, as_if_large):
+    rows = spark.range(7500).selectExpr("id % 1500 AS key", "id div 1500 AS place", "1 AS one")
+    assert len(hot_keys(rows, ["key"])) == 1500
+    totals = with_running_total(rows, ["key"], ["place"], "one", "total")
+    windows = re.findall(r"Window \[.*", physical_plan(totals))
+    assert windows and all("_range" in window for window in windows)
+    assert totals.where("total = place + 1").count() == 7500
+
+
 def test_hot_keys_get_as_many_tasks_as_they_need(skewed, as_if_large):
     assert sorted(hot_keys(skewed, ["key"]).values()) == [10, 20]
 

@@ -15,7 +15,7 @@ from hopstrata.quality import queries as quality
 from hopstrata.sources.records import usable_lines
 from hopstrata.sources.tables import LINES, RESPONSES, SNAPSHOTS
 from hopstrata.sources.web_feed import WebFeed
-from tests.support import physical_plan
+from tests.support import physical_plan, recorded_plans
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -59,4 +59,6 @@ def test_a_line_is_parsed_once_however_many_fields_are_used(spark, odd_dir):
     ],
 )
 def test_no_step_gathers_everything_or_pairs_everything(spark, odd_dir, query):
-    assert not DOES_NOT_SCALE.search(physical_plan(query(spark, odd_dir)))
+    with recorded_plans() as plans:
+        plans.append(physical_plan(query(spark, odd_dir)))
+    assert not [found[0] for plan in plans if (found := DOES_NOT_SCALE.search(plan))]
