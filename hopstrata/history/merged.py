@@ -14,6 +14,7 @@ from hopstrata.operators.counts import count_by
 from hopstrata.operators.listings import VALUE_FIELDS, daily_listings, top_row
 from hopstrata.storage.keyed import DELETED, KeyedTable
 from hopstrata.storage.snapshots import SnapshotTable
+from hopstrata.storage.workspace import cached
 
 
 class MergedSnapshots(ABC):
@@ -60,7 +61,7 @@ class CurrentDirectory(MergedSnapshots):
             f"{text_columns(KEPT_FIELDS)}, "
             "first_seen date, last_seen date, snapshots_seen long, listed boolean"
         )
-        super().__init__(KeyedTable(spark, root, schema, ["id"]))
+        super().__init__(KeyedTable(spark, root, schema, ["id"], buckets=1))
 
     def _merge(self, snapshots: DataFrame, dates: Sequence[date], last: date | None) -> None:
         values = F.struct(*VALUE_FIELDS)
@@ -92,12 +93,18 @@ class VersionHistory(MergedSnapshots):
     """One row per listing and stretch of snapshots in which its values stayed the same.
 
     A version holds from ``valid_from`` up to, but not on, ``valid_to``, which is null while it is
-    current. A merge writes only the versions that it opens or closes.
+    current. The keyed table holds just each listing's last version. Those before it are put away in
+    ``earlier`` under the date of their merge, and no later merge reads them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         schema = f"{text_columns(KEPT_FIELDS)}, version_no int, valid_from date, valid_to date"
-        super().__init__(KeyedTable(spark, root, schema, ["id", "version_no"]))
+        # A full snapshot has every id, so buckets would save nothing.
+        super().__init__(KeyedTable(spark, f"{root}/last", schema, ["id"], buckets=1))
+        self.earlier = SnapshotTable(spark, f"{root}/earlier", f"{schema}, {DATE} date")
+
+    def read(self) -> DataFrame:
+        return self.table.read().unionByName(self.earlier.read(self.merged_dates()).drop(DATE))
 
     def as_of(self, day: date) -> DataFrame:
         """The listings as the last snapshot on or before ``day`` had them."""
@@ -120,7 +127,7 @@ class VersionHistory(MergedSnapshots):
         sighted = with_calendar(daily_listings(snapshots), dates).select(
             "id", values, F.col(DATE).alias("valid_from"), F.col("next_date").alias("valid_to")
         )
-        stored = top_row(self.read(), ["id"], ["version_no"]).select(
+        stored = self.table.read().select(
             "id",
             values,
             "valid_from",
@@ -136,7 +143,8 @@ class VersionHistory(MergedSnapshots):
             sighted.unionByName(stored, allowMissingColumns=True)
             .withColumn("_step", step)
             .withColumn("version_no", F.sum("_step").over(by_date).cast("int"))
-            .groupBy("id", "version_no", "_values")
+            .withColumn("_last_no", F.max("version_no").over(Window.partitionBy("id")))
+            .groupBy("id", "version_no", "_last_no", "_values")
             .agg(
                 F.min("valid_from").alias("valid_from"),
                 F.max_by("valid_to", "valid_from").alias("valid_to"),
@@ -145,7 +153,12 @@ class VersionHistory(MergedSnapshots):
             )
         )
         unchanged = F.col("_was_stored") & F.col("_stored_to").eqNullSafe(F.col("valid_to"))
-        self.table.merge(versions.where(~unchanged).select("*", "_values.*"), _names(dates))
+        is_last = F.col("version_no") == F.col("_last_no")
+        with cached(versions.where(~(is_last & unchanged)).select("*", "_values.*")) as changed:
+            # What is put away counts only once the keyed table has recorded the dates.
+            put_away = changed.where(~is_last).select(*self.table.columns)
+            self.earlier.replace(stamp_date(put_away, dates[-1]), dates)
+            self.table.merge(changed.where(is_last), _names(dates))
 
 
 class CityCounts(MergedSnapshots):
@@ -156,7 +169,8 @@ class CityCounts(MergedSnapshots):
 
     def __init__(self, spark: SparkSession, root: str):
         city = text_columns(LOCATION)
-        super().__init__(KeyedTable(spark, f"{root}/counts", f"{city}, n long", LOCATION))
+        counts = KeyedTable(spark, f"{root}/counts", f"{city}, n long", LOCATION, buckets=1)
+        super().__init__(counts)
         log_schema = f"{DATE} date, {city}, old_n long, new_n long, operation string"
         self.changes = SnapshotTable(spark, f"{root}/changes", log_schema)
 

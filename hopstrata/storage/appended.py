@@ -36,9 +36,9 @@ class AppendedTable(VersionedTable):
         rows = rows.select(*self.layout.schema.names)
         if cluster:
             rows = cluster_by(rows, self.partition_by)
-        folders = self._current().folders
-        self._commit(self._write_version(rows), folders)
-        if sum("/" not in name for name in folders) >= MAX_APPENDS:
+        folders, name = self._current().folders, self._write_version(rows)
+        self._commit(name, [*folders, name])
+        if sum("/" not in folder for folder in folders) >= MAX_APPENDS:
             self.compact()
 
     def compact(self, max_rows: int = MAX_ROWS_PER_FILE) -> DataFrame:
@@ -68,7 +68,7 @@ class AppendedTable(VersionedTable):
         task = (F.hash(*keys) if keys else 0) + F.expr(f"(_position - 1) div {max_rows}")
         rows = numbered.repartitionById(tasks, F.pmod(task, tasks).cast("int")).drop("_position")
         name = self._write_version(rows, maxRecordsPerFile=max_rows)
-        self._commit(name, sorted(set(self._partition_folders()) - set(folders)))
+        self._commit(name, [*sorted(set(self._partition_folders()) - set(folders)), name])
 
     def _partition_folders(self) -> Iterator[str]:
         """The table's folders that hold data files."""

@@ -1,79 +1,120 @@
 """Tables with one row per key that take upserts and deletes."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hopstrata.operators.joins import join_on, touched_by
 from hopstrata.operators.listings import top_row
+from hopstrata.operators.partitioning import cluster_by, task_count
 from hopstrata.storage.layout import Layout
 from hopstrata.storage.versions import VERSION, VersionedTable
 
 DELETED = "_deleted"
+BUCKET = "bucket"
+MIN_BUCKETS = 32
 MAX_CHANGE_FOLDERS = 8
 
 
 class KeyedTable(VersionedTable):
-    """A base folder plus a few folders of changes, which readers apply on the fly.
+    """Buckets of keys, each a base folder plus a few of changes, which readers apply on the fly.
 
-    A merge writes only its changes. Once ``MAX_CHANGE_FOLDERS`` have gathered, the next merge
-    folds them into a new base. Null is a key value like any other.
+    A merge writes only its changes, and a lookup opens only its own buckets. Once a bucket has
+    gathered more than ``MAX_CHANGE_FOLDERS``, it alone is folded into a new base. Null is a key
+    value like any other.
+
+    The bucket is a hash of ``bucket_by``, which is the key or a part of it. The first write fixes
+    the number of ``buckets``: by default that of the shuffle partitions, or ``MIN_BUCKETS``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, key: Sequence[str]):
-        stored = StructType.fromDDL(f"{schema}, {DELETED} boolean, {VERSION} int")
-        super().__init__(spark, root, Layout(stored))
-        self.key = tuple(key)
-        self.columns = stored.names[:-2]
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        key: Sequence[str],
+        bucket_by: Sequence[str] = (),
+        buckets: int | None = None,
+    ):
+        stored = StructType.fromDDL(f"{schema}, {DELETED} boolean, {VERSION} int, {BUCKET} int")
+        super().__init__(spark, root, Layout(stored, (BUCKET,)))
+        self.key, self.bucket_by = tuple(key), tuple(bucket_by or key)
+        self.columns = stored.names[:-3]
+        self.buckets = self._current().buckets or buckets or max(MIN_BUCKETS, task_count(spark))
 
     def read(self) -> DataFrame:
-        folders = self._current().folders
-        base = self._scan(folders[:1]).select(*self.columns)
-        if len(folders) <= 1:
-            return base
-        changes = self._scan(folders[1:])
-        if len(folders) > 2:
-            changes = top_row(changes, self.key, [VERSION])
-        return self._apply(base, changes)
+        return self._resolve(self._folders().values())
+
+    def lookup(self, batch: DataFrame) -> DataFrame:
+        """The rows whose ``bucket_by`` values occur in ``batch``, which is read twice."""
+        stored = self._folders()
+        wanted = batch.select(self._bucket()).distinct().collect() if stored else []
+        buckets = [stored.get(bucket, []) for (bucket,) in wanted]
+        rows = touched_by(self._scan(list(chain(*buckets))), batch, self.bucket_by)
+        if any(len(folders) > 1 for folders in buckets):
+            rows = top_row(rows, self.key, [VERSION])
+        return self._live(rows)
 
     def replace(self, rows: DataFrame, applied: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table, and record the inputs ``applied`` in the same step."""
-        self._commit(self._write_version(rows.select(*self.columns)), (), applied)
+        self._add(rows.select(*self.columns), (), applied)
 
     def merge(self, changes: DataFrame, applied: Sequence[str] = ()) -> None:
         """Upsert ``changes``, one row per key. A true ``DELETED`` column removes the key."""
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        folders = self._current().folders
-        if not folders:
-            self.replace(changes.where(~F.col(DELETED)), applied)
-        elif len(folders) > MAX_CHANGE_FOLDERS:
-            self.replace(self._apply(self.read(), changes), applied)
-        else:
-            name = self._write_version(changes.select(*self.columns, DELETED))
-            self._commit(name, folders, applied)
+        self._add(changes, self._current().folders, applied)
+        buckets = self._folders().values()
+        if crowded := [folders for folders in buckets if len(folders) > MAX_CHANGE_FOLDERS + 1]:
+            self._add(self._resolve(crowded), set(chain(*buckets)).difference(*crowded))
 
     def winners(
         self,
         candidates: DataFrame,
         order: Sequence[str],
         lowest: bool = False,
-        carry: Sequence[str] = (),
+        carry: Sequence[str | Column] = (),
     ) -> DataFrame:
         """Each key's best candidate, if it beats the stored row.
 
         The best has the highest, or ``lowest``, ``order``. The stored row's ``carry`` columns are
-        added; they are null for a new key. ``candidates`` is read twice.
+        added; they are null for a new key. ``candidates`` is read several times.
         """
         rank, stored_rank = F.struct(*order), F.col("_stored_rank")
-        rivals = touched_by(self.read(), candidates, self.key)
-        stored = rivals.select(*self.key, *carry, rank.alias("_stored_rank"))
+        stored = self.lookup(candidates).select(*self.key, *carry, rank.alias("_stored_rank"))
         best = join_on(top_row(candidates, self.key, order, lowest), stored, self.key, "left")
         beats = rank < stored_rank if lowest else rank > stored_rank
         return best.where(stored_rank.isNull() | beats).drop("_stored_rank")
 
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = join_on(rows, changes.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(changes.where(~F.col(DELETED)).select(*self.columns))
+    def _bucket(self) -> Column:
+        schema = self.layout.schema
+        typed = (F.col(name).cast(schema[name].dataType) for name in self.bucket_by)
+        return F.pmod(F.xxhash64(*typed), F.lit(self.buckets)).cast("int").alias(BUCKET)
+
+    def _folders(self) -> dict[int, list[str]]:
+        """The folders of each bucket that has any, from its base to its latest changes."""
+        buckets = defaultdict(list)
+        for name in sorted(self._current().folders):
+            buckets[int(name.partition(f"{BUCKET}=")[2])].append(name)
+        return buckets
+
+    def _add(self, rows: DataFrame, keep: Iterable[str], applied: Sequence[str] = ()) -> None:
+        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED)
+        bucketed = rows.select(*self.columns, deleted, self._bucket())
+        name = self._write_version(cluster_by(bucketed, [BUCKET]) if self.buckets > 1 else bucketed)
+        self._commit(name, [*sorted(keep), *self.folder.glob(f"{name}/{BUCKET}=*")], applied)
+
+    def _resolve(self, buckets: Collection[list[str]]) -> DataFrame:
+        base = self._live(self._scan([folders[0] for folders in buckets]))
+        if not (later := [name for folders in buckets for name in folders[1:]]):
+            return base
+        changes = self._scan(later)
+        if any(len(folders) > 2 for folders in buckets):
+            changes = top_row(changes, self.key, [VERSION])
+        untouched = join_on(base, changes.select(*self.key), self.key, "left_anti")
+        return untouched.unionByName(self._live(changes))
+
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(DELETED)).select(*self.columns)

@@ -11,8 +11,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from hopstrata.storage.folder import Folder
 
-# File systems allow 255 bytes per name, and escaping can triple the length of a value.
-MAX_FOLDER_VALUE_BYTES = 72
+# What file systems allow for one name, and the characters that Spark writes there as three bytes.
+MAX_FOLDER_NAME_BYTES = 255
+_ESCAPED = r"""[\x01-\x1F"#%'*/:=?\[\\\]^{\x7F]"""
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # About 50 MB of paths. Beyond it, rows are shuffled to their file's entry instead.
@@ -20,10 +21,17 @@ MAX_BROADCAST_FILES = 200_000
 _FILE = "_file"
 
 
-def _unfit(value: Column, unicode_names: bool) -> Column:
-    """Whether text cannot be a folder name, or would be misread as one."""
+def quoted(name: str) -> str:
+    """A column name in the form that reads it literally, whatever dots or backticks it holds."""
+    return f"`{name.replace('`', '``')}`"
+
+
+def _unfit(key: str, unicode_names: bool) -> Column:
+    """Whether the text in column ``key`` cannot be a folder name, or would be misread as one."""
+    value, room = F.col(key), MAX_FOLDER_NAME_BYTES - len(f"{key}=".encode())
     forbidden = r"[\x00}]" if unicode_names else r"[\x00}\P{ASCII}]"
-    too_long = F.octet_length(value) > MAX_FOLDER_VALUE_BYTES
+    size, escapes = F.octet_length(value), F.regexp_count(value, F.lit(_ESCAPED))
+    too_long = (size * 3 > room) & (size + 2 * escapes > room)
     return too_long | value.rlike(forbidden) | (value == _NULL_FOLDER)
 
 
@@ -31,7 +39,7 @@ def _digest(value: Column) -> Column:
     return F.sha2(value, 256)
 
 
-def _spare(key: str) -> str:
+def spare_column(key: str) -> str:
     return f"_full_{key}"
 
 
@@ -56,8 +64,10 @@ class Layout:
         """Write ``rows``, distributed as they are, to a path that does not exist yet."""
         unicode_names = Folder(rows.sparkSession, path).allows_unicode_names()
         for key in self._text_keys:
-            spare = F.when(_unfit(F.col(key), unicode_names), F.col(key))
-            rows = rows.withColumns({_spare(key): spare, key: F.coalesce(_digest(spare), key)})
+            spare = F.when(_unfit(key, unicode_names), F.col(key))
+            rows = rows.withColumns(
+                {spare_column(key): spare, key: F.coalesce(_digest(spare), key)}
+            )
         rows.write.partitionBy(*self.partition_by).options(**options).save(path, self.file_format)
 
     def read(
@@ -77,13 +87,13 @@ class Layout:
             if key in self._text_keys:
                 wanted += [_digest(value) for value in wanted]
             rows = rows.where(F.col(key).isin(wanted))
-        restored = {key: F.coalesce(_spare(key), key).alias(key) for key in self._text_keys}
-        return rows.select(*(restored.get(name, f"`{name}`") for name in self.schema.names))
+        restored = {key: F.coalesce(spare_column(key), key).alias(key) for key in self._text_keys}
+        return rows.select(*(restored.get(name, quoted(name)) for name in self.schema.names))
 
     def _load(self, spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
         reader = spark.read.option("basePath", root) if paths else spark.read
         if self.file_format != "text":
-            spares = [StructField(_spare(key), StringType()) for key in self._text_keys]
+            spares = [StructField(spare_column(key), StringType()) for key in self._text_keys]
             return reader.load(paths, self.file_format, StructType([*self.schema, *spares]))
         # The text reader rejects declared partition columns when it finds no files.
         (line,) = set(self.schema.names) - set(self.partition_by)
@@ -98,7 +108,7 @@ class Layout:
         if not files:
             return self
         stored = spark.read.option("mergeSchema", True).parquet(*files).schema
-        known = {*self.schema.names, *map(_spare, self._text_keys)}
+        known = {*self.schema.names, *map(spare_column, self._text_keys)}
         extra = [stored[name] for name in sorted(set(stored.names) - known)]
         return replace(self, schema=StructType([*self.schema, *extra]))
 

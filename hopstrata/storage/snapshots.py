@@ -18,6 +18,7 @@ log = logging.getLogger(__name__)
 
 FINISHED_MARKER = "_SUCCESS"
 REPLACED_FOLDER = "_replaced"
+_OUTGOING_FOLDER = "_outgoing"
 
 
 def _name(day: date) -> str:
@@ -32,8 +33,9 @@ class SnapshotTable:
     """Snapshots in ``<root>/ingestion_date=<date>/``, optionally partitioned further.
 
     A snapshot counts only once its folder holds a ``_SUCCESS`` marker, so whatever a stopped job
-    left behind is never read and never mistaken for finished work. One Spark job writes any
-    number of dates. Each date must have one writer at a time.
+    left behind is never read and never mistaken for finished work. Wherever a replacement stops,
+    the old or the new snapshot is read. One Spark job writes any number of dates. Each date must
+    have one writer at a time.
     """
 
     def __init__(
@@ -52,7 +54,14 @@ class SnapshotTable:
         return self.folder / _name(day)
 
     def finished_dates(self) -> list[date]:
-        return _dates(self.folder.glob(f"{DATE}=*/{FINISHED_MARKER}"))
+        return sorted(self._finished())
+
+    def _finished(self) -> dict[date, str]:
+        """The folder that serves each date: its own or, while that is away, the outgoing one."""
+        marked = f"{DATE}=*/{FINISHED_MARKER}"
+        markers = self.folder.glob(f"{_OUTGOING_FOLDER}/{marked}") + self.folder.glob(marked)
+        names = [marker.removesuffix(f"/{FINISHED_MARKER}") for marker in markers]
+        return dict(zip(_dates(names), names, strict=True))
 
     def unfinished_dates(self) -> list[date]:
         """The dates whose write began but never ended."""
@@ -76,14 +85,19 @@ class SnapshotTable:
         ``only`` maps partition columns to the values wanted; other partitions are not opened.
         ``extra_columns`` adds every undeclared column that some snapshot has, null in the others.
         """
-        finished = set(self.finished_dates())
-        days = sorted(finished if dates is None else finished & set(dates))
-        layout = self.layout
+        finished = self._finished()
+        days = sorted(finished if dates is None else finished.keys() & set(dates))
+        names, layout = [finished[day] for day in days], self.layout
         if extra_columns:
             # All files of a snapshot come from one write, so one of them tells its columns.
-            samples = (self.folder.any_file(_name(day), ".parquet") for day in days)
+            samples = (self.folder.any_file(name, ".parquet") for name in names)
             layout = layout.with_stored_columns(self.spark, list(filter(None, samples)))
-        return layout.read(self.spark, self.folder.path, list(map(self.path, days)), only)
+        in_place = [self.folder / name for name in names if name.startswith(DATE)]
+        rows = layout.read(self.spark, self.folder.path, in_place, only)
+        if outgoing := [self.folder / name for name in names if not name.startswith(DATE)]:
+            stranded = layout.read(self.spark, self.folder / _OUTGOING_FOLDER, outgoing, only)
+            return rows.union(stranded) if in_place else stranded
+        return rows
 
     def write_once(self, rows: DataFrame, dates: Iterable[date]) -> list[date]:
         """Store those of ``dates`` that are not finished yet and return them. First write wins."""
@@ -119,9 +133,18 @@ class SnapshotTable:
 
     def _publish(self, staging: str, day: date) -> None:
         """Move a staged snapshot into place. An earlier one is kept, out of readers' sight."""
-        name = _name(day)
+        name, outgoing = _name(day), f"{_OUTGOING_FOLDER}/{_name(day)}"
+        self.folder.write_text(f"{staging}/{name}/{FINISHED_MARKER}")
+        if self.folder.exists(f"{name}/{FINISHED_MARKER}"):
+            self._retire(outgoing, day)
+            self.folder.make(_OUTGOING_FOLDER)
+            self.folder.move(name, outgoing)
+        else:
+            self._retire(name, day)
+        self.folder.move(f"{staging}/{name}", name)
+        self._retire(outgoing, day)
+
+    def _retire(self, name: str, day: date) -> None:
         if self.folder.exists(name):
             self.folder.make(REPLACED_FOLDER)
             self.folder.move(name, f"{REPLACED_FOLDER}/{day.isoformat()}-{uuid.uuid4().hex}")
-        self.folder.move(f"{staging}/{name}", name)
-        self.folder.write_text(f"{name}/{FINISHED_MARKER}")

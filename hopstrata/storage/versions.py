@@ -19,6 +19,7 @@ class Commit:
 
     folders: Sequence[str] = ()
     applied: Sequence[str] = ()
+    buckets: int | None = None
 
 
 class VersionedTable:
@@ -28,6 +29,8 @@ class VersionedTable:
     and a job may read the table that it is updating. A table must have one writer at a time.
     """
 
+    buckets: int | None = None
+
     def __init__(self, spark: SparkSession, root: str, layout: Layout):
         self.spark = spark
         self.folder = Folder(spark, root)
@@ -37,15 +40,22 @@ class VersionedTable:
         """The names of the inputs that earlier writes have declared as merged."""
         return list(self._current().applied)
 
+    def version(self) -> str | None:
+        """The name of the last committed version, if there is one."""
+        commits = self.folder.glob(f"{VERSION}=*/{_COMMIT_FILE}")
+        return commits[-1].partition("/")[0] if commits else None
+
     def superseded(self) -> list[str]:
         """The paths of old versions that new readers no longer need, for a retention job."""
         live = {name.partition("/")[0] for name in self._current().folders}
-        older = (name for name in self.folder.glob(f"{VERSION}=*") if live and name < max(live))
+        latest = self.version() or ""
+        older = (name for name in self.folder.glob(f"{VERSION}=*") if name < latest)
         return [self.folder / name for name in older if name not in live]
 
     def _current(self) -> Commit:
-        commits = self.folder.glob(f"{VERSION}=*/{_COMMIT_FILE}")
-        return Commit(**json.loads(self.folder.read_text(commits[-1]))) if commits else Commit()
+        if (version := self.version()) is None:
+            return Commit()
+        return Commit(**json.loads(self.folder.read_text(f"{version}/{_COMMIT_FILE}")))
 
     def _scan(
         self, folders: Sequence[str], only: Mapping[str, Collection] | None = None
@@ -61,9 +71,9 @@ class VersionedTable:
         self.layout.write(rows, self.folder / name, **options)
         return name
 
-    def _commit(self, name: str, keep: Sequence[str], applied: Sequence[str] = ()) -> None:
-        """Make the table consist of the folders ``keep`` and the new version ``name``."""
-        commit = Commit([*keep, name], [*self.applied(), *applied])
+    def _commit(self, name: str, folders: Sequence[str], applied: Sequence[str] = ()) -> None:
+        """With the new version ``name``, make the table consist of ``folders``."""
+        commit = Commit(folders, [*self.applied(), *applied], self.buckets)
         draft = f"{name}/{_COMMIT_FILE}.draft"
         self.folder.write_text(draft, json.dumps(asdict(commit)))
         self.folder.move(draft, f"{name}/{_COMMIT_FILE}")

@@ -4,13 +4,18 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hopstrata.storage.folder import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -39,22 +44,39 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, for a plan that reads them several times."""
+    if _short_lived_folder.get():
+        return scratch_table(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
+def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to the shared folder as Parquet and read them back.
 
     Loops use this instead of ``checkpoint``, which keeps the optimizer's size estimate: every
     join multiplies that estimate, until handling the number alone stalls planning.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    folder = f"{_short_lived_folder.get() or shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    rows.write.parquet(folder, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give a block a new folder for its checkpoints and scratch tables, and remove it afterwards.
+
+    Nothing that was computed from them may be used behind the block.
+    """
+    shared = Folder(spark, shared_folder(spark))
+    with shared.staging() as name:
+        token = _short_lived_folder.set(shared / name)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(token)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of a block. Lost parts are computed again from the source."""

@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from hopstrata.storage.workspace import short_lived_scratch
+
 
 class StreamJob(ABC):
     """Keeps tables below ``folder`` current from a stream.
@@ -33,11 +35,16 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Run in the background, with a trigger such as ``processingTime="1 minute"``."""
+
+        def absorb(batch: DataFrame, _: int) -> None:
+            with short_lived_scratch(batch.sparkSession):
+                self.absorb(batch)
+
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(lambda batch, _: self.absorb(batch))
+            .foreachBatch(absorb)
             .trigger(**trigger)
             .start()
         )

@@ -13,7 +13,7 @@ from hopstrata.feed import DATE, FEED_FIELDS, KEPT_FIELDS, LOCATION, text_column
 from hopstrata.functions.json_text import field_columns, field_names
 from hopstrata.operators.calendar import snapshot_dates
 from hopstrata.operators.conform import conform_location, stamp_date, utc_date
-from hopstrata.operators.joins import not_yet_in, salted_join
+from hopstrata.operators.joins import not_yet_in
 from hopstrata.operators.listings import VALUE_FIELDS, top_row
 from hopstrata.operators.ordering import with_preceding
 from hopstrata.session import run_together
@@ -21,7 +21,7 @@ from hopstrata.sources.records import PARSED, parse_records, usable_lines
 from hopstrata.sources.tables import LINES
 from hopstrata.storage.appended import AppendedTable
 from hopstrata.storage.keyed import DELETED, KeyedTable
-from hopstrata.storage.workspace import cached, scratch_table
+from hopstrata.storage.workspace import cached, new_folder, short_lived_scratch
 from hopstrata.streaming.job import StreamJob
 
 
@@ -87,12 +87,15 @@ class NewListings(StreamJob):
         schema = f"id string, line_id long, landed_at timestamp, {text_columns(self._FIELDS)}"
         self.table = KeyedTable(spark, f"{folder}/new_listings", schema, ["id"])
         # Reduced once, so that no batch has to scan the whole history again.
-        self._known_ids = scratch_table(snapshots.select("id").distinct())
+        self._known_ids = KeyedTable(spark, new_folder(spark, "known-ids"), "id string", ["id"])
+        self._known_ids.replace(snapshots.select("id").distinct())
 
     def absorb(self, batch: DataFrame) -> None:
         lines, order = usable_lines(batch, self._FIELDS), ["landed_at", "line_id"]
-        with cached(top_row(lines, ["id"], order, lowest=True)) as earliest:
-            unknown = not_yet_in(earliest, self._known_ids, ["id"])
+        with (
+            cached(top_row(lines, ["id"], order, lowest=True)) as earliest,
+            cached(earliest.join(self._known_ids.lookup(earliest), "id", "left_anti")) as unknown,
+        ):
             self.table.merge(self.table.winners(unknown, order, lowest=True))
 
     def read(self) -> DataFrame:
@@ -109,28 +112,25 @@ class TypeChanges(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
         line = "line_id long, id string, fetched_at timestamp"
-        self.events = AppendedTable(
-            spark, f"{folder}/events", f"{line}, new_type string, {DATE} date", [DATE]
-        )
-        self.changes = KeyedTable(
-            spark, f"{folder}/changes", f"{line}, old_type string, new_type string", ["line_id"]
-        )
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stamp_date(stream, utc_date(F.col("landed_at"))).drop("landed_at")
+        key = {"key": ["id", "line_id"], "bucket_by": ["id"]}
+        self.events = KeyedTable(spark, f"{folder}/events", f"{line}, new_type string", **key)
+        change = f"{line}, old_type string, new_type string"
+        self.changes = KeyedTable(spark, f"{folder}/changes", change, **key)
 
     def absorb(self, batch: DataFrame) -> None:
-        with cached(usable_lines(batch, ("brewery_type",)).distinct()) as lines:
-            ids = lines.select("id").distinct()
-            earlier = salted_join(self.events.read(), ids, ["id"], "left_semi")
-            unseen = lines.join(earlier, "line_id", "left_anti")
-            fresh = unseen.withColumnRenamed("brewery_type", "new_type")
+        parsed = usable_lines(batch.drop("landed_at"), ("brewery_type",))
+        with (
+            short_lived_scratch(batch.sparkSession),
+            cached(parsed.withColumnRenamed("brewery_type", "new_type").distinct()) as lines,
+            cached(self.events.lookup(lines)) as earlier,
+        ):
+            fresh = lines.join(earlier, "line_id", "left_anti")
             timeline = fresh.withColumn("is_fresh", F.lit(True)).unionByName(
                 earlier.withColumn("is_fresh", F.lit(False))
             )
             # The events go last: until they are stored, a repeated batch makes the same changes.
             self.changes.merge(self._corrections(timeline))
-            self.events.append(fresh)
+            self.events.merge(fresh)
 
     @staticmethod
     def _corrections(timeline: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hopstrata.sources.tables import JSON_FILES, LINES, RESPONSES, SNAPSHOTS
 from hopstrata.storage.workspace import new_folder
 from hopstrata.streaming.lines import LatestRecords, LinesToSilver, NewListings, TypeChanges
+from hopstrata.streaming.live_gold import LiveGold
 from hopstrata.streaming.summaries import CityReport, ErrorWindows, FileMonitor
 
 
@@ -32,6 +33,12 @@ def stream_type_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(LINES.stream(spark, data_dir))
 
 
+def stream_live_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four standard reports of the latest snapshot, kept current with the single records."""
+    job = LiveGold(spark, new_folder(spark, "live-gold"), SNAPSHOTS.read(spark, data_dir))
+    return job.catch_up(LINES.stream(spark, data_dir))
+
+
 def stream_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city report, kept current while snapshot rows arrive."""
     job = CityReport(spark, new_folder(spark, "city-report"))

@@ -24,6 +24,27 @@ FROM {USABLE_LINES}
 WINDOW w AS (PARTITION BY id ORDER BY fetched_at, line_id)
 QUALIFY row_number() OVER w > 1 AND old_type IS DISTINCT FROM new_type"""
 
+LIVE_REPORTS = f"""
+WITH listed AS (
+    SELECT id, country, state, city, brewery_type, fetched_at, NULL::BIGINT AS line_id
+    FROM brewery_snapshots
+    WHERE id IS NOT NULL AND ingestion_date = (SELECT max(ingestion_date) FROM brewery_snapshots)
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY record_no DESC) = 1
+), newest AS (
+    SELECT * {EMPTY_LOCATION_TO_NULL}
+    FROM (SELECT * FROM listed UNION ALL
+          SELECT id, country, state, city, brewery_type, fetched_at, line_id FROM {USABLE_LINES})
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, line_id DESC) = 1
+), counts AS (
+    SELECT CASE grouping(state, city, brewery_type) WHEN 6 THEN 'by_type' WHEN 1 THEN 'by_city'
+                WHEN 3 THEN 'by_state' ELSE 'by_state_type' END AS report,
+           country, state, city, brewery_type, count(*) AS n
+    FROM newest
+    GROUP BY GROUPING SETS (
+        (brewery_type), (country, state, city), (country, state), (country, state, brewery_type)))
+SELECT *, if(report <> 'by_state_type', n / sum(n) OVER (PARTITION BY report) * 100, NULL) AS pct
+FROM counts"""
+
 CITY_REPORT = f"SELECT *, n / {DAY_TOTAL} * 100 AS pct FROM ({COUNT_BY_CITY})"
 
 ERROR_WINDOWS = """

@@ -29,7 +29,7 @@ class CityReport(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
         schema = f"{DATE} date, {text_columns(LOCATION)}, n long, pct double"
-        self.table = KeyedTable(spark, f"{folder}/report", schema, self._KEY)
+        self.table = KeyedTable(spark, f"{folder}/report", schema, self._KEY, bucket_by=[DATE])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return count_by(conform_location(stream), self._KEY)
@@ -37,7 +37,7 @@ class CityReport(StreamJob):
     def absorb(self, batch: DataFrame) -> None:
         """A new total changes every share of its date, also of cities that the batch lacks."""
         with cached(batch) as updated:
-            stored = self.table.read().where(F.col(DATE).isin(snapshot_dates(updated))).drop("pct")
+            stored = self.table.lookup(updated).drop("pct")
             # Running counts only grow, so the greater of the two is the current one.
             counts = stored.unionByName(updated).groupBy(*self._KEY).agg(F.max("n").alias("n"))
             self.table.merge(with_share(counts, [DATE]))
@@ -60,7 +60,7 @@ class ErrorWindows(StreamJob):
             "window_start timestamp, window_end timestamp, "
             "requests long, failures long, mean_ms double, alert boolean"
         )
-        self.table = KeyedTable(spark, f"{folder}/windows", schema, ["window_start"])
+        self.table = KeyedTable(spark, f"{folder}/windows", schema, ["window_start"], buckets=1)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.groupBy(self._window).agg(
@@ -96,7 +96,7 @@ class FileMonitor(StreamJob):
             f"{DATE} date, files long, total_bytes long, broken_files long, empty_files long, "
             "records long, repeated_files long"
         )
-        self.status = KeyedTable(spark, f"{folder}/status", status_schema, [DATE])
+        self.status = KeyedTable(spark, f"{folder}/status", status_schema, [DATE], buckets=1)
 
     def absorb(self, batch: DataFrame) -> None:
         measured = spread(batch).select(

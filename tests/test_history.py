@@ -72,6 +72,18 @@ def test_a_stopped_or_repeated_merge_changes_nothing(spark, history, tmp_path, t
     assert file_states(tmp_path) == stored
 
 
+def test_a_merge_does_not_open_the_versions_that_are_put_away(spark, history, odd_dir, tmp_path):
+    versions = VersionHistory(spark, tmp_path)
+    versions.merge(on(history, day(1), day(2), day(5)))
+    earlier = {path: path.read_bytes() for path in (tmp_path / "earlier").rglob("*.parquet")}
+    for path in earlier:
+        path.write_text("damaged on purpose for this test")
+    versions.merge(history)
+    for path, content in earlier.items():
+        path.write_bytes(content)
+    assert earlier and assert_matches_sql(versions.read(), odd_dir, sql.VERSION_HISTORY)
+
+
 def test_a_history_refuses_a_snapshot_from_its_past(spark, history, tmp_path):
     versions = VersionHistory(spark, tmp_path)
     versions.merge(on(history, day(5)))

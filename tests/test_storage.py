@@ -1,6 +1,7 @@
 """The table types: what readers see after reruns, failed writes and stops."""
 
 import shutil
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -90,6 +91,38 @@ def test_any_text_can_be_a_partition_value(spark, dated, tmp_path, monkeypatch,
     assert all(str(path).isascii() for path in file_states(tmp_path)) != unicode_names
 
 
+def test_only_names_that_are_really_too_long_become_a_digest(spark, dated, tmp_path):
+    fitting, too_long = ["市" * 30, "x" * 250, "/" * 83 + "x"], ["市" * 84, "x" * 251, "/" * 84]
+    dated.replace(dated_rows(spark, *((1, city, 0) for city in fitting + too_long)))
+    plainly_read = {city for (city,) in tuples(spark.read.parquet(str(tmp_path)).select("city"))}
+    assert plainly_read & {*fitting, *too_long} == set(fitting)
+
+
+def test_a_replacement_that_stops_anywhere_leaves_a_snapshot(spark, dated, monkeypatch):
+    dated.replace(dated_rows(spark, (1, "a", 0), (2, "other", 0)))
+    served = 0
+
+    def failing_at(step, calls, method):
+        def call(*arguments):
+            if next(calls) == step:
+                raise RuntimeError("stopped by the test")
+            return method(*arguments)
+
+        return call
+
+    # Each attempt also starts from whatever the one before it left.
+    for attempt, step in enumerate([0, 1, 2, 1, 2, 1, 3, 2, 4], 1):
+        with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+            calls = count()
+            for name in ("write_text", "move"):
+                patched.setattr(Folder, name, failing_at(step, calls, getattr(Folder, name)))
+            dated.replace(dated_rows(spark, (1, "a", attempt)))
+        ((_, _, now), other) = sorted(tuples(dated.read()))
+        assert now in (served, attempt) and other == (day(2), "other", 0)
+        assert dated.finished_dates() == [day(1), day(2)]
+        served = now
+
+
 def test_other_partitions_are_not_opened(spark, dated):
     dated.replace(dated_rows(spark, (1, "a", 1), (1, "b", 2)))
     for path in Path(dated.path(day(1)), "city=b").glob("*.parquet"):
@@ -99,7 +132,7 @@ def test_other_partitions_are_not_opened(spark, dated):
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    return KeyedTable(spark, tmp_path, "key string, n int", ["key"])
+    return KeyedTable(spark, tmp_path, "key string, n int", ["key"], buckets=1)
 
 
 def changes(spark, values):
@@ -118,6 +151,28 @@ def test_merges_upsert_and_delete_before_and_after_folding(spark, keyed):
     assert len(keyed.applied()) == MAX_CHANGE_FOLDERS + 3
 
 
+def test_a_small_batch_neither_opens_nor_rewrites_other_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hopstrata.storage.keyed.MAX_CHANGE_FOLDERS", 1)
+    KeyedTable(spark, tmp_path, "key string, n int", ["key"], buckets=16).replace(
+        spark.range(2000).selectExpr("string(id) AS key", "0 AS n")
+    )
+    table = KeyedTable(spark, tmp_path, "key string, n int", ["key"])
+    ((own,),) = tuples(table.read().where("key = '7'").select(F.input_file_name()))
+    others = {
+        path: path.read_bytes() for path in tmp_path.rglob("*.parquet") if str(path) not in own
+    }
+    assert len(others) == 15
+    for path in others:
+        path.write_text("damaged on purpose for this test")
+
+    for n in (1, 3, 2, 4):
+        table.merge(table.winners(changes(spark, {"7": n}), ["n"]))
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert own not in table.read().inputFiles()
+    assert_same_rows(table.read().groupBy("n").count(), [(0, 1999), (4, 1)])
+
+
 def test_a_stop_during_a_merge_leaves_the_previous_table(spark, keyed):
     keyed.merge(changes(spark, {"a": 1}), ["first"])
     with stop_at_commit():

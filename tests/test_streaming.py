@@ -5,16 +5,22 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from hopstrata.sources.tables import JSON_FILES, LINES, RESPONSES, SNAPSHOTS
+from hopstrata.storage.keyed import KeyedTable
+from hopstrata.storage.workspace import shared_folder
 from hopstrata.streaming import sql
 from hopstrata.streaming.lines import LatestRecords, LinesToSilver, NewListings, TypeChanges
+from hopstrata.streaming.live_gold import LiveGold
 from hopstrata.streaming.summaries import CityReport, ErrorWindows, FileMonitor
 from tests.odd_tables import odd_tables
 from tests.support import (
     arrow_rows,
     assert_matches_sql,
     assert_same_rows,
+    counting_reads,
+    file_states,
     frame,
     moment,
     stop_at_commit,
@@ -25,6 +31,7 @@ JOBS = {
     LatestRecords: (LINES, sql.LATEST_RECORDS),
     NewListings: (LINES, sql.NEW_LISTINGS),
     TypeChanges: (LINES, sql.TYPE_CHANGES),
+    LiveGold: (LINES, sql.LIVE_REPORTS),
     CityReport: (SNAPSHOTS, sql.CITY_REPORT),
     ErrorWindows: (RESPONSES, sql.ERROR_WINDOWS),
     FileMonitor: (JSON_FILES, sql.FILE_STATUS),
@@ -42,7 +49,7 @@ def test_a_resumed_stream_loses_and_doubles_nothing(spark, odd_dir, tmp_path, jo
         pq.write_table(arrow_rows(table, rows[third::3]), inbox / f"{third}.parquet")
 
     def catch_up():
-        known = [SNAPSHOTS.read(spark, odd_dir)] if job_type is NewListings else []
+        known = [SNAPSHOTS.read(spark, odd_dir)] if job_type in (NewListings, LiveGold) else []
         return job_type(spark, tmp_path / "job", *known).catch_up(table.stream(spark, tmp_path))
 
     deliver(0)
@@ -78,6 +85,25 @@ def test_a_late_line_adds_alters_and_withdraws_type_changes(spark, tmp_path):
     assert_same_rows(after((4, 6, "closed")), [(3, "nano", "micro"), (4, "micro", "closed")])
 
 
+def test_a_batch_reads_its_own_past_events_once(spark, tmp_path, as_if_large, monkeypatch):
+    job, scan, counters = TypeChanges(spark, tmp_path), KeyedTable._scan, []
+    job.absorb(lines(spark, *((n, n % 9, f'{{"id":"{n % 200}"}}') for n in range(2000))))
+    by_file = job.events.read().select("id", F.input_file_name().alias("file")).groupBy("file")
+    sizes = by_file.agg(F.count("*").alias("events"), F.max(F.col("id") == "7").alias("own"))
+    own_bucket, scratch = sizes.where("own").first().events, file_states(shared_folder(spark))
+
+    def counted_scan(*arguments):
+        rows, counter = counting_reads(scan(*arguments))
+        counters.append(counter)
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "_scan", counted_scan)
+    job.absorb(lines(spark, (5000, 20, '{"id":"7","brewery_type":"closed"}')))
+    assert sum(counter.value for counter in counters) == own_bucket < 200
+    assert file_states(shared_folder(spark)).keys() <= scratch.keys()
+    assert_same_rows(job.read().select("line_id", "new_type"), [(5000, "closed")])
+
+
 def test_bad_lines_are_quarantined_once_with_their_text(spark, tmp_path):
     job = LinesToSilver(spark, tmp_path)
     batch = lines(spark, (1, 0, '{"id":null}'), (2, 0, '{"id":'), (2, 0, '{"id":'), (3, 0, None))
