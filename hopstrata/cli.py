@@ -7,14 +7,12 @@ from dataclasses import asdict
 from datetime import date
 
 from hopstrata.feed import LOCATION
-from hopstrata.operators.calendar import snapshot_dates
+from hopstrata.plans.deliveries import refresh_files, refresh_parquet
 from hopstrata.plans.gold import backfill_reports, read_report
 from hopstrata.plans.lake import Lake, Status
-from hopstrata.plans.raw_files import CsvBronze
 from hopstrata.plans.recovery import Recovery, resume
-from hopstrata.plans.refresh import fetch_and_refresh
+from hopstrata.plans.refresh import DayResult, fetch_and_refresh
 from hopstrata.plans.reports import STANDARD_REPORTS
-from hopstrata.plans.silver import silver_from_files
 from hopstrata.session import build_session
 from hopstrata.sources.files import read_whole_files
 from hopstrata.sources.rest_json import PageFetcher
@@ -41,23 +39,25 @@ def _refresh(lake: Lake, args: Namespace) -> bool:
 
 
 def _load_json(lake: Lake, args: Namespace) -> bool:
-    """write silver and gold from JSON array files"""
-    files = read_whole_files(lake.spark, args.path, args.date)
-    outcomes = silver_from_files(lake, files, snapshot_dates(files))
-    backfill_reports(lake)
-    for day, outcome in sorted(outcomes.items()):
-        print(f"{day} {outcome.status}")
-    return all(outcome.finished for outcome in outcomes.values())
+    """write bronze, silver and gold from JSON array files"""
+    return _load(lake, refresh_files, json_files=read_whole_files(lake.spark, args.path, args.date))
 
 
 def _load_csv(lake: Lake, args: Namespace) -> bool:
-    """land CSV lists under the feed's schema"""
-    files = read_whole_files(lake.spark, args.path, args.date)
-    dates = snapshot_dates(files)
-    landed = CsvBronze(lake).land(files, dates)
-    for day in dates:
-        print(f"{day} {Status.WRITTEN if day in landed else Status.SKIPPED}")
-    return True
+    """write bronze, silver and gold from CSV lists"""
+    return _load(lake, refresh_files, csv_files=read_whole_files(lake.spark, args.path, args.date))
+
+
+def _load_parquet(lake: Lake, args: Namespace) -> bool:
+    """write bronze, silver and gold from Parquet files with any columns"""
+    return _load(lake, refresh_parquet, path=args.path, run_date=args.date)
+
+
+def _load(lake: Lake, refresh: Callable[..., dict[date, DayResult]], **delivery: object) -> bool:
+    results = refresh(lake.spark, lake.folder, silver_partitions=lake.silver_partitions, **delivery)
+    for day, result in sorted(results.items()):
+        print(f"{day} {Status.FAILED if result.error else result.silver.status}")
+    return not any(result.error for result in results.values())
 
 
 def _resume(lake: Lake, args: Namespace) -> bool:
@@ -102,14 +102,15 @@ def _parser() -> ArgumentParser:
 
     refresh = command("refresh", _refresh)
     refresh.add_argument("url", help="the feed's address; {page} stands for the page number")
-    refresh.add_argument("--pages", type=int, default=1, help="how many pages to fetch")
+    refresh.add_argument("--pages", type=int, help="how many the feed has; default: find out")
     refresh.add_argument("--timeout", type=float, help="seconds to wait for an answer")
     refresh.add_argument("--attempts", type=int, help="tries per page")
     refresh.add_argument("--retry-delay", type=float, help="seconds between tries")
     refresh.add_argument("--connections", type=int, help="requests at a time")
     refresh.set_defaults(**asdict(PageFetcher()))
 
-    for load in (command("load-json", _load_json), command("load-csv", _load_csv)):
+    loaders = {"load-json": _load_json, "load-csv": _load_csv, "load-parquet": _load_parquet}
+    for load in map(command, loaders, loaders.values()):
         load.add_argument("path", help="a file, a folder or a pattern")
         load.add_argument("--date", type=date.fromisoformat, help="default: the date in each path")
     command("resume", _resume)

@@ -11,9 +11,13 @@ from hopstrata.functions.json_text import single_line
 from hopstrata.operators.listings import top_row
 from hopstrata.plans.lake import SKIPPED, WRITTEN, Lake, Outcome, failure
 from hopstrata.session import literal_rows
-from hopstrata.sources.web_feed import WebFeed
+from hopstrata.sources.records import explode_array
+from hopstrata.sources.web_feed import HTTP_OK, WebFeed
+from hopstrata.storage.records import origin
 from hopstrata.storage.workspace import checkpoint
 
+# About 60 MB as a hash table. Only with more answers to pass over are the bodies shuffled.
+MAX_BROADCAST_RESPONSES = 2_000_000
 _RUN = [DATE, "run_no"]
 
 
@@ -22,14 +26,16 @@ def land_feed(lake: Lake, responses: DataFrame, dates: Collection[date]) -> dict
 
     The feed changes between runs, so a snapshot never mixes them. It comes from the day's first
     run in which every page got a good response, and from each page's first good response.
-    Records are stored as the feed wrote them.
+    Records are stored as the feed wrote them, each with its page, place and time of request.
     """
     outcomes = dict.fromkeys(dates, SKIPPED)
     pending = lake.bronze.pending(dates)
     if not pending:
         return outcomes
 
-    pages = checkpoint(_pages(responses.where(F.col(DATE).isin(pending))))
+    checked = WebFeed(responses.where(F.col(DATE).isin(pending))).checked()
+    verdicts = checkpoint(checked.select(*_RUN, "page", "response_id", "http_status", "reason"))
+    pages = _pages(verdicts)
     runs = _best_runs(pages)
     for day in pending:
         error = _run_error(runs.get(day))
@@ -39,27 +45,31 @@ def land_feed(lake: Lake, responses: DataFrame, dates: Collection[date]) -> dict
     run_keys = [(day, runs[day].run_no) for day in complete]
     # One row per calendar day, at most.
     chosen_runs = F.broadcast(literal_rows(lake.spark, run_keys, f"{DATE} date, run_no int"))
-    chosen = (
-        responses.where(F.col(DATE).isin(complete))
-        .join(chosen_runs, _RUN, "left_semi")
-        .join(pages.select("response_id"), "response_id", "left_semi")
-    )
-    records = WebFeed(chosen).records().select(DATE, single_line(F.col("record")).alias("record"))
+
+    def answered(rows: DataFrame) -> DataFrame:
+        wanted = F.col(DATE).isin(complete) & (F.col("http_status") == HTTP_OK)
+        return rows.where(wanted).join(chosen_runs, _RUN, "left_semi")
+
+    chosen = answered(responses)
+    if surplus := sum(runs[day].answers - runs[day].pages for day in complete):
+        answers = answered(verdicts).select("response_id")
+        passed_over = answers.join(pages, "response_id", "left_anti")
+        if surplus <= MAX_BROADCAST_RESPONSES:
+            passed_over = F.broadcast(passed_over)
+        chosen = chosen.join(passed_over, "response_id", "left_anti")
+    from_feed = origin(F.lit("feed"), *map(F.col, ("page", "element_no", "requested_at")))
+    elements = explode_array(chosen, "body", checked=True)
+    records = elements.select(DATE, single_line(F.col("record")).alias("record"), from_feed)
     lake.bronze.write_once(records, complete)
     return outcomes
 
 
-def _pages(responses: DataFrame) -> DataFrame:
+def _pages(verdicts: DataFrame) -> DataFrame:
     """Each page of each run with its first good ``response_id``, or else a ``reason``."""
-    good = F.col("reason").isNull()
-    return (
-        WebFeed(responses)
-        .checked()
-        .groupBy(*_RUN, "page")
-        .agg(
-            F.min(F.when(good, F.col("response_id"))).alias("response_id"),
-            F.max_by("reason", "response_id").alias("reason"),
-        )
+    return verdicts.groupBy(*_RUN, "page").agg(
+        F.min(F.when(F.isnull("reason"), F.col("response_id"))).alias("response_id"),
+        F.max_by("reason", "response_id").alias("reason"),
+        F.count_if(F.col("http_status") == HTTP_OK).alias("answers"),
     )
 
 
@@ -68,6 +78,7 @@ def _best_runs(pages: DataFrame) -> dict[date, Row]:
     lost_page = F.when(F.col("response_id").isNull(), F.struct("page", "reason"))
     runs = pages.groupBy(*_RUN).agg(
         F.count("*").alias("pages"),
+        F.sum("answers").alias("answers"),
         F.count(lost_page).alias("lost_pages"),
         F.min(lost_page).alias("first_lost"),
     )

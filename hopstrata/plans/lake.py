@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from hopstrata.feed import DATE, KEPT_FIELDS, LOCATION, text_columns
 from hopstrata.operators.conform import SECONDS_PER_DAY
+from hopstrata.operators.joins import salted_join
+from hopstrata.operators.ordering import with_running_total
 from hopstrata.plans.reports import Report
 from hopstrata.sources.tables import RESPONSES
 from hopstrata.storage.appended import AppendedTable
-from hopstrata.storage.layout import with_stored_position
+from hopstrata.storage.records import ORIGIN, ORIGIN_TYPE, RecordTable, origin
 from hopstrata.storage.snapshots import SnapshotTable
-from hopstrata.storage.workspace import new_folder
+from hopstrata.storage.workspace import new_folder, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +44,7 @@ class Lake:
         self.folder = str(folder)
         self.silver_partitions = silver_partitions
         self.responses = AppendedTable(spark, f"{folder}/responses", RESPONSES.schema, [DATE])
-        self.bronze = self.table("bronze", f"{DATE} date, record string", file_format="text")
+        self.bronze = RecordTable(spark, f"{folder}/bronze")
         self.silver = self.table("silver", SILVER_SCHEMA, silver_partitions)
 
     def gold(self, report: Report) -> SnapshotTable:
@@ -51,16 +53,24 @@ class Lake:
     def snapshots(self, dates: Iterable[date] | None = None) -> DataFrame:
         """Silver as the history, matching and map jobs take it.
 
-        They need a ``record_no`` to choose among the rows of one id, which here follows the
-        stored order, and a ``fetched_at``, which here is the start of the UTC day.
+        They need a ``record_no`` to choose among the rows of one id. It follows the landing order:
+        by page or file, then by the place in that. ``fetched_at`` is the time of the request, or
+        for a delivered file the start of the UTC day. Rows without an origin go by their values.
         """
-        numbered = with_stored_position(self.silver.read(dates), [DATE], "record_no")
+        schema = f"{SILVER_SCHEMA}, {ORIGIN} {ORIGIN_TYPE}"
+        stored = self.table("silver", schema, self.silver_partitions)
+        by_values = origin(F.lit(""), F.xxhash64(F.to_json(F.struct(*KEPT_FIELDS))), F.lit(1))
+        placed = stored.read(dates).withColumn(ORIGIN, F.coalesce(ORIGIN, by_values))
+        rows, part = placed.select(*KEPT_FIELDS, DATE, f"{ORIGIN}.*"), ["source", "part"]
+        sizes = scratch_table(rows.groupBy(DATE, *part).agg(F.max("element_no").alias("size")))
+        ends = with_running_total(sizes, [DATE], part, "size", "end")
         day = F.unix_date(DATE).cast("long")
-        return numbered.withColumns(
-            {
-                "record_no": day * _RECORD_NUMBERS_PER_DAY + F.col("record_no"),
-                "fetched_at": F.timestamp_seconds(day * SECONDS_PER_DAY),
-            }
+        midnight = F.timestamp_seconds(day * SECONDS_PER_DAY)
+        return salted_join(rows, ends, [DATE, *part]).select(
+            *KEPT_FIELDS,
+            DATE,
+            (day * _RECORD_NUMBERS_PER_DAY + F.expr("end - size + element_no")).alias("record_no"),
+            F.coalesce("fetched_at", midnight).alias("fetched_at"),
         )
 
     def table(

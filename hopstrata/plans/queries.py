@@ -12,6 +12,7 @@ from hopstrata.functions.json_text import field_columns, field_names
 from hopstrata.operators.calendar import snapshot_dates
 from hopstrata.operators.conform import conform_feed
 from hopstrata.plans.bronze import land_feed
+from hopstrata.plans.deliveries import refresh_files
 from hopstrata.plans.gold import backfill_reports, read_report, read_reports, write_reports
 from hopstrata.plans.lake import new_lake
 from hopstrata.plans.publish import PublishedLayers
@@ -20,8 +21,10 @@ from hopstrata.plans.refresh import refresh
 from hopstrata.plans.replay import replay_runs
 from hopstrata.plans.reports import BY_CITY, BY_STATE, BY_STATE_TYPE, BY_TYPE, Report
 from hopstrata.plans.silver import extra_field_values, silver_from_files
+from hopstrata.plans.star import StarSchema
 from hopstrata.sources.records import PARSED, parse_records
 from hopstrata.sources.tables import CSV_FILES, JSON_FILES, RESPONSES, SNAPSHOTS
+from hopstrata.storage.records import ORIGIN
 from hopstrata.storage.workspace import new_folder
 
 
@@ -45,7 +48,7 @@ def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of each day's first complete run of the web feed."""
     lake, responses = new_lake(spark), RESPONSES.read(spark, data_dir)
     land_feed(lake, responses, snapshot_dates(responses))
-    return _describe_records(lake.bronze.read(), ("id", "phone"))
+    return _describe_records(lake.bronze.read().drop(ORIGIN), ("id", "phone"))
 
 
 def split_bronze_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +122,14 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_reports(lake)
 
 
+def refresh_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four standard reports after all JSON and CSV files have gone through the layers."""
+    lake = new_lake(spark)
+    json_files, csv_files = (table.read(spark, data_dir) for table in (JSON_FILES, CSV_FILES))
+    refresh_files(spark, lake.folder, json_files, csv_files)
+    return read_reports(lake)
+
+
 def same_day_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each logged run wrote, skipped or failed at when the job ran several times a day."""
     return replay_runs(new_lake(spark), RESPONSES.read(spark, data_dir))
@@ -130,3 +141,10 @@ def publish_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = PublishedLayers(spark, new_folder(spark, "published"), prefix)
     layers.load(SNAPSHOTS.read(spark, data_dir))
     return layers.reconcile()
+
+
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every snapshot row as a stored fact, with the keys and values of its three dimensions."""
+    star = StarSchema(spark, new_folder(spark, "star"))
+    star.load(SNAPSHOTS.read(spark, data_dir))
+    return star.read()

@@ -1,4 +1,7 @@
-"""Land delivered files in bronze, setting aside whatever cannot be read."""
+"""Land files in tables of their own beside the daily bronze, setting aside what cannot be read.
+
+The rejects are written first, so that a finished date always has its quarantine.
+"""
 
 from collections.abc import Collection
 from datetime import date
@@ -11,23 +14,10 @@ from hopstrata.functions.json_text import object_count, single_line
 from hopstrata.operators.partitioning import cluster_by
 from hopstrata.plans.lake import Lake
 from hopstrata.sources.records import csv_records, explode_array
-from hopstrata.storage.snapshots import SnapshotTable
 
 _LINE_FORMAT = '{"file_id":%s,"element_no":%s,"record":%s}'
 
 
-def _land(
-    accepted: tuple[SnapshotTable, DataFrame],
-    rejected: tuple[SnapshotTable, DataFrame],
-    dates: Collection[date],
-) -> list[date]:
-    """Write the rejects first, so that a finished date always has its quarantine."""
-    (table, rows), (quarantine, rejects) = accepted, rejected
-    pending = table.pending(dates)
-    quarantine.replace(cluster_by(rejects, [DATE]), pending)
-    return table.write_once(rows, pending)
-
-
 class JsonLinesBronze:
     """JSON array files rewritten with one record per line, which Spark can split among tasks.
 
@@ -45,7 +35,9 @@ class JsonLinesBronze:
         line = F.format_string(_LINE_FORMAT, "file_id", "element_no", single_line(F.col("record")))
         lines = explode_array(files, "content").select(DATE, line.alias("line"))
         broken = files.where(object_count(F.col("content")).isNull())
-        return _land((self.lines, lines), (self.quarantine, broken), dates)
+        pending = self.lines.pending(dates)
+        self.quarantine.replace(cluster_by(broken, [DATE]), pending)
+        return self.lines.write_once(lines, pending)
 
     def read(self) -> DataFrame:
         """The converted records with the file and place they came from."""
@@ -72,10 +64,15 @@ class CsvBronze:
 
     def land(self, files: DataFrame, dates: Collection[date]) -> list[date]:
         """Land the files of those ``dates`` that are not finished yet, and return these."""
-        rows = csv_records(files)
+        rows, pending = csv_records(files), self.records.pending(dates)
+        self.set_ragged_aside(rows, pending)
         whole = rows.where(~F.col("ragged")).select("file_id", DATE, *FEED_FIELDS)
-        ragged = rows.where("ragged").select("file_id", DATE, "row_no", "line")
-        return _land((self.records, whole), (self.quarantine, ragged), dates)
+        return self.records.write_once(whole, pending)
+
+    def set_ragged_aside(self, rows: DataFrame, dates: Collection[date]) -> None:
+        """Quarantine the ragged rows of ``csv_records``, with their file's columns."""
+        ragged = rows.where("ragged").drop("ragged", "record", *FEED_FIELDS)
+        self.quarantine.replace(cluster_by(ragged, [DATE]), dates)
 
     def read(self) -> DataFrame:
         return self.records.read()

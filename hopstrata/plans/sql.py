@@ -100,6 +100,13 @@ BACKFILL_GOLD_REPORTS = _FOUR_REPORTS.format(silver=SILVER)
 
 FULL_REFRESH = _WITH_BRONZE + _FOUR_REPORTS.format(silver=_SILVER_OF_BRONZE)
 
+REPORTS_OF_DELIVERED_FILES = f"""
+WITH bronze AS (
+    SELECT * FROM (SELECT * FROM {FILE_RECORDS}
+                   UNION ALL SELECT ingestion_date, to_json(csv_row) FROM {CSV_ROWS} csv_row)
+    WHERE ingestion_date NOT IN (SELECT ingestion_date FROM {CHECKED_FILES} WHERE elements IS NULL))
+{_FOUR_REPORTS.format(silver=_SILVER_OF_BRONZE)}"""
+
 SAME_DAY_RERUN = f"""{_WITH_BRONZE},
 stored AS (
     SELECT ingestion_date, run_no, count(record) AS records,

@@ -1,22 +1,32 @@
 """Get feed records out of JSON arrays, JSON lines and CSV files held in a table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructType
 
 from hopstrata.feed import DATE, FEED_FIELDS
 from hopstrata.functions.csv_text import csv_rows, csv_values
 from hopstrata.functions.json_text import array_objects, field_columns, parse_object
 from hopstrata.operators.partitioning import spread
+from hopstrata.storage.layout import quoted
 
 PARSED = "parsed"
 
+_LOSSLESS_JSON = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
-def explode_array(rows: DataFrame, text: str) -> DataFrame:
+
+def explode_array(rows: DataFrame, text: str, checked: bool = False) -> DataFrame:
     """Replace the JSON array in ``text`` with one ``record`` per object and its ``element_no``.
 
     Text that is not a whole, valid array of objects gives no rows, not even those before a cut.
+    ``checked`` promises that there is no such text among the rows that are used.
     """
-    objects = array_objects(F.col(text))
+    objects = array_objects(F.col(text), checked)
     exploded = spread(rows).select("*", F.posexplode(objects).alias("element_no", "record"))
     return exploded.drop(text).withColumn("element_no", F.col("element_no") + 1)
 
@@ -34,10 +44,21 @@ def with_fields(records: DataFrame, fields: tuple[str, ...]) -> DataFrame:
 
 def as_records(rows: DataFrame) -> DataFrame:
     """Dated feed rows as JSON ``record`` text. Nulls are written out: absent would mean missing."""
-    record = F.to_json(F.struct(*FEED_FIELDS), {"ignoreNullFields": "false"})
+    record = F.to_json(F.struct(*FEED_FIELDS), _LOSSLESS_JSON)
     return rows.select(DATE, record.alias("record"))
 
 
+def row_as_record(schema: StructType) -> Column:
+    """All columns of a typed row as JSON ``record`` text; feed fields that it lacks are null."""
+    values = dict.fromkeys(FEED_FIELDS, F.lit(None).cast("string"))
+    for field in schema:
+        # A decimal is written as text, because a JSON writer gives small ones an exponent.
+        value, is_decimal = F.col(quoted(field.name)), isinstance(field.dataType, DecimalType)
+        values[field.name] = value.try_cast("string") if is_decimal else value
+    row = F.struct(*(value.alias(name) for name, value in values.items()))
+    return F.to_json(row, _LOSSLESS_JSON).alias("record")
+
+
 def usable_lines(lines: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     """The lines that hold a JSON object with an id, with that ``id`` and ``fields``."""
     return with_fields(spread(lines), ("id", *fields)).where(F.col("id").isNotNull())
@@ -47,20 +68,29 @@ def csv_records(files: DataFrame) -> DataFrame:
     """Replace the CSV file in ``content`` with its data rows, each read under its own header.
 
     A row has its ``row_no`` in the file, its source text ``line`` and the feed fields, null where
-    the file lacks the column. ``ragged`` marks rows with more or fewer values than the header.
+    the file lacks the column. ``record`` holds these and the file's other columns as JSON text.
+    ``ragged`` marks rows with more or fewer values than the header.
     """
     others = [name for name in files.columns if name != "content"]
     header = F.col("_header")
-    places = F.transform(F.lit(list(FEED_FIELDS)), lambda name: F.array_position(header, name) - 1)
+    names = F.array_union(F.lit(list(FEED_FIELDS)), F.array_compact(header))
+    places = F.transform("_names", lambda name: (F.array_position(header, name) - 1).cast("int"))
     rows = (
         spread(files)
         .select(*others, csv_rows(F.col("content")).alias("_rows"))
         .withColumn("_header", csv_values(F.get("_rows", 0)))
-        .withColumns({"_width": F.size(header), "_places": places.cast("array<int>")})
-        .select(*others, "_width", "_places", F.posexplode_outer("_rows").alias("row_no", "line"))
+        .withColumns({"_width": F.size(header), "_names": names})
+        .withColumn("_places", places)
+        .select("*", F.posexplode_outer("_rows").alias("row_no", "line"))
         .where(F.col("row_no") > 0)
         # As a generator, the split is not repeated inside the filters that callers add.
         .withColumn("_values", F.explode(F.array(csv_values(F.col("line")))))
     )
-    fields = (f"get(_values, _places[{i}]) AS {name}" for i, name in enumerate(FEED_FIELDS))
-    return rows.selectExpr(*others, "row_no", "line", "size(_values) != _width AS ragged", *fields)
+    return rows.selectExpr(
+        *others,
+        "row_no",
+        "line",
+        "size(_values) != _width AS ragged",
+        *(f"get(_values, _places[{i}]) AS {name}" for i, name in enumerate(FEED_FIELDS)),
+        "to_json(map_from_arrays(_names, transform(_places, at -> get(_values, at)))) AS record",
+    )

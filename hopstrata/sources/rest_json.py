@@ -5,8 +5,9 @@ The result is a log with one row per request. ``PageFetcher`` works on a table o
 
 ``url``
     The address of the feed. ``{page}`` in it stands for the page number.
-``pages``
-    How many pages to fetch, from page 1. Default 1.
+``pages``, ``first_page``
+    How many pages to fetch, from which on. An address with ``{page}`` must say how many;
+    ``WebFeed.fetch`` finds the end of a feed by itself.
 ``timeout``, ``attempts``, ``retry_delay``, ``connections``
     As in ``PageFetcher``.
 
@@ -35,6 +36,8 @@ from pyspark.sql.types import StructType
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+PAGE = "{page}"
+
 _LOG_SCHEMA = pa.schema(
     {
         "response_id": pa.int64(),
@@ -59,8 +62,9 @@ def _get(url: str, timeout: float) -> tuple[int | None, str | None]:
         with response:
             # Addresses such as file:// have no status.
             return response.status or HTTPStatus.OK.value, response.read().decode("utf-8-sig")
-    except (OSError, HTTPException, UnicodeDecodeError):
-        return None, None
+    except (OSError, HTTPException, UnicodeDecodeError) as error:
+        no_such_file = isinstance(getattr(error, "reason", None), FileNotFoundError)
+        return (HTTPStatus.NOT_FOUND.value, "") if no_such_file else (None, None)
 
 
 def _holds_records(body: str) -> bool:
@@ -76,8 +80,8 @@ class PageFetcher:
     """How to ask for pages.
 
     ``timeout`` is the seconds to wait for a connection or for data. A page is tried up to
-    ``attempts`` times, ``retry_delay`` seconds apart. ``connections`` is the number of tasks, and
-    so the most requests that the feed sees at once.
+    ``attempts`` times, at least ``retry_delay`` seconds apart, unless the feed says that it does
+    not exist. ``connections`` is the number of tasks, and so the most requests at once.
     """
 
     timeout: float = 30
@@ -96,45 +100,57 @@ class PageFetcher:
         return tasks.mapInArrow(fetch_batches, from_arrow_schema(_LOG_SCHEMA))
 
     def fetch_many(self, pages: Iterable[tuple[int, str]]) -> Iterator[pa.RecordBatch]:
-        responses = (response for page, url in pages for response in self.fetch(page, url))
-        for batch in batched(responses, _RESPONSES_PER_BATCH):
+        for batch in batched(self._responses(pages), _RESPONSES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(batch), _LOG_SCHEMA)
 
-    def fetch(self, page: int, url: str) -> Iterator[dict]:
-        """Ask for a page until it is answered with records or the attempts are used up."""
+    def _responses(self, pages: Iterable[tuple[int, str]]) -> Iterator[dict]:
+        """Try all pages, then the failures together, so that none waits for another's retries."""
         for attempt in range(1, self.attempts + 1):
             if attempt > 1:
                 sleep(self.retry_delay)
-            requested_at, started = datetime.now(UTC), monotonic()
-            status, body = _get(url, self.timeout)
-            yield {
-                "response_id": (page - 1) * self.attempts + attempt,
-                "page": page,
-                "attempt": attempt,
-                "requested_at": requested_at,
-                "elapsed_ms": round((monotonic() - started) * 1000) if status else None,
-                "http_status": status,
-                "body": body,
-            }
-            if status == HTTPStatus.OK and _holds_records(body):
+            failed = []
+            for page, url in pages:
+                yield (response := self._request(page, url, attempt))
+                status, body = response["http_status"], response["body"]
+                is_good = status == HTTPStatus.OK and _holds_records(body)
+                if not is_good and status != HTTPStatus.NOT_FOUND:
+                    failed.append((page, url))
+            if not (pages := failed):
                 return
 
+    def _request(self, page: int, url: str, attempt: int) -> dict:
+        requested_at, started = datetime.now(UTC), monotonic()
+        status, body = _get(url, self.timeout)
+        return {
+            "response_id": (page - 1) * self.attempts + attempt,
+            "page": page,
+            "attempt": attempt,
+            "requested_at": requested_at,
+            "elapsed_ms": round((monotonic() - started) * 1000) if status else None,
+            "http_status": status,
+            "body": body,
+        }
+
 
 class RestJsonReader(DataSourceReader):
     def __init__(self, options: Mapping[str, str]):
-        self.url, self.pages = options.get("url"), int(options.get("pages", 1))
-        if not self.url or (self.pages > 1 and "{page}" not in self.url):
+        self.url, count = options.get("url"), int(options.get("pages", 1))
+        if not self.url or (count > 1 and PAGE not in self.url):
             raise ValueError("Give the option url, with {page} in it if there are several pages")
+        if PAGE in self.url and "pages" not in options:
+            raise ValueError("Give the option pages, or let WebFeed.fetch find the end of the feed")
+        first_page = int(options.get("first_page", 1))
+        self.pages = range(first_page, first_page + count)
         given = {f.name: f.type(options[f.name]) for f in fields(PageFetcher) if f.name in options}
         self.fetcher = PageFetcher(**given)
-        self.tasks = max(1, min(self.pages, self.fetcher.connections))
+        self.tasks = max(1, min(count, self.fetcher.connections))
 
     def partitions(self) -> list[InputPartition]:
-        return [InputPartition(first_page) for first_page in range(1, self.tasks + 1)]
+        return [InputPartition(first_page) for first_page in self.pages[: self.tasks]]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        pages = range(partition.value, self.pages + 1, self.tasks)
-        return self.fetcher.fetch_many((n, self.url.replace("{page}", str(n))) for n in pages)
+        pages = range(partition.value, self.pages.stop, self.tasks)
+        return self.fetcher.fetch_many((n, self.url.replace(PAGE, str(n))) for n in pages)
 
 
 class RestJsonSource(DataSource):

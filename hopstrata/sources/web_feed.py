@@ -1,7 +1,9 @@
 """The paged web feed as a table, whether fetched now or replayed from a log of responses."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from http import HTTPStatus
 from typing import Self
 
@@ -12,13 +14,20 @@ from hopstrata.feed import FEED_FIELDS
 from hopstrata.functions.json_text import object_count
 from hopstrata.operators.partitioning import spread
 from hopstrata.sources.records import explode_array, with_fields
-from hopstrata.sources.rest_json import PageFetcher, RestJsonSource
+from hopstrata.sources.rest_json import PAGE, PageFetcher, RestJsonSource
 from hopstrata.storage.workspace import scratch_table
 
 log = logging.getLogger(__name__)
 
 HTTP_OK = HTTPStatus.OK.value
 
+# A feed has ended once this many pages in a row hold no record.
+LOOKAHEAD_PAGES = 4
+
+
+class CutFeedError(RuntimeError):
+    """The feed has records behind the last page that was asked for."""
+
 
 @dataclass(frozen=True)
 class WebFeed:
@@ -31,20 +40,36 @@ class WebFeed:
 
     @classmethod
     def fetch(
-        cls, spark: SparkSession, addresses: str | DataFrame, timeout: float = 30, **options: float
+        cls,
+        spark: SparkSession,
+        addresses: str | DataFrame,
+        timeout: float = 30,
+        pages: int | None = None,
+        **options: float,
     ) -> Self:
-        """Fetch a table of ``page`` and ``url``, or ``pages`` pages of an address with ``{page}``.
+        """Fetch a table of ``page`` and ``url``, or an address, to its end if it holds ``{page}``.
 
-        The other ``options`` are those of ``PageFetcher``. Pages shift between two calls, so the
-        answers are stored before anything reads them.
+        If the number of ``pages`` is known, each of them must be answered, and records on the next
+        raise ``CutFeedError``. The other ``options`` are those of ``PageFetcher``. Pages shift
+        between two calls, so the answers are stored before anything reads them.
         """
-        if isinstance(addresses, str):
-            spark.dataSource.register(RestJsonSource)
-            reader = spark.read.format(RestJsonSource.name())
-            responses = reader.load(url=addresses, timeout=timeout, **options)
-        else:
-            responses = PageFetcher(timeout, **options).fetch_all(addresses)
-        return cls(scratch_table(responses))
+        fetcher = PageFetcher(timeout, **options)
+        if not isinstance(addresses, str):
+            return cls(scratch_table(fetcher.fetch_all(addresses)))
+
+        def wave(first_page: int, count: int) -> DataFrame:
+            reader = spark.read.format(RestJsonSource.name()).options(timeout=timeout, **options)
+            return scratch_table(reader.load(url=addresses, first_page=first_page, pages=count))
+
+        spark.dataSource.register(RestJsonSource)
+        if PAGE not in addresses:
+            return cls(wave(1, pages or 1))
+        if pages is None:
+            return cls(_fetch_to_the_end(wave, fetcher.connections))
+        responses = wave(1, pages + 1)
+        if _last_page_with_records(responses) > pages:
+            raise CutFeedError(f"the feed goes on behind the {pages} pages that were asked for")
+        return cls(responses.where(F.col("page") <= pages))
 
     def checked(self) -> DataFrame:
         """The responses, with the body replaced by the ``reason`` to reject it; null if good."""
@@ -78,3 +103,27 @@ class WebFeed:
         """The feed fields of every record as text, with the response and place it came from."""
         records = self.records().select("response_id", "page", "element_no", "record")
         return with_fields(records, FEED_FIELDS)
+
+
+def _last_page_with_records(responses: DataFrame) -> int:
+    has_records = (F.col("http_status") == HTTP_OK) & (object_count(F.col("body")) > 0)
+    return responses.where(has_records).agg(F.max("page")).first()[0] or 0
+
+
+def _fetch_to_the_end(wave: Callable[[int, int], DataFrame], connections: int) -> DataFrame:
+    """Fetch growing waves of pages, up to the first empty or absent one behind the last record.
+
+    Every page before that one stays in the log, so a page that failed leaves the run incomplete.
+    """
+    waves, fetched, last_filled = [], 0, 0
+    while fetched < last_filled + LOOKAHEAD_PAGES:
+        count = max(connections, LOOKAHEAD_PAGES, fetched // 4)
+        waves.append(wave(fetched + 1, count))
+        fetched, last_filled = fetched + count, _last_page_with_records(waves[-1]) or last_filled
+
+    responses, page, status = reduce(DataFrame.union, waves), F.col("page"), F.col("http_status")
+    last_needed = F.when((status == HTTP_OK) & (object_count(F.col("body")) == 0), page).when(
+        status == HTTPStatus.NOT_FOUND.value, F.greatest(page - 1, F.lit(1))
+    )
+    (end,) = responses.where(page > last_filled).agg(F.min(last_needed)).first()
+    return responses.where(page <= (end or fetched))

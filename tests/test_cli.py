@@ -53,3 +53,20 @@ def test_an_undated_file_needs_a_date(run, tmp_path):
     with pytest.raises(PySparkException, match="No date in the path"):
         run("load-csv", tmp_path / "*.csv")
     assert run("load-csv", tmp_path / "*.csv", "--date=2024-03-01") == (0, "2024-03-01 written\n")
+    assert run("show", "by_city", "--date", "2024-03-01")[0] == 0
+
+
+def test_a_feed_is_never_landed_in_part(run, lake, tmp_path):
+    refresh = ("refresh", tmp_path.as_uri() + "/{page}.json", "--connections", 2)
+    for page in (1, 2, 3):
+        (tmp_path / f"{page}.json").write_text(json.dumps([record(id=str(page))]))
+    assert run(*refresh, "--pages", 1) == (1, "bronze failed, silver not_run, gold not_run\n")
+    assert run(*refresh) == (0, "bronze written, silver written, gold written\n")
+    assert_same_rows(lake.silver.read().select("id"), [("1",), ("2",), ("3",)])
+
+
+def test_an_empty_file_fails_its_date_by_name(run, tmp_path, caplog):
+    (tmp_path / "a.json").write_text(json.dumps([record(id="a")]))
+    (tmp_path / "b.json").touch()
+    assert run("load-json", tmp_path / "*.json", "--date=2024-03-01") == (1, "2024-03-01 failed\n")
+    assert "b.json is not a whole JSON array" in caplog.text

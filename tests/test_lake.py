@@ -1,6 +1,7 @@
 """The daily job from end to end. All records and broken files are made up for the tests."""
 
 import json
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ import pytest
 from hopstrata.feed import DATE, FEED_FIELDS, KEPT_FIELDS
 from hopstrata.history.changes import change_feed
 from hopstrata.operators.conform import conform_feed
+from hopstrata.operators.listings import daily_listings
 from hopstrata.plans import silver
 from hopstrata.plans.bronze import land_feed
 from hopstrata.plans.gold import backfill_reports, read_report, read_reports, write_reports
@@ -25,11 +27,13 @@ from hopstrata.storage.snapshots import FINISHED_MARKER
 from tests.odd_tables import BROKEN_ARRAYS, odd_tables
 from tests.support import (
     assert_same_rows,
+    counting_reads,
     day,
     file_states,
     files,
     moment,
     record,
+    recorded_plans,
     responses,
     snapshots,
     tuples,
@@ -135,7 +139,9 @@ def test_bronze_holds_the_source_text(spark, lake):
     element = '{"id": "a", "longitude": -122.60, "address_3": null, "new": {"n": [1e3]}}'
     outcomes = land_feed(lake, responses(spark, [{"body": f"[{element}]"}]), [day(1), day(2)])
     parts = Path(lake.bronze.path(day(1))).glob("part-*")
-    assert [part.read_text() for part in parts] == [element + "\n"]
+    origin = '"source":"feed","part":1,"element_no":1,"fetched_micros":1709251200000000'
+    assert [part.read_text() for part in parts] == [f'{{{origin},"record":{element}}}\n']
+    assert tuples(lake.bronze.read().select("record")) == [(element,)]
     assert outcomes[day(2)].status is Status.FAILED
 
 
@@ -160,7 +166,7 @@ def test_a_restart_ends_with_the_rows_of_an_uninterrupted_run(spark, lake, tmp_p
 
 def test_the_history_jobs_run_on_the_lake_s_own_silver(spark, lake):
     later = [DIRECTORY[0] | {"brewery_type": "closed"}, *DIRECTORY[2:]]
-    log = [{"records": DIRECTORY}, {DATE: day(2), "records": later}]
+    log = [{"records": DIRECTORY}, {DATE: day(2), "requested_at": moment(2), "records": later}]
     refresh(spark, lake.folder, responses(spark, log))
 
     numbers = tuples(lake.snapshots().select("record_no", "fetched_at"))
@@ -170,6 +176,44 @@ def test_the_history_jobs_run_on_the_lake_s_own_silver(spark, lake):
     assert_same_rows(change_feed(lake.snapshots()), changes)
 
 
+def test_the_row_that_landed_last_stands_for_its_id(spark, lake, any_size):
+    cities = {1: ["A very long name of a city"], 2: ["Zed"], 10: ["Between", "Mid"]}
+    log = [
+        {
+            "page": page,
+            "requested_at": moment(1, page),
+            "records": [record(id="a", city=c) for c in own],
+        }
+        for page, own in cities.items()
+    ]
+    land_feed(lake, responses(spark, log), [day(1)])
+    silver.silver_from_bronze(lake, [day(1)])
+    latest = daily_listings(lake.snapshots(), ["city", "fetched_at"])
+    assert tuples(latest.select("city", "fetched_at")) == [("Mid", moment(1, 10))]
+
+
+def test_landing_shuffles_no_body_and_parses_each_once(spark, lake, as_if_large):
+    log = [
+        {"records": DIRECTORY},
+        {"records": []},
+        {"page": 2, "body": "["},
+        {"page": 2, "body": "[]"},
+    ]
+    with recorded_plans() as plans:
+        land_feed(lake, counting_reads(responses(spark, log))[0], [day(1)])
+    above_the_bodies = plans[-1].partition("MapInArrow")[0]
+    assert not re.search("Exchange|SortMergeJoin|from_json", above_the_bodies)
+    assert lake.bronze.read().count() == len(DIRECTORY)
+
+
+def test_silver_scans_its_files_twice_however_their_fields_differ(spark, lake):
+    dates = [day(1), day(2), day(3)]
+    contents = [(when, json.dumps([record(**{f"extra_{when.day}": 1})])) for when in dates]
+    delivered, counter = counting_reads(files(spark, contents))
+    silver.silver_from_files(lake, delivered, dates)
+    assert (counter.value, lake.silver.finished_dates()) == (2 * len(contents), dates)
+
+
 def test_silver_from_files_names_what_is_wrong_and_skips_what_is_done(spark, lake):
     sound = json.dumps(DIRECTORY, indent=4)
     contents = [(day(1), sound), (day(2), sound), (day(2), sound[:50]), (day(3), "[]")]
@@ -181,14 +225,39 @@ def test_silver_from_files_names_what_is_wrong_and_skips_what_is_done(spark, lak
     assert lake.silver.read().count() == len(DIRECTORY)
 
 
-def test_unknown_fields_reach_silver_as_columns_or_in_the_map(spark, lake, monkeypatch):
-    monkeypatch.setattr(silver, "MAX_EXTRA_COLUMNS", 1)
-    later = [record(id="a", licence="007", rare=[1]), record(id="b", licence=7, Licence="[2]")]
+def test_every_unknown_field_gets_a_column(spark, lake):
+    names = [
+        "openedAt",
+        "tap-count",
+        "a.b `c`",
+        "${x} 'é'",
+        "record",
+        *(f"f{n}" for n in range(70)),
+    ]
+    content = json.dumps([record(id="a", **{name: name for name in names})])
+    silver.silver_from_files(lake, files(spark, [(day(1), content)]), [day(1)])
+    (part,) = Path(lake.silver.path(day(1))).rglob("*.parquet")
+    stored = pq.ParquetFile(part).read().to_pylist()
+    assert [stored[0][name] for name in names] == names
+    found = silver.extra_field_values(lake.silver.read(extra_columns=True))
+    assert_same_rows(found.select("field", "scalar_value"), [(name, name) for name in names])
+
+
+def test_a_date_with_too_many_fields_fails(spark, lake, monkeypatch):
+    monkeypatch.setattr(silver, "MAX_FIELDS", len(FEED_FIELDS) + 1)
+    contents = [(day(1), json.dumps([record(a=1)])), (day(2), json.dumps([record(a=1, b=2), {}]))]
+    outcomes = silver.silver_from_files(lake, files(spark, contents), [day(1), day(2)])
+    assert [outcomes[day(n)].error for n in (1, 2)] == [None, "more than 17 different fields"]
+
+
+def test_a_field_whose_name_is_taken_goes_into_the_map(spark, lake):
+    later = [record(id="a", licence="007", RARE=[1]), record(id="b", licence=7, Licence="[2]")]
     contents = [(day(1), json.dumps([record(id="old", rare=0)])), (day(2), json.dumps(later))]
-    silver.silver_from_files(lake, files(spark, contents), [day(1), day(2)])
+    for number in (1, 2):
+        silver.silver_from_files(lake, files(spark, contents), [day(number)])
 
     assert "licence" not in lake.silver.read([day(1)], extra_columns=True).columns
-    assert "rare" not in lake.silver.read([day(2)], extra_columns=True).columns
+    assert {"rare", "RARE"}.isdisjoint(lake.silver.read([day(2)], extra_columns=True).columns)
     together = lake.silver.read(extra_columns=True)
     assert_same_rows(together.select("id", "licence"), [("old", None), ("a", "007"), ("b", "7")])
     assert_same_rows(
@@ -196,7 +265,7 @@ def test_unknown_fields_reach_silver_as_columns_or_in_the_map(spark, lake, monke
         [
             ("old", "rare", "0", None),
             ("a", "licence", "007", None),
-            ("a", "rare", None, "[1]"),
+            ("a", "RARE", None, "[1]"),
             ("b", "licence", "7", None),
             ("b", "Licence", "[2]", None),
         ],

@@ -7,14 +7,14 @@ from urllib.error import HTTPError
 from urllib.response import addinfourl
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql.datasource import InputPartition
 
 from hopstrata.session import literal_rows
 from hopstrata.sources import rest_json
 from hopstrata.sources.files import read_json_arrays
-from hopstrata.sources.rest_json import RestJsonReader
-from hopstrata.sources.web_feed import WebFeed
+from hopstrata.sources.rest_json import PageFetcher, RestJsonReader
+from hopstrata.sources.web_feed import CutFeedError, WebFeed
 from tests.support import assert_same_rows, responses, tuples
 
 
@@ -30,7 +30,7 @@ def test_pages_are_fetched_once_and_read_as_one_table(spark, tmp_path):
     table = feed.table().select("page", "element_no", "id", "phone")
     assert_same_rows(table, [(1, 1, "a", "5550100"), (1, 2, "b", None), (3, 1, "ç", None)])
     rejected = feed.rejected().select("page", "reason")
-    assert_same_rows(rejected, [(2, "not a whole JSON array of objects"), (4, "no answer")])
+    assert_same_rows(rejected, [(2, "not a whole JSON array of objects"), (4, "HTTP status 404")])
 
 
 def test_a_page_is_retried_until_it_holds_records(monkeypatch):
@@ -58,7 +58,46 @@ def test_a_page_is_retried_until_it_holds_records(monkeypatch):
     assert pauses == [60] * 3
 
 
-@pytest.mark.parametrize("options", [{}, {"url": ""}, {"url": "a", "pages": "2"}])
+def test_failed_pages_are_retried_together_and_absent_ones_not_at_all(monkeypatch):
+    answers, calls = {"a": (503, ""), "b": (404, ""), "c": (None, None), "d": (200, "[]")}, []
+    monkeypatch.setattr(rest_json, "_get", lambda url, _: calls.append(url) or answers[url])
+    monkeypatch.setattr(rest_json, "sleep", calls.append)
+    list(PageFetcher(attempts=3, retry_delay=5).fetch_many(enumerate(answers, 1)))
+    assert calls == ["a", "b", "c", "d", 5, "a", "c", 5, "a", "c"]
+
+
+def feed_address(folder, bodies):
+    for number, body in enumerate(bodies, 1):
+        if body is not None:
+            (folder / f"{number}.json").write_text(body)
+    return folder.as_uri() + "/{page}.json"
+
+
+@pytest.mark.parametrize(
+    ("bodies", "lost"),
+    [
+        (["[{}]"] * 3, []),
+        (["[{}]"] * 3 + ["[]"] + ["[{}]"] * 2 + ["[]", "cut"], []),
+        (["[{}]", None, "[{}]", "cut"], [2, 4]),
+        ([], [1]),
+    ],
+    ids=["ends absent", "empty page in the middle", "holes", "no feed"],
+)
+def test_a_feed_is_fetched_to_its_end(spark, tmp_path, bodies, lost):
+    feed = WebFeed.fetch(spark, feed_address(tmp_path, bodies), attempts=1, connections=2)
+    filled = [(page,) for page, body in enumerate(bodies, 1) if body == "[{}]"]
+    assert_same_rows(feed.records().select("page"), filled)
+    assert_same_rows(feed.rejected().select("page"), [(page,) for page in lost])
+
+
+def test_a_page_limit_that_cuts_the_feed_is_an_error(spark, tmp_path):
+    with pytest.raises(CutFeedError, match="behind the 2 pages"):
+        WebFeed.fetch(spark, feed_address(tmp_path, ["[{}]"] * 3), pages=2)
+
+
+@pytest.mark.parametrize(
+    "options", [{}, {"url": ""}, {"url": "a", "pages": "2"}, {"url": "{page}"}]
+)
 def test_unclear_addresses_are_refused(options):
     with pytest.raises(ValueError):
         RestJsonReader(options)
@@ -81,5 +120,19 @@ def test_array_files_are_read_as_text_unless_a_type_is_given(spark, tmp_path):
     assert tuples(read_json_arrays(spark, str(tmp_path), "latitude double")) == [(0.5,)]
 
     (tmp_path / "cut.json").write_text(content[:-9])
-    with pytest.raises(Py4JJavaError):
+    with pytest.raises(PySparkException, match="cut.json is not a whole JSON array"):
         read_json_arrays(spark, str(tmp_path)).collect()
+
+
+def test_files_of_another_shape_fail_or_are_quarantined_by_name(spark, tmp_path):
+    broken = {"error.json": '{"message":"rate limit"}', "strings.json": '["a"]', "empty.json": ""}
+    inbox, quarantine = tmp_path / "in box", str(tmp_path / "quarantine")
+    inbox.mkdir()
+    for name, content in {**broken, "sound.json": '[{"id":"a"}]'}.items():
+        (inbox / name).write_text(content)
+    for name in broken:
+        with pytest.raises(PySparkException, match=f"{name} is not a whole JSON array"):
+            read_json_arrays(spark, str(inbox / name)).collect()
+    assert tuples(read_json_arrays(spark, str(inbox), "id string", quarantine)) == [("a",)]
+    set_aside = tuples(spark.read.parquet(quarantine).select("path", "content"))
+    assert {Path(path).name: content for path, content in set_aside} == broken
