@@ -2,7 +2,7 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +13,8 @@ from hopstrata.storage.workspace import checkpoint
 # Ids are random hexadecimal text, so these last characters hold out a stable quarter of them.
 TEST_ID_ENDINGS = ("0", "1", "2", "3")
 
-# Together these bound the size of a model, whatever the size of the data.
-MIN_TOKEN_SHARE = 0.004
-MAX_VOCABULARY = 4096
+# Every token is hashed into this many features, so the model does not grow with the data.
+FEATURES = 2**13
 
 MAX_ITERATIONS = 20
 # A lasso penalty, because most words of a name say nothing about the brewery.
@@ -50,13 +49,9 @@ def with_probabilities(rows: DataFrame, label: str) -> DataFrame:
 
 def _fit(training: DataFrame) -> PipelineModel:
     """Fit a logistic regression. Its passes run over distinct examples, weighted by their count."""
-    vectorizer = CountVectorizer(
-        inputCol="tokens",
-        outputCol="features",
-        binary=True,
-        minDF=MIN_TOKEN_SHARE,
-        vocabSize=MAX_VOCABULARY,
-    ).fit(training)
+    vectorizer = HashingTF(
+        inputCol="tokens", outputCol="features", binary=True, numFeatures=FEATURES
+    )
     regression = LogisticRegression(
         weightCol="n", maxIter=MAX_ITERATIONS, regParam=REGULARISATION, elasticNetParam=1, tol=1e-4
     ).fit(checkpoint(count_by(vectorizer.transform(training), ["features", "label"])))

@@ -7,7 +7,9 @@ from hopstrata.feed import BREWERY_TYPES, DATE
 from hopstrata.functions.text import is_blank, match_key
 from hopstrata.learning.classifier import usage, with_probabilities
 from hopstrata.operators.calendar import snapshot_dates
+from hopstrata.operators.counts import count_by, grand_total, percent, sum_where
 from hopstrata.operators.listings import latest_listings
+from hopstrata.storage.workspace import checkpoint
 
 # Gaps in these fields tell a lot: a planned brewery has no address yet, a dying one no phone.
 DETAIL_FIELDS = ("address_1", "address_2", "postal_code", "longitude", "phone", "website_url")
@@ -26,21 +28,61 @@ def _record_tokens(*categories: str) -> Column:
     return F.array(*details, *values)
 
 
-def predict_types(snapshots: DataFrame) -> DataFrame:
-    """Each listing's most probable type, learned from the words of its name and from its gaps."""
+def _type_tokens() -> Column:
     name = F.coalesce(F.lower("name"), F.lit(""))
     words = F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}]+"), 0)
-    listings = latest_listings(snapshots, ["name", "brewery_type", *DETAIL_FIELDS]).select(
-        "id",
-        usage(F.col("brewery_type").isin(*BREWERY_TYPES)).alias("usage"),
-        "brewery_type",
-        F.array_union(words, _record_tokens()).alias("tokens"),
-    )
+    return F.array_union(words, _record_tokens()).alias("tokens")
+
+
+def _typed_listings(snapshots: DataFrame) -> DataFrame:
+    use = usage(F.col("brewery_type").isin(*BREWERY_TYPES)).alias("usage")
+    listings = latest_listings(snapshots, ["name", "brewery_type", *DETAIL_FIELDS])
+    return listings.select("id", use, "brewery_type", _type_tokens())
+
+
+def _with_predicted_type(rows: DataFrame) -> DataFrame:
     probabilities = F.col("probabilities")
     best = F.array_max(F.arrays_zip(F.map_values(probabilities), F.map_keys(probabilities)))
     named = best.cast("struct<confidence: double, predicted_type: string>").alias("best")
-    scored = with_probabilities(listings, "brewery_type").select("*", named)
-    return scored.select("id", "usage", "brewery_type", "best.predicted_type", "best.confidence")
+    scored = with_probabilities(rows, "brewery_type").select("*", named)
+    return scored.select(*rows.drop("tokens").columns, "best.predicted_type", "best.confidence")
+
+
+def predict_types(snapshots: DataFrame) -> DataFrame:
+    """Each listing's most probable type, learned from the words of its name and from its gaps."""
+    return _with_predicted_type(_typed_listings(snapshots))
+
+
+def completed_type_counts(snapshots: DataFrame) -> DataFrame:
+    """Each day's count and share of every documented type, with other types filled in.
+
+    A row whose type is not one of them counts under the type that its own fields predict.
+    """
+    kind, n = F.col("brewery_type"), F.col("n")
+    is_observed = F.coalesce(kind.isin(*BREWERY_TYPES), F.lit(False))
+    to_fill = snapshots.where(~is_observed).select(DATE, _type_tokens())
+    training = _typed_listings(snapshots).where("usage = 'train'")
+    scored = _with_predicted_type(training.unionByName(to_fill, allowMissingColumns=True))
+    filled = scored.where("usage IS NULL").select(DATE, "predicted_type", F.lit(False), F.lit(1))
+
+    documented = snapshots.withColumn("brewery_type", F.when(is_observed, kind))
+    counts = checkpoint(count_by(documented, [DATE, "brewery_type"]))
+    observed = counts.select(DATE, kind, F.lit(True).alias("observed"), n)
+    zeros = counts.select(DATE, F.explode(F.lit(list(BREWERY_TYPES))), F.lit(True), F.lit(0))
+    report = (
+        observed.union(filled)
+        .union(zeros)
+        .where(kind.isNotNull())
+        .groupBy(DATE, kind)
+        .agg(
+            sum_where(F.col("observed")).alias("observed_n"),
+            sum_where(~F.col("observed")).alias("predicted_n"),
+            F.sum(n).alias("n"),
+        )
+    )
+    # One row per calendar day, at most.
+    totals = F.broadcast(grand_total(counts, [DATE]))
+    return report.join(totals, DATE).withColumn("pct", percent(n, "total")).drop("total")
 
 
 def delisting_risk(snapshots: DataFrame) -> DataFrame:

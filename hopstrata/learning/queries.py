@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopstrata.learning.listings import delisting_risk, predict_types
+from hopstrata.learning.listings import completed_type_counts, delisting_risk, predict_types
 from hopstrata.learning.states import infer_states
 from hopstrata.learning.territories import assign_territories
 from hopstrata.learning.trends import forecast_counts
@@ -15,6 +15,11 @@ def predict_brewery_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_types(SNAPSHOTS.read(spark, data_dir))
 
 
+def completed_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's breweries by type, with observed and predicted counts apart."""
+    return completed_type_counts(SNAPSHOTS.read(spark, data_dir))
+
+
 def predict_delisting(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each listing of the first snapshot was to leave the directory."""
     return delisting_risk(SNAPSHOTS.read(spark, data_dir))

@@ -7,9 +7,15 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from hopstrata.feed import DATE
+from hopstrata.feed import BREWERY_TYPES, DATE
 from hopstrata.learning import queries
-from hopstrata.learning.listings import UNKNOWN_RISK, delisting_risk, predict_types
+from hopstrata.learning.classifier import with_probabilities
+from hopstrata.learning.listings import (
+    UNKNOWN_RISK,
+    completed_type_counts,
+    delisting_risk,
+    predict_types,
+)
 from hopstrata.learning.states import infer_states
 from hopstrata.operators.sql import LATEST_LISTINGS, LOCATED_LISTINGS
 from tests.brute_force import unit_vectors
@@ -28,6 +34,38 @@ def test_predicted_types_beat_guessing_the_commonest(spark):
     assert accuracy >= np.mean([row["brewery_type"] == commonest for row in test]) + 0.1
 
 
+def test_a_rare_token_can_decide(spark):
+    rows = spark.range(5000).selectExpr(
+        "'train' AS usage", "id < 10 OR id % 9 = 0 AS gone", "array(if(id < 10, 'rare', 'usual')) AS tokens"
+    )
+    scored = with_probabilities(rows, "gone").selectExpr("tokens[0]", "probabilities[true] > 0.5")
+    assert_same_rows(scored.distinct(), [("rare", True), ("usual", False)])
+
+
+def test_the_completed_report_keeps_observed_types_and_counts_every_row(spark, any_dir):
+    rows = dicts(queries.completed_type_report(spark, any_dir))
+    given = tuples(run_sql(any_dir, "SELECT ingestion_date, brewery_type FROM brewery_snapshots"))
+    observed, totals = Counter(given), Counter(when for when, _ in given)
+    expected = [(when, kind, observed[when, kind]) for when in totals for kind in BREWERY_TYPES]
+    assert_same_rows([(r[DATE], r["brewery_type"], r["observed_n"]) for r in rows], expected)
+    assert {when: sum(r["n"] for r in rows if r[DATE] == when) for when in totals} == totals
+    for row in rows:
+        assert row["n"] == row["observed_n"] + row["predicted_n"]
+        assert row["pct"] == pytest.approx(row["n"] / totals[row[DATE]] * 100)
+
+
+def test_filled_rows_spread_over_several_types(spark):
+    report = queries.completed_type_report(spark, data_dir("sf0.1")).where("predicted_n > 0")
+    per_date = [n for _, n in tuples(report.groupBy(DATE).agg(F.collect_list("predicted_n")))]
+    large = [filled for filled in per_date if sum(filled) >= 150]
+    assert large and all(len(filled) >= 3 and max(filled) <= 0.8 * sum(filled) for filled in large)
+
+
+def test_nothing_is_filled_in_without_a_listing_to_learn_from(spark):
+    report = completed_type_counts(snapshots(spark, [{"brewery_type": "nano"}, {"id": "a"}]))
+    assert_same_rows(report.where("n > 0"), [(day(1), "nano", 1, 0, 1, 50.0)])
+
+
 def test_delisting_risk_ranks_well_and_is_calibrated(spark):
     _, test = split(queries.predict_delisting(spark, data_dir("sf0.1")))
     risk, gone = (np.array([row[name] for row in test]) for name in ("risk", "delisted"))
@@ -95,6 +133,7 @@ def test_territories_are_a_compact_fixed_point_of_k_means(spark, any_dir):
     "query",
     [
         queries.predict_brewery_type,
+        queries.completed_type_report,
         queries.predict_delisting,
         queries.infer_missing_state,
         queries.brewery_territories,
