@@ -107,7 +107,8 @@ class Mixture:
             used_up = weight * level >= supply
             wanted = F.sum("source_size") * self.scale - F.sum(F.when(used_up, supply).otherwise(0))
             higher = sources.agg(F.try_divide(wanted, F.sum(F.when(~used_up, weight)))).first()[0]
-        return sources.select("source", "source_size", F.least(weight * level, supply).alias("target"))
+        target = F.least(weight * level, supply).alias("target")
+        return sources.select("source", "source_size", target)
 
     def _rate(self) -> Column:
         exponent, most = F.col("tilt") * F.col("size"), float(self.max_copies)
@@ -156,32 +157,38 @@ class Mixture:
 
 
 def _row_key() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"), F.xxhash64("source").alias("of"))
+    hashes = (F.xxhash64(name).alias(f"{name}_hash") for name in ("text", "source"))
+    return F.struct("doc_id", *hashes)
 
 
 def _round_to_copies(classes: DataFrame) -> DataFrame:
     """Add how many documents of each class get an ``extra`` copy beyond the floor of their rate.
 
-    The fractions are carried from class to class, as in systematic sampling. That can miss the
-    target by about one long document, which the shortest classes then make up. A source of n words
-    has fewer than sqrt(2n) sizes, so these windows stay small for the largest source.
+    The fractions are carried from long classes to short ones, which falls short of the target by
+    less than one long document. The shortest documents left then fill the gap, and the shortest
+    taken go again for any overshoot. A source of n words has fewer than sqrt(2n) sizes, so these
+    windows stay small for the largest source.
     """
-    size, docs, extra, missing = map(F.col, ("size", "docs", "extra", "missing"))
-    source = Window.partitionBy("source")
-    by_size = source.orderBy("size")
-    fraction = F.col("rate") - F.floor("rate")
-
-    def whole(amount: Column, most: Column) -> Column:
-        return F.greatest(F.least(F.floor(amount + 0.5), most), F.lit(0))
-
-    taken = F.sum((F.floor("rate") * docs + extra) * size).over(source)
-    movable = F.when(missing < 0, extra).when(fraction > 0, docs - extra).otherwise(0)
-    made_up = F.sum(movable * size).over(by_size) - movable * size
-    moved = whole(F.try_divide(F.abs(missing) - made_up, size), movable)
+    size, docs, extra, carried = map(F.col, ("size", "docs", "extra", "carried"))
+    source, base = Window.partitionBy("source"), F.floor("rate")
+    downwards, fraction = source.orderBy(size.desc()), F.col("rate") - base
+    missing = F.col("target") - F.sum((base * docs + extra) * size).over(source)
+    spare = F.when(fraction > 0, docs - extra).otherwise(0)
+
+    def shorter(count: Column) -> Column:
+        """The words of so many documents of each shorter class."""
+        return F.sum(count * size).over(source.orderBy(size)) - count * size
+
+    def documents_for(words: Column, most: Column) -> Column:
+        nearest = F.floor(words / F.greatest(size, F.lit(1)) + 0.5)
+        return F.greatest(F.least(nearest, most), F.lit(0))
+
+    # Filling may overshoot as far as shorter documents can be given back for it.
+    leeway = F.least(shorter(extra + spare), size - 1) / 2
     return (
-        classes.withColumn("carried", F.floor(F.sum(fraction * docs).over(by_size) + 0.5))
-        .withColumn("extra", whole(F.col("carried") - F.lag("carried", 1, 0).over(by_size), docs))
-        .withColumn("missing", F.col("target") - taken)
-        .withColumn("extra", F.when(missing < 0, extra - moved).otherwise(extra + moved))
+        classes.withColumn("carried", F.floor(F.sum(fraction * docs).over(downwards)))
+        .withColumn("extra", F.least(carried - F.lag(carried, 1, 0).over(downwards), docs))
+        .withColumn("extra", extra + documents_for(missing - shorter(spare) + leeway, spare))
+        .withColumn("extra", extra - documents_for(-missing - shorter(extra), extra))
         .select("source", "size", "source_size", "target", "rate", "extra")
     )
