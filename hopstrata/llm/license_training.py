@@ -6,7 +6,7 @@ from itertools import product
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopstrata.llm.license_templates import FAMILIES, NO_LICENSE, UNKNOWN, labelled_paragraphs
@@ -85,21 +85,31 @@ def _background(docs: DataFrame, bound: int, templates: dict[str, list[list[str]
 
 
 def _examples(notices: DataFrame, background: DataFrame) -> DataFrame:
-    """The ``label``, ``variant`` and ``grams`` of prose, and of notices damaged and set in prose."""
+    """The ``label``, ``variant`` and ``grams`` of prose, and of notices damaged and set in prose.
+
+    Half of a notice's words, scattered over prose without their pairs, show what is not a notice.
+    """
     variant = F.col("variant")
     luck = F.xxhash64("number", variant)
-    kept = F.filter(
-        "words", lambda _, at: (variant == 0) | (F.pmod(F.xxhash64(luck, at), _ONE_WORD_LOST_IN) > 0)
-    )
+
+    def losing_one_in(count: int) -> Column:
+        return F.filter("words", lambda _, at: F.pmod(F.xxhash64(luck, at), count) > 0)
+
+    def example(name: Column, grams: Column) -> Column:
+        in_prose = F.array_union(grams, F.coalesce("around", F.array()))
+        return F.struct(name.alias("class"), variant, in_prose.alias("grams"))
+
     surroundings = background.groupBy(F.pmod("draw", _SURROUNDINGS).alias("place")).agg(
         F.min_by("grams", "draw").alias("around")
     )
-    grams = F.array_union(grams_of(F.col("words")), F.coalesce("around", F.array()))
+    damaged = F.when(variant > 0, losing_one_in(_ONE_WORD_LOST_IN)).otherwise(F.col("words"))
+    notice = example(F.col("class"), grams_of(F.col("damaged")))
     varied = (
         notices.withColumn("variant", F.explode(F.lit(list(range(_VARIANTS)))))
-        .withColumns({"words": kept, "place": F.when(variant > 1, F.pmod(luck, _SURROUNDINGS))})
+        .withColumn("damaged", damaged)
+        .withColumn("place", F.when(variant > 1, F.pmod(luck, _SURROUNDINGS)))
         .join(F.broadcast(surroundings), "place", "left")
-        .select("class", variant, grams.alias("grams"))
+        .select(F.inline(F.array(notice, example(F.lit(NO_LICENSE), losing_one_in(2)))))
     )
     prose = background.select(F.lit(NO_LICENSE), F.pmod("draw", _VARIANTS), "grams")
     label = F.array_position(F.lit(list(CLASSES)), F.col("class")).cast("int") - 1
@@ -118,7 +128,8 @@ def _fit(examples: DataFrame, vocabulary: list[str]) -> tuple[dict[str, list[flo
     )
     fitted = regression.fit(vectorizer.transform(examples))
     columns = zip(vocabulary, fitted.coefficientMatrix.toArray().T.tolist(), strict=True)
-    return {gram: own for gram, own in columns if any(own)}, fitted.interceptVector.toArray().tolist()
+    weights = {gram: own for gram, own in columns if any(own)}
+    return weights, fitted.interceptVector.toArray().tolist()
 
 
 def _calibrate(model: LicenseModel, held_out: DataFrame) -> LicenseModel:
@@ -126,7 +137,9 @@ def _calibrate(model: LicenseModel, held_out: DataFrame) -> LicenseModel:
     unknown = CLASSES.index(UNKNOWN)
     grid = constant(list(product(_TEMPERATURES, _UNKNOWN_SHIFTS)), "array<array<double>>")
     trial = F.col("trial")
-    adjusted = F.transform("logits", lambda z, at: z / trial[0] + trial[1] * (at == unknown).cast("int"))
+    adjusted = F.transform(
+        "logits", lambda z, at: z / trial[0] + trial[1] * (at == unknown).cast("int")
+    )
     loss = log_sum_exp(F.col("adjusted")) - F.col("adjusted")[F.col("label")]
     losses = (
         held_out.select("label", model.logits(F.col("grams")).alias("logits"))
@@ -136,6 +149,7 @@ def _calibrate(model: LicenseModel, held_out: DataFrame) -> LicenseModel:
         .agg(F.avg(loss).alias("loss"))
     )
     temperature, shift = min(losses.collect(), key=lambda row: (row.loss, row.trial)).trial
-    intercepts = [z / temperature + shift * (at == unknown) for at, z in enumerate(model.intercepts)]
+    intercepts = [z / temperature for z in model.intercepts]
+    intercepts[unknown] += shift
     weights = {gram: [z / temperature for z in own] for gram, own in model.weights.items()}
     return replace(model, weights=weights, intercepts=intercepts)

@@ -20,7 +20,8 @@ CLASSES = (*FAMILIES, UNKNOWN, NO_LICENSE)
 
 # An n-gram of only these words says nothing about a licence and is not a feature.
 FILLER_WORDS = frozenset(
-    "0 2 3 4 a an and are as at be by for from if in is it of on or that the this to was with".split()
+    "0 2 3 4 a an and are as at be by for from if in is it "
+    "of on or that the this to was with".split()
 )
 
 # A line break ends a paragraph behind a full sentence or before an empty line, so that a notice
@@ -50,8 +51,8 @@ def log_sum_exp(logits: Column) -> Column:
 class LicenseModel:
     """For each n-gram that matters, its ``weights`` in the logits of ``CLASSES``.
 
-    ``templates`` has, for each class, the n-grams of each of its names and clauses. To be confirmed,
-    a paragraph must hold the share ``min_overlap`` of one of them.
+    ``templates`` has, for each class, the n-grams of each of its names and clauses. To be
+    confirmed, a paragraph must hold the share ``min_overlap`` of one of them.
     """
 
     weights: Mapping[str, Sequence[float]]
@@ -71,16 +72,18 @@ class LicenseModel:
     def findings(self, text: Column | str) -> Column:
         """Each ``paragraph`` of a whole text that grants terms, numbered from 0.
 
-        A finding has its ``license``, the classifier's ``predicted`` class with its ``probability``,
-        and the ``overlap`` with that class's closest template.
+        A finding has its ``license``, the classifier's ``predicted`` class with its
+        ``probability``, and the ``overlap`` with that class's closest template.
         """
         paragraphs = F.transform(
             paragraph_words(text), lambda words, at: F.struct(at.alias("at"), words.alias("words"))
         )
         # Without one of these words a paragraph has no feature at all, which means no licence.
         telling = sorted({word for gram in self.weights for word in gram.split()} - FILLER_WORDS)
-        featured = F.filter(paragraphs, lambda p: F.exists(p.words, lambda word: word.isin(telling)))
-        scored = F.transform(featured, lambda p: p.withField("logits", self.logits(grams_of(p.words))))
+        featured = F.filter(paragraphs, lambda p: F.exists(p.words, lambda w: w.isin(telling)))
+        scored = F.transform(
+            featured, lambda p: p.withField("logits", self.logits(grams_of(p.words)))
+        )
         notices = F.filter(scored, lambda p: p.logits[len(CLASSES) - 1] < F.array_max(p.logits))
         return F.transform(F.transform(notices, self._predict), self._confirm)
 
@@ -98,7 +101,8 @@ class LicenseModel:
         )
 
     def _confirm(self, found: Column) -> Column:
-        confirmed = (found.probability >= self.min_probability) & (found.overlap >= self.min_overlap)
+        probable = found.probability >= self.min_probability
+        confirmed = probable & (found.overlap >= self.min_overlap)
         return found.withField("license", F.when(confirmed, found.predicted).otherwise(UNKNOWN))
 
 
@@ -110,6 +114,7 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """
     classes = F.lit(list(CLASSES))
     places = F.transform("findings", lambda found: F.array_position(classes, found.license))
-    strictest = F.coalesce(F.element_at(classes, F.array_min(places).cast("int")), F.lit(NO_LICENSE))
+    strictest = F.element_at(classes, F.array_min(places).cast("int"))
+    overall = F.coalesce(strictest, F.lit(NO_LICENSE))
     found = spread(docs.select("doc_id", "text")).withColumn("findings", model.findings("text"))
-    return found.select("doc_id", strictest.alias("license"), "findings")
+    return found.select("doc_id", overall.alias("license"), "findings")
