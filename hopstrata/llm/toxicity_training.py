@@ -1,11 +1,12 @@
 """Learn a toxicity model from labelled documents: its lexicon, its exceptions and its scale."""
 
 import math
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from hopstrata.llm.lexicon import Term
@@ -16,11 +17,12 @@ from hopstrata.storage.workspace import scratch_table
 
 # A term is at least this many times as frequent in toxic documents as in clean ones.
 MIN_RATE_RATIO = 15
-STEM_LENGTHS = range(4, 9)
+STEM_LENGTHS = range(3, 9)
 MIN_WORDS_PER_STEM = 3
 
 _LONGEST_TERM = 40
 _SEED_EVIDENCE = 3
+_NEARLY_ALL = 0.9
 _COPY_HASHES = 3
 _PRIOR_STRENGTH = 0.3
 _FITTING_STEPS = 50
@@ -32,7 +34,7 @@ def train_toxicity_model(
     max_examples: int = 50_000,
     seeds: Collection[str] = INSULTS,
 ) -> ToxicityModel:
-    """Learn from the ``text`` of at most ``max_examples`` documents that ``labels`` calls ``toxic``.
+    """Learn from the ``text`` of at most ``max_examples`` documents with a ``toxic`` label.
 
     They are chosen by the hash of their ``doc_id``. Null labels are ignored and an id with several
     counts as toxic if one says so. Copies and near copies count once. Without examples of both
@@ -123,14 +125,24 @@ def _learn_terms(examples: DataFrame, seeds: Collection[str]) -> tuple[Term, ...
     gain = log_likelihood_gain(toxic, all_toxic) + log_likelihood_gain(clean, all_clean)
     leans = toxic / all_toxic >= MIN_RATE_RATIO * clean / all_clean
     is_seed = text.isin(*seeds) & ~F.col("stem")
+    found = candidates.where(is_seed | (leans & (gain > math.log(vocabulary)))).collect()
     terms = {(seed, False): 1.0 for seed in seeds}
-    for row in candidates.where(is_seed | (leans & (gain > math.log(10 * vocabulary)))).collect():
+    for row in _most_specific(found):
         key, count = (row.text, row.stem), row.in_toxic + row.in_clean
         prior = _SEED_EVIDENCE if key in terms else 0
         terms[key] = (row.in_toxic + prior) / (count + max(prior, 1))
     return tuple(Term(text, weight, stem) for (text, stem), weight in sorted(terms.items()))
 
 
+def _most_specific(terms: list[Row]) -> list[Row]:
+    """Leave out each stem that owes nearly all its evidence to one longer term."""
+    best_below = Counter()
+    for term in terms:
+        for length in range(len(term.text) + (not term.stem)):
+            best_below[term.text[:length]] = max(best_below[term.text[:length]], term.in_toxic)
+    return [t for t in terms if not t.stem or best_below[t.text] < _NEARLY_ALL * t.in_toxic]
+
+
 def _stems(words: DataFrame) -> DataFrame:
     """The summed counts of the beginnings that several words of several toxic texts share."""
     length = F.col("length")
