@@ -14,7 +14,7 @@ import numpy as np
 
 
 class Bins(NamedTuple):
-    """``count`` bins that each hold the ``items``, as (length, how many), with ``room`` to spare."""
+    """``count`` bins that each hold ``items``, as (length, how many), with ``room`` to spare."""
 
     items: tuple[tuple[int, int], ...]
     count: int
@@ -82,7 +82,8 @@ def _dominant(length: int, stock: np.ndarray, capacity: int) -> list[int] | None
     if most_that_fit > 2:
         return None
 
-    best_second = np.minimum(np.searchsorted(items, room - items, "right"), np.arange(len(items))) - 1
+    fit_beside = np.searchsorted(items, room - items, "right")
+    best_second = np.minimum(fit_beside, np.arange(len(items))) - 1
     if longest >= (items + items[best_second])[best_second >= 0].max():
         return [longest]
     if best_second[-1] < 0:

@@ -3,8 +3,8 @@
 Each turn becomes ``<|im_start|>role\\ntext<|im_end|>\\n``. No strings are joined: a task computes
 the length and place of every segment of a batch, and scatters the bytes into one Arrow buffer.
 
-Every ``<|`` in a role or text gets a backslash in its middle, as does every ``<\\|``, ``<\\\\|`` and
-so on. So no text can forge a marker, and taking one backslash out again restores it.
+Every ``<|`` in a role or text gets a backslash in its middle, as does every ``<\\|``, ``<\\\\|``
+and so on. So no text can forge a marker, and taking one backslash out again restores it.
 """
 
 from collections.abc import Collection

@@ -13,7 +13,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hopstrata.llm.arrays import code_points, lower_case_table, offsets_of, text_lists
+from hopstrata.llm.arrays import code_points, lower_case_table, text_lists
 from hopstrata.llm.rows import constant, text_or_empty
 from hopstrata.operators.partitioning import spread
 

@@ -1,8 +1,8 @@
 """Multi-index hashing within one shard of vectors (Norouzi, Punjani and Fleet, CVPR 2012).
 
 A code is split into ``SUBSTRINGS`` parts, and each part has its own hash table. If two codes differ
-in ``SUBSTRINGS * level + rest`` bits, then by the pigeonhole principle one of the first ``rest + 1``
-parts differs in at most ``level`` bits, or another in fewer. Probing just those keys therefore
+in ``SUBSTRINGS * level + rest`` bits, then by the pigeonhole principle one of the first ``rest +
+1`` parts differs in at most ``level`` bits, or another in fewer. Probing just those keys therefore
 retrieves every code within a Hamming radius.
 """
 

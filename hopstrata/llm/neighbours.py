@@ -69,7 +69,7 @@ class HashIndex:
         slack: float = 1.5,
         block_bytes: int = QUERY_BLOCK_BYTES,
     ) -> DataFrame:
-        """For each distinct query, the best rows found: ``query_id``, ``rank``, ``vec_id``, ``score``.
+        """Each distinct query's best rows: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         Rows with the query's own id are passed over; other repeated rows each count. Ties go to the
         smaller id. ``slack`` widens the radius by standard deviations: at 1.5, the last of the true
@@ -84,7 +84,8 @@ class HashIndex:
             in_block = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)) == number
             ids, vectors = (c.combine_chunks() for c in wanted.where(in_block).toArrow().columns)
             matrix = _matrix(vectors, dimensions)
-            block = spark.sparkContext.broadcast((ids.to_numpy(), matrix, encode(matrix, self.rotation)))
+            codes = encode(matrix, self.rotation)
+            block = spark.sparkContext.broadcast((ids.to_numpy(), matrix, codes))
             found = self.rows.mapInArrow(partial(_search_task, block, neighbours, slack), _FOUND)
             ranked = found.withColumn("rank", F.row_number().over(best_first))
             ranked.where(F.col("rank") <= neighbours).drop("query").write.parquet(folder)
@@ -121,8 +122,8 @@ class _Search:
     """One query and its best rows so far, the best first."""
 
     def __init__(self, own_id: int, vector: np.ndarray, code: np.ndarray, most: int, slack: float):
-        self.own_id, self.vector, self.code, self.most, self.slack = own_id, vector, code, most, slack
-        self.norm = np.linalg.norm(vector)
+        self.own_id, self.vector, self.code = own_id, vector, code
+        self.most, self.slack, self.norm = most, slack, np.linalg.norm(vector)
         self.ids, self.scores = np.empty(0, np.int64), np.empty(0)
 
     def visit(self, shard: _Shard) -> None:
@@ -150,7 +151,9 @@ def _search_task(
     block: Broadcast, neighbours: int, slack: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     ids, vectors, codes = block.value
-    searches = [_Search(*query, neighbours, slack) for query in zip(ids, vectors, codes, strict=True)]
+    searches = [
+        _Search(*query, neighbours, slack) for query in zip(ids, vectors, codes, strict=True)
+    ]
     for batch in batches:
         for first in range(0, len(batch), SHARD_ROWS):
             shard = _Shard(batch.slice(first, SHARD_ROWS), vectors.shape[1])
@@ -160,4 +163,6 @@ def _search_task(
     if len(query):
         found = np.concatenate([search.ids for search in searches])
         scores = np.concatenate([search.scores for search in searches])
-        yield pa.record_batch({"query": query, "query_id": ids[query], "vec_id": found, "score": scores})
+        yield pa.record_batch(
+            {"query": query, "query_id": ids[query], "vec_id": found, "score": scores}
+        )

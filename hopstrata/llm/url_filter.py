@@ -30,8 +30,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     A rule fits its host and all subdomains if the page's path starts with its own. The longest
     that fits is the page's ``rule`` and decides; among equals, allow wins. A page without a rule is
     blocked if an alias is, by its ``alias_rule``, and no alias is allowed. Otherwise it is allowed.
-    Aliases come from the pages' HTML and from the crawler's ``redirects`` (``url``, ``target``), and
-    need not be among the pages.
+    Aliases come from the pages' HTML and from the crawler's ``redirects`` (``url``, ``target``),
+    and need not be among the pages.
 
     A null URL or one without ``://`` has an empty host and path, no rule and no alias. Null HTML
     declares nothing. Repeated rows each get a row, and other columns are ignored.
@@ -78,8 +78,8 @@ def _longest_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
         F.coalesce("path", F.lit("")).alias("prefix"),
         (F.col("action") == ALLOW).alias("allows"),
     )
-    rule = F.concat("domain", "prefix")
-    depth, size = rules.agg(F.max(F.size(F.split("domain", r"\."))), F.sum(F.octet_length(rule))).first()
+    rule, names = F.concat("domain", "prefix"), F.size(F.split("domain", r"\."))
+    depth, size = rules.agg(F.max(names), F.sum(F.octet_length(rule))).first()
     domains = (F.substring_index("host", ".", -labels) for labels in range(1, (depth or 1) + 1))
     candidates = places.withColumn("domain", F.explode(F.array_distinct(F.array(*domains))))
     if (size or 0) <= MAX_BROADCAST_RULE_BYTES:

@@ -43,7 +43,9 @@ def address_of(url: Column) -> Column:
 def declared_targets(url: Column, html: Column) -> Column:
     """The absolute URLs that a page's canonical links and ``refresh`` redirects point to."""
     tags = F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(_POINTING_TAG))
-    targets = F.transform(F.array_remove(tags, ""), lambda tag: F.regexp_extract(tag, _TAG_TARGET, 1))
+    targets = F.transform(
+        F.array_remove(tags, ""), lambda tag: F.regexp_extract(tag, _TAG_TARGET, 1)
+    )
     return F.transform(
         F.array_distinct(F.array_remove(targets, "")),
         lambda target: resolve(url, F.replace(target, F.lit("&amp;"), F.lit("&"))),
@@ -58,7 +60,8 @@ def resolve(base: Column, reference: Column) -> Column:
 
     def descend(folders: Column, name: Column) -> Column:
         above = F.slice(folders, 1, F.greatest(F.size(folders) - 1, F.lit(1)))
-        return F.when(name == "..", above).when(name == ".", folders).otherwise(F.array_append(folders, name))
+        below = F.array_append(folders, name)
+        return F.when(name == "..", above).when(name == ".", folders).otherwise(below)
 
     relative_path = F.regexp_extract(reference, r"^[^?#]*", 0)
     folder = F.regexp_replace(path_of(base), r"/[^/]*\z", "")
