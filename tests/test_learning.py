@@ -36,7 +36,9 @@ def test_predicted_types_beat_guessing_the_commonest(spark):
 
 def test_a_rare_token_can_decide(spark):
     rows = spark.range(5000).selectExpr(
-        "'train' AS usage", "id < 10 OR id % 9 = 0 AS gone", "array(if(id < 10, 'rare', 'usual')) AS tokens"
+        "'train' AS usage",
+        "id < 10 OR id % 9 = 0 AS gone",
+        "array(if(id < 10, 'rare', 'usual')) AS tokens",
     )
     scored = with_probabilities(rows, "gone").selectExpr("tokens[0]", "probabilities[true] > 0.5")
     assert_same_rows(scored.distinct(), [("rare", True), ("usual", False)])

@@ -40,7 +40,7 @@ def test_scanning_pages_needs_no_shuffle_and_pushes_the_status_down(spark, odd_d
 
 def test_a_line_is_parsed_once_however_many_fields_are_used(spark, odd_dir):
     lines = usable_lines(LINES.read(spark, odd_dir), ("name", "city")).where("city > name")
-    assert physical_plan(lines).count("from_json") == 1
+    assert physical_plan(lines).count("from_json(ArrayType(MapType") == 1
 
 
 @pytest.mark.parametrize(
