@@ -2,8 +2,9 @@
 
 import json
 import os
+import re
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -20,8 +21,13 @@ from hopstrata.operators.partitioning import spread
 SEQUENCE_TOKENS = 2048
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_SLICE_BYTES = 2**21
-_MAX_REMEMBERED_WORDS = 300_000
+_SLICE_BYTES = 6 * 2**20
+_MAX_REMEMBERED_WORDS = 600_000
+
+# A byte-level tokenizer does not split such a word, and writes each invisible byte as U+0100 on.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-џ]+")
+_INVISIBLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+_BYTE_NAMES = {byte: 0x100 + place for place, byte in enumerate(_INVISIBLE_BYTES)}
 
 
 def token_pieces(
@@ -40,7 +46,7 @@ def token_pieces(
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = path.read_text("utf-8")
-    by_word = _never_looks_past_a_blank(json.loads(definition))
+    by_word = _splits_at_word_ends(json.loads(definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(definition)
@@ -73,49 +79,65 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, most: int) -
     )
 
 
-def _never_looks_past_a_blank(definition: dict) -> bool:
-    """Whether cutting a text between a word and the blank behind it changes none of its ids."""
-    splitter = definition["pre_tokenizer"] or {}
+def _splits_at_word_ends(definition: dict) -> bool:
+    """Whether cutting a text at its ``_word_ends`` changes none of its ids."""
+    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not (splitter["add_prefix_space"] or definition["normalizer"])
-        and not any(" " in t["content"] or t["rstrip"] for t in definition["added_tokens"])
+        and all(re.fullmatch(r"<[^\s.,]+>", t["content"]) and not t["rstrip"] for t in added)
     )
 
 
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """The offsets in UTF-8 behind a word, its full stop or comma, and a lone line break."""
+    lead, last, following = data[:-2], data[1:-1], data[2:]
+    # Neither visible ASCII nor a two-byte character from U+00C0 on is white space.
+    after_visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    is_end = np.zeros(len(data) + 1, bool)
+    is_end[2:-1] = after_visible & ((following == ord(" ")) | (following == ord("\n")))
+    is_end[2:-1] |= is_letter[1:-1] & ((following == ord(".")) | (following == ord(",")))
+    is_end[2:-1] |= is_end[1:-2] & (last == ord("\n")) & is_letter[2:]
+    return is_end
+
+
 class _Encoder:
     """Gives the ids of texts in one array, and the number of ids of each text."""
 
     def __init__(self, definition: str):
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.byte_names = [chr(_BYTE_NAMES.get(byte, byte)) for byte in range(256)]
         self.words = pa.array([], pa.large_string())
         self.ids, self.lengths = self.encode(self.words)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        found = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in found), "<u4")
-        return ids, np.fromiter(map(len, found), np.int64)
+    def encode(self, texts: pa.Array, are_words: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """A plain word goes straight to the tokenizer's model, which takes a third of the time."""
+        ids, lengths, tokenize = array("I"), array("q"), self.tokenizer.model.tokenize
+        for text in texts.to_pylist():
+            if are_words and _PLAIN_WORD.fullmatch(text):
+                spelled = text.encode().decode("latin-1").translate(self.byte_names)
+                own = [token.id for token in tokenize(spelled)]
+            else:
+                own = self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids.fromlist(own)
+            lengths.append(len(own))
+        return np.array(ids, "<u4"), np.array(lengths, np.int64)
 
     def encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The same result, but the tokenizer sees only the words that are new to this task."""
         data, text_offsets = string_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut = _word_ends(data)
         is_cut[text_offsets] = True
-        # Neither visible ASCII nor a two-byte character from U+00C0 on is white space.
-        last, lead = data[1:-1], data[:-2]
-        after_word = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
-        is_cut[2:-1] |= after_word & (data[2:] == 0x20)
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
 
         numbered = pc.dictionary_encode(pa.concat_arrays([self.words, words]))
         numbers = numbered.indices.to_numpy()[len(self.words) :]
-        new_ids, new_lengths = self.encode(numbered.dictionary[len(self.words) :])
+        new_ids, new_lengths = self.encode(numbered.dictionary[len(self.words) :], are_words=True)
         ids, lengths = np.append(self.ids, new_ids), np.append(self.lengths, new_lengths)
         if len(lengths) <= _MAX_REMEMBERED_WORDS:
             self.words, self.ids, self.lengths = numbered.dictionary, ids, lengths
