@@ -17,8 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hopstrata.llm.rows import constant_rows, repeat_rows, text_or_empty, with_rank
+from hopstrata.llm.rows import constant_rows, repeat_rows, text_or_empty, uniform, with_random_rank
 from hopstrata.operators.joins import join_on, salted_join
+from hopstrata.operators.ordering import with_running_total
 from hopstrata.operators.partitioning import spread
 from hopstrata.storage.workspace import scratch_table
 
@@ -35,9 +36,9 @@ def repeating_weights(pattern: Sequence[float]) -> Weigh:
     """Deal ``pattern`` out to the sources in code point order, with the null source last."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        listed = sources.withColumns({"all": F.lit(0), "unnamed": F.isnull("source")})
-        weight = F.lit(list(map(float, pattern)))[(F.col("rank") % len(pattern)).cast("int")]
-        ranked = with_rank(listed, ["all"], ["unnamed", "source"])
+        listed = sources.withColumns({"one": F.lit(1), "unnamed": F.isnull("source")})
+        weight = F.lit(list(map(float, pattern)))[((F.col("place") - 1) % len(pattern)).cast("int")]
+        ranked = with_running_total(listed, ["one"], ["unnamed", "source"], "one", "place")
         return ranked.select(*sources.columns, weight.alias("weight"))
 
     return weigh
@@ -90,8 +91,7 @@ class Mixture:
         classes = scratch_table(sized.groupBy("source", "size").agg(F.count("*").alias("docs")))
         sources = self._balance(classes, self._targets(classes))
         rated = join_on(classes, sources, ["source"]).withColumn("rate", self._rate())
-        drawn = sized.withColumn("draw", F.xxhash64("key"))
-        ranked = with_rank(drawn, ["source", "size"], ["draw", "key"])
+        ranked = with_random_rank(sized, ["source", "size"], uniform("key"))
         gets_extra = (F.col("rank") < F.col("extra")).cast("long")
         decided = salted_join(ranked, _round_to_copies(rated), ["source", "size"])
         return decided.withColumn("copies", F.floor("rate") + gets_extra)

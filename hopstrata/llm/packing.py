@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopstrata.llm.bin_packing import Bins, plan_bins
-from hopstrata.llm.rows import with_rank
+from hopstrata.llm.rows import uniform, with_random_rank
 from hopstrata.llm.tokens import SEQUENCE_TOKENS
 from hopstrata.session import literal_rows
 from hopstrata.storage.workspace import scratch_table
@@ -33,12 +33,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length between 1 and {capacity}")
 
-    drawn = pieces.select(length, F.struct("*").alias("row"))
-    drawn = drawn.withColumn("draw", F.xxhash64(F.col("row").cast("string")))
+    wrapped = pieces.select(length, F.struct("*").alias("row"))
     # A few patterns for each length, each with fewer than sqrt(2 * capacity) different lengths.
     slots = literal_rows(pieces.sparkSession, _slots(plan_bins(counts, capacity)), _SLOTS)
     return (
-        with_rank(drawn, ["length"], ["draw"])
+        with_random_rank(wrapped, ["length"], uniform(F.col("row").cast("string")))
         .join(F.broadcast(slots), "length")
         .withColumn("slot", F.col("rank") - F.col("first_rank"))
         .where("slot >= 0 AND slot < slots")

@@ -3,11 +3,11 @@
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hopstrata.operators.ordering import with_running_total
+from hopstrata.operators.partitioning import task_count
 from hopstrata.storage.workspace import scratch_table
 
 # For rows of a few numbers, a hash table of about 50 MB.
@@ -39,10 +39,36 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
-def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add the ``rank`` of each row in its group, from 0. A hot group is spread over tasks."""
-    counted = with_running_total(rows.withColumn("_one", F.lit(1)), keys, order, "_one", "rank")
-    return counted.withColumn("rank", F.col("rank") - 1).drop("_one")
+def uniform(*columns: Column | str) -> Column:
+    """A number from 0 to 1 that looks random but depends only on the values of ``columns``."""
+    return F.xxhash64(*columns) / 2.0**64 + 0.5
+
+
+def draw_limit(bound: int, population: int) -> float:
+    """A ``uniform`` value that at least ``bound`` of so many stay under, with a margin for luck."""
+    return (1.2 * bound + 50) / max(population, 1)
+
+
+def hash_sample(rows: DataFrame, by: Sequence[str], bound: int) -> DataFrame:
+    """Store the at most ``bound`` rows with the lowest hash of ``by``. Few others are shuffled."""
+    likely = rows.where(uniform(*by) <= draw_limit(bound, rows.count()))
+    return scratch_table(likely.orderBy(uniform(*by)).limit(bound))
+
+
+def with_random_rank(rows: DataFrame, keys: Sequence[str], draw: Column) -> DataFrame:
+    """Add the ``rank`` of each row in its group, from 0, in order of a ``uniform`` draw.
+
+    Every group is cut into one range of the draw for each task, so the largest is spread as evenly
+    as any other. A range starts where the counts of those before it end. ``rows`` is read twice.
+    """
+    in_range = F.floor(F.col("_draw") * task_count(rows.sparkSession)).alias("range")
+    cell = F.struct(F.struct(*keys).alias("group"), in_range)
+    drawn = rows.withColumn("_draw", draw).withColumn("_cell", cell)
+    so_far = F.sum("count").over(Window.partitionBy("_cell.group").orderBy("_cell.range"))
+    starts = drawn.groupBy("_cell").count().select("_cell", (so_far - F.col("count")).alias("rank"))
+    place = F.row_number().over(Window.partitionBy("_cell").orderBy("_draw")) - 1
+    ranked = drawn.join(starts, "_cell").withColumn("rank", F.col("rank") + place)
+    return ranked.drop("_cell", "_draw")
 
 
 def repeat_rows(rows: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
