@@ -18,7 +18,7 @@ from hopstrata.llm.licenses import (
     log_sum_exp,
     paragraph_words,
 )
-from hopstrata.llm.rows import constant, constant_rows
+from hopstrata.llm.rows import constant, constant_rows, hash_sample
 from hopstrata.storage.workspace import scratch_table
 
 # Each notice is seen as it is and in damaged variants, the last of which calibrates.
@@ -71,10 +71,8 @@ def _background(docs: DataFrame, bound: int, templates: dict[str, list[list[str]
     every = constant([t for own in templates.values() for t in own], "array<array<string>>")
     has_template = F.exists(every, lambda grams: F.size(F.array_except(grams, "grams")) == 0)
     return (
-        docs.select("text", F.xxhash64("text").alias("draw"))
-        .orderBy(draw)
-        .limit(bound)
-        .select(draw, paragraph_words("text").alias("paragraphs"))
+        hash_sample(docs.select("doc_id", "text"), ["doc_id", "text"], bound)
+        .select(F.xxhash64("text").alias("draw"), paragraph_words("text").alias("paragraphs"))
         .select(draw, paragraphs[F.pmod(draw, F.size(paragraphs)).cast("int")].alias("words"))
         # As a generator, the splitting is not repeated inside the filter.
         .select(draw, F.explode(F.array("words")).alias("words"))
