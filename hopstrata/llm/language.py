@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopstrata.llm.arrays import code_points, lower_case_table, text_lists
-from hopstrata.llm.rows import constant, text_or_empty
+from hopstrata.llm.rows import constant, draw_limit, text_or_empty, uniform
 from hopstrata.operators.partitioning import spread
 
 UNDETERMINED = "und"
@@ -174,11 +174,10 @@ def _examples(labelled: DataFrame, distinct_texts: dict[str, int], bound: int) -
             columns = zip(*map(counter.count, texts), strict=True)
             yield pa.StructArray.from_arrays(list(map(pa.array, columns)), ["features", "counts"])
 
-    # The margin covers the error of the estimate and the luck of the draw.
-    shares = {language: (1.2 * bound + 50) / n for language, n in distinct_texts.items()}
+    shares = {language: draw_limit(bound, n) for language, n in distinct_texts.items()}
     share = constant(shares, "map<string,double>")[F.col("lang")]
     return (
-        labelled.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
+        labelled.withColumn("draw", uniform("text"))
         .where(F.col("draw") <= share)
         .distinct()
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))

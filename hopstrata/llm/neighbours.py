@@ -23,6 +23,7 @@ from hopstrata.llm.multi_index import (
     hamming_radius,
     learn_rotation,
 )
+from hopstrata.llm.rows import hash_sample
 from hopstrata.storage.workspace import new_folder, scratch_table
 
 SHARD_ROWS = 16_384
@@ -51,7 +52,7 @@ class HashIndex:
         usable = _usable(vectors)
         dimensions = usable.agg(F.max(F.size("embedding"))).first()[0] or 1
         usable = _resized(usable, dimensions)
-        sample = usable.orderBy(F.xxhash64("vec_id", "embedding")).limit(training_rows).toArrow()
+        sample = hash_sample(usable, usable.columns, training_rows).toArrow()
         matrix = _matrix(sample["embedding"].combine_chunks(), dimensions)
         rotation = learn_rotation(matrix if len(matrix) else np.ones((1, dimensions)))
 
@@ -76,7 +77,7 @@ class HashIndex:
         neighbours is found with a chance of over 93% and nearer ones with more.
         """
         spark, dimensions = queries.sparkSession, len(self.rotation)
-        wanted = scratch_table(_resized(_usable(queries), dimensions).distinct())
+        wanted = scratch_table(_usable(_resized(_usable(queries), dimensions)).distinct())
         blocks = -(-wanted.count() * 8 * (dimensions + 2 * neighbours) // block_bytes)
         best_first = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
         folders = [new_folder(spark, "neighbours") for _ in range(blocks)]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from hopstrata.llm.lexicon import Term
-from hopstrata.llm.rows import text_or_empty
+from hopstrata.llm.rows import hash_sample, text_or_empty
 from hopstrata.llm.toxicity import INSULTS, ToxicityModel
 from hopstrata.operators.partitioning import spread
 from hopstrata.storage.workspace import scratch_table
@@ -55,14 +55,8 @@ def _words(text: str) -> Column:
 
 def _examples(docs: DataFrame, labels: DataFrame, bound: int) -> DataFrame:
     """The chosen texts with ``toxic``, from one scan of the corpus that shuffles none of it."""
-    chosen = (
-        labels.select("doc_id", "toxic")
-        .dropna()
-        .groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(bound)
-    )
+    judged = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna().groupBy("doc_id")
+    chosen = hash_sample(judged.agg(F.max("toxic").alias("toxic")), ["doc_id"], bound)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     one_each = spread(texts, "doc_id").groupBy("doc_id", "toxic")
     return scratch_table(one_each.agg(text_or_empty(F.min("text")).alias("text")))
