@@ -11,7 +11,7 @@ from hopstrata.operators.partitioning import task_count
 from hopstrata.storage.workspace import scratch_table
 
 # For rows of a few numbers, a hash table of about 50 MB.
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS = 250_000
 _COPIES_PER_ARRAY = 10_000
 
 
