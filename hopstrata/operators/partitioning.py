@@ -93,10 +93,11 @@ def hot_keys(
     heaviest = (
         rows.select(key_hash(keys).alias("hash"), merger.alias("merger"))
         .groupBy("merger")
-        .agg(F.expr(f"approx_top_k(hash, {size}, {size}) AS frequent"))
-        .select(F.inline("frequent"))
-        .groupBy("item")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.expr(f"approx_top_k_accumulate(hash, {size}) AS sketch"))
+        # With a key, a task that has no sketch passes none on; an empty one cannot be combined.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {size}) AS sketch"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {size}))")
         .where(F.col("count") > limit)
     )
     return {key: -(-count // limit) for key, count in heaviest.collect()}
