@@ -4,12 +4,11 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
@@ -21,14 +20,18 @@ from hopstrata.operators.partitioning import spread
 SEQUENCE_TOKENS = 2048
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_SLICE_BYTES = 6 * 2**20
-_MAX_REMEMBERED_WORDS = 600_000
+_SLICE_BYTES = 1_500_000
+_MAX_REMEMBERED_WORDS = 500_000
+_LONGEST_REMEMBERED = 40
 
 # A byte-level tokenizer does not split such a word, and writes each invisible byte as U+0100 on.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-џ]+")
 _INVISIBLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
 _BYTE_NAMES = {byte: 0x100 + place for place, byte in enumerate(_INVISIBLE_BYTES)}
 
+# The bytes that a white-space character can end in.
+_SPACE_ENDINGS = [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()]
+
 
 def token_pieces(
     docs: DataFrame,
@@ -93,8 +96,8 @@ def _splits_at_word_ends(definition: dict) -> bool:
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """The offsets in UTF-8 behind a word, its full stop or comma, and a lone line break."""
     lead, last, following = data[:-2], data[1:-1], data[2:]
-    # Neither visible ASCII nor a two-byte character from U+00C0 on is white space.
-    after_visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    # No two-byte character from U+00C0 on is white space, whatever it ends in.
+    after_visible = ~np.isin(np.arange(256), _SPACE_ENDINGS)[last] | ((lead >= 0xC3) & (lead <= 0xDF))
     is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
     is_end = np.zeros(len(data) + 1, bool)
     is_end[2:-1] = after_visible & ((following == ord(" ")) | (following == ord("\n")))
@@ -111,21 +114,11 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.byte_names = [chr(_BYTE_NAMES.get(byte, byte)) for byte in range(256)]
-        self.words = pa.array([], pa.large_string())
-        self.ids, self.lengths = self.encode(self.words)
+        self.tokenize_word = self.tokenizer.model.tokenize
+        self.remembered: dict[str, bytes] = {}
 
-    def encode(self, texts: pa.Array, are_words: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """A plain word goes straight to the tokenizer's model, which takes a third of the time."""
-        ids, lengths, tokenize = array("I"), array("q"), self.tokenizer.model.tokenize
-        for text in texts.to_pylist():
-            if are_words and _PLAIN_WORD.fullmatch(text):
-                spelled = text.encode().decode("latin-1").translate(self.byte_names)
-                own = [token.id for token in tokenize(spelled)]
-            else:
-                own = self.tokenizer.encode(text, add_special_tokens=False).ids
-            ids.fromlist(own)
-            lengths.append(len(own))
-        return np.array(ids, "<u4"), np.array(lengths, np.int64)
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return _joined(map(self._text_ids, texts.to_pylist()))
 
     def encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The same result, but the tokenizer sees only the words that are new to this task."""
@@ -135,13 +128,30 @@ class _Encoder:
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
 
-        numbered = pc.dictionary_encode(pa.concat_arrays([self.words, words]))
-        numbers = numbered.indices.to_numpy()[len(self.words) :]
-        new_ids, new_lengths = self.encode(numbered.dictionary[len(self.words) :], are_words=True)
-        ids, lengths = np.append(self.ids, new_ids), np.append(self.lengths, new_lengths)
-        if len(lengths) <= _MAX_REMEMBERED_WORDS:
-            self.words, self.ids, self.lengths = numbered.dictionary, ids, lengths
-
+        numbered, known = words.dictionary_encode(), self.remembered.get
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        ids, lengths = _joined(known(word) or self._word_ids(word) for word in distinct)
+        numbers = numbered.indices.to_numpy()
         per_word = lengths.take(numbers)
         per_text = np.diff(offsets_of(per_word)[np.searchsorted(cuts, text_offsets)])
         return ids.take(ranges(offsets_of(lengths).take(numbers), per_word)), per_text
+
+    def _text_ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _word_ids(self, word: str) -> bytes:
+        """A plain word goes straight to the tokenizer's model, which takes a third of the time."""
+        if _PLAIN_WORD.fullmatch(word):
+            spelled = word.encode().decode("latin-1").translate(self.byte_names)
+            ids = array("I", [token.id for token in self.tokenize_word(spelled)]).tobytes()
+        else:
+            ids = self._text_ids(word)
+        if len(word) <= _LONGEST_REMEMBERED and len(self.remembered) < _MAX_REMEMBERED_WORDS:
+            self.remembered[word] = ids
+        return ids
+
+
+def _joined(encoded: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    encoded = list(encoded)
+    ids = np.frombuffer(b"".join(encoded), np.uint32).astype("<u4", copy=False)
+    return ids, np.fromiter(map(len, encoded), np.int64) // ids.itemsize
