@@ -26,6 +26,7 @@ FEATURES = 2**_FEATURE_BITS
 MAX_CENTROIDS = 1024
 _MIN_EXAMPLES_PER_CENTROID = 25
 _CLUSTERING_PASSES = 8
+_BLOCK_CHARACTERS = 2**18
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _LETTER = regex.compile(r"\p{L}")
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
@@ -49,7 +50,7 @@ class LanguageModel:
         """The nearest language ``lang_pred``, its cosine ``score`` and whether it is ``rejected``.
 
         Ties go to the first language. A null text or one without a letter is ``und``, has score 0
-        and is rejected; so is every text if no language was learned.
+        and is rejected. If no language was learned, the other texts are ``und`` too, but stay.
         """
 
         @F.arrow_udf("struct<lang_pred: string, score: double, rejected: boolean>")
@@ -66,7 +67,7 @@ class LanguageModel:
         self, features: np.ndarray, counts: np.ndarray, best_cosines: np.ndarray
     ) -> tuple[str, float, bool]:
         if not len(features) or not self.languages:
-            return UNDETERMINED, 0.0, True
+            return UNDETERMINED, 0.0, not len(features)
         cosines = _unit_weights(features, counts, self.idf) @ self.centroids.take(features, axis=0)
         nearest = cosines.argmax()
         distance = 1 - cosines[nearest] / best_cosines[nearest, len(features) - 1]
@@ -132,14 +133,26 @@ class _GramCounter:
         """The hashed n-grams of a text and their counts, with one blank around each word."""
         if not _LETTER.search(text):
             return np.empty(0, np.int32), np.empty(0, np.int64)
-        letters = self.letters.take(code_points(f" {text} "))
-        is_letter = letters != 0
-        letters = letters.compress(np.concatenate([[True], is_letter[1:] | is_letter[:-1]])) + 1
-        grams = [letters * _MULTIPLIER]
-        for skip in range(1, LONGEST_GRAM):
-            grams.append((grams[-1][:-1] + letters[skip:]) * _MULTIPLIER)
-        features = (np.concatenate(grams) >> (32 - _FEATURE_BITS)).view(np.int32)
-        return np.unique(features, return_counts=True)
+        blocks = self._hashed_grams(padded := f" {text} ")
+        if len(padded) <= _BLOCK_CHARACTERS:
+            return np.unique(next(blocks), return_counts=True)
+        counts = sum(np.bincount(features, minlength=FEATURES) for features in blocks)
+        return np.int32(np.flatnonzero(counts)), counts[counts > 0]
+
+    def _hashed_grams(self, text: str) -> Iterator[np.ndarray]:
+        """The n-grams that end in each block of the text, so that no work array grows with it."""
+        carried = np.empty(0, np.uint32)
+        for start in range(0, len(text), _BLOCK_CHARACTERS):
+            block = code_points(text[start : start + _BLOCK_CHARACTERS])
+            letters = np.concatenate([carried, self.letters.take(block)])
+            is_letter = letters != 0
+            letters = letters.compress(np.concatenate([[True], is_letter[1:] | is_letter[:-1]]))
+            grams = [(letters + 1) * _MULTIPLIER]
+            for skip in range(1, LONGEST_GRAM):
+                grams.append((grams[-1][:-1] + letters[skip:] + 1) * _MULTIPLIER)
+            new = [own[max(len(carried) - skip, 0) :] for skip, own in enumerate(grams)]
+            yield (np.concatenate(new) >> (32 - _FEATURE_BITS)).view(np.int32)
+            carried = letters[1 - LONGEST_GRAM :]
 
 
 def _unit_weights(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:

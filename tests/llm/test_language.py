@@ -57,9 +57,15 @@ def test_held_out_and_null_languages_are_never_learned(spark, tmp_path):
     assert len(found) == len(rows) and {row["lang_pred"] for row in found} == {"en", "und"}
 
 
-def test_without_examples_every_text_is_undetermined(spark):
+def test_a_text_is_scored_the_same_in_blocks(spark, model, monkeypatch):
+    docs = documents(spark, [f"The thing,  is in there. {prose(n, n)}  " for n in range(30)])
+    whole = tuples(identify_languages(docs, model))
+    monkeypatch.setattr("hopstrata.llm.language._BLOCK_CHARACTERS", 3)
+    assert_same_rows(identify_languages(docs, model), whole)
+
+
+def test_without_examples_no_text_with_a_letter_is_rejected(spark):
     untrained = train_language_model(documents(spark, []))
-    assert tuples(
-        identify_languages(documents(spark, ["text"]), untrained)
-    ) == [(0, "und", 0, True)]
+    found = identify_languages(documents(spark, ["text", "42"]), untrained)
+    assert_same_rows(found, [(0, "und", 0.0, False), (1, "und", 0.0, True)])
     assert tuples(identify_languages(documents(spark, []), untrained)) == []
