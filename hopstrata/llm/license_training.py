@@ -19,7 +19,7 @@ from hopstrata.llm.licenses import (
     paragraph_words,
 )
 from hopstrata.llm.rows import constant, constant_rows, hash_sample
-from hopstrata.storage.workspace import scratch_table
+from hopstrata.storage.workspace import scratch_table, short_lived_scratch
 
 # Each notice is seen as it is and in damaged variants, the last of which calibrates.
 _VARIANTS = 5
@@ -42,11 +42,12 @@ def train_license_model(docs: DataFrame, background_documents: int = 2000) -> Li
         F.monotonically_increasing_id().alias("number"),
         F.flatten(paragraph_words("text")).alias("words"),
     )
-    background = scratch_table(_background(docs, background_documents, templates))
-    examples = scratch_table(_examples(notices, background).coalesce(1))
     calibrating = F.col("variant") == _VARIANTS - 1
-    weights, intercepts = _fit(examples.where(~calibrating), _vocabulary(notices))
-    return _calibrate(LicenseModel(weights, intercepts, templates), examples.where(calibrating))
+    with short_lived_scratch(spark):
+        background = scratch_table(_background(docs, background_documents, templates))
+        examples = scratch_table(_examples(notices, background).coalesce(1))
+        model = LicenseModel(*_fit(examples.where(~calibrating), _vocabulary(notices)), templates)
+        return _calibrate(model, examples.where(calibrating))
 
 
 def _templates(spark: SparkSession) -> dict[str, list[list[str]]]:

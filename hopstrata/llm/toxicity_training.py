@@ -13,7 +13,7 @@ from hopstrata.llm.lexicon import Term
 from hopstrata.llm.rows import hash_sample, text_or_empty
 from hopstrata.llm.toxicity import INSULTS, ToxicityModel
 from hopstrata.operators.partitioning import spread
-from hopstrata.storage.workspace import scratch_table
+from hopstrata.storage.workspace import scratch_table, short_lived_scratch
 
 # A term is at least this many times as frequent in toxic documents as in clean ones.
 MIN_RATE_RATIO = 15
@@ -27,6 +27,9 @@ _COPY_HASHES = 3
 _PRIOR_STRENGTH = 0.3
 _FITTING_STEPS = 50
 
+# Whatever the labels say, a text without hits scores about 0.1 at most and no hit lowers a score.
+_COEFFICIENT_BOUNDS = ((-np.inf, 0, 0), (-2.2, np.inf, np.inf))
+
 
 def train_toxicity_model(
     docs: DataFrame,
@@ -40,13 +43,14 @@ def train_toxicity_model(
     counts as toxic if one says so. Copies and near copies count once. Without examples of both
     kinds the model has just the ``seeds`` and its default scale.
     """
-    examples = _without_copies(_examples(docs, labels, max_examples))
     model = ToxicityModel(tuple(map(Term, seeds)))
-    if examples.select("toxic").distinct().count() < 2:
-        return model
-    model = replace(model, terms=_learn_terms(examples, seeds))
-    model = replace(model, harmless=_harmless_neighbours(examples, model))
-    return replace(model, coefficients=_fit_scale(examples, model))
+    with short_lived_scratch(docs.sparkSession):
+        examples = _without_copies(_examples(docs, labels, max_examples))
+        if examples.select("toxic").distinct().count() < 2:
+            return model
+        model = replace(model, terms=_learn_terms(examples, seeds))
+        model = replace(model, harmless=_harmless_neighbours(examples, model))
+        return replace(model, coefficients=_fit_scale(examples, model))
 
 
 def _words(text: str) -> Column:
@@ -174,4 +178,4 @@ def _fit_scale(examples: DataFrame, model: ToxicityModel) -> tuple[float, float,
         curvature = (features.T * count * scores * (1 - scores)) @ features
         step = np.linalg.solve(curvature + _PRIOR_STRENGTH * np.eye(len(prior)), slope)
         coefficients = coefficients - step / max(1, np.abs(step).max())
-    return tuple(coefficients.tolist())
+    return tuple(np.clip(coefficients, *_COEFFICIENT_BOUNDS).tolist())

@@ -117,6 +117,12 @@ def test_stems_and_harmless_neighbours_are_learned_but_not_the_words_of_copies(s
     assert [len(row["hits"]) for row in found] == [2, 0, 0] and found[0]["score"] > THRESHOLD
 
 
+def test_labels_that_no_term_explains_do_not_make_every_text_toxic(spark):
+    docs = documents(spark, [prose(number, 30) for number in range(60)])
+    labels = frame(spark, LABELS, [{"doc_id": n, "toxic": int(n % 3 > 0)} for n in range(60)])
+    assert drop_toxic(docs, train_toxicity_model(docs, labels)).count() == 60
+
+
 def test_held_out_labels_are_never_learned(spark, tmp_path):
     docs, labels = labelled_corpus()
     held_out = [row for row in labels if crc32(str(row["doc_id"]).encode()) % 4 == 2]
