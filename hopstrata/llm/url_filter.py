@@ -16,7 +16,8 @@ from hopstrata.operators.joins import salted_join
 from hopstrata.storage.workspace import scratch_table
 
 ALLOW, BLOCK = "allow", "block"
-MAX_BROADCAST_RULE_BYTES = 16 * 2**20
+MAX_BROADCAST_RULE_BYTES = 48 * 2**20
+_BYTES_PER_ENTRY = 150
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -72,20 +73,27 @@ def _place(url: Column) -> Column:
 
 
 def _longest_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each distinct place that some rule fits, with the longest ``rule`` and if it ``allows``."""
+    """Each distinct place that some rule fits, with the longest ``rule`` and if it ``allows``.
+
+    A path is looked up once for each length that its domain's rules have, not once for each rule.
+    """
     rules = rules.where(F.col("action").isin(ALLOW, BLOCK) & (F.col("host") != "")).select(
         F.lower("host").alias("domain"),
         F.coalesce("path", F.lit("")).alias("prefix"),
         (F.col("action") == ALLOW).alias("allows"),
     )
     rule, names = F.concat("domain", "prefix"), F.size(F.split("domain", r"\."))
-    depth, size = rules.agg(F.max(names), F.sum(F.octet_length(rule))).first()
+    count, depth, size = rules.agg(F.count("*"), F.max(names), F.sum(F.octet_length(rule))).first()
     domains = (F.substring_index("host", ".", -labels) for labels in range(1, (depth or 1) + 1))
-    candidates = places.withColumn("domain", F.explode(F.array_distinct(F.array(*domains))))
-    if (size or 0) <= MAX_BROADCAST_RULE_BYTES:
-        paired = candidates.join(F.broadcast(rules), "domain")
-    else:
-        paired = salted_join(candidates, rules, ["domain"])
+
+    def joined(rows: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame:
+        if (size or 0) + count * _BYTES_PER_ENTRY <= MAX_BROADCAST_RULE_BYTES:
+            return rows.join(F.broadcast(lookup), list(keys))
+        return salted_join(rows, lookup, keys)
+
+    lengths = rules.select("domain", F.length("prefix").alias("length")).distinct()
+    by_domain = places.withColumn("domain", F.explode(F.array_distinct(F.array(*domains))))
+    cut = joined(by_domain, lengths, "domain").withColumn("prefix", F.left("path", "length"))
     longest = F.max(F.struct(F.length(rule), "allows", rule.alias("rule"))).alias("longest")
-    fitting = paired.where(F.startswith("path", "prefix")).groupBy(*places.columns).agg(longest)
+    fitting = joined(cut, rules, "domain", "prefix").groupBy(*places.columns).agg(longest)
     return fitting.select(*places.columns, "longest.rule", "longest.allows")
