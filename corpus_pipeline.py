@@ -13,7 +13,7 @@ from hopstrata.llm.simhash import drop_near_duplicates
 from hopstrata.llm.tables import DOCUMENTS, LABELS
 from hopstrata.llm.toxicity import drop_toxic
 from hopstrata.llm.toxicity_training import train_toxicity_model
-from hopstrata.storage.workspace import scratch_table
+from hopstrata.storage.workspace import new_folder, short_lived_scratch
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,6 +54,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents. Each result is stored in the shared folder and reread."""
     docs = DOCUMENTS.read(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with short_lived_scratch(spark):
+            result, folder = stage(spark, docs, sf_dir), new_folder(spark, name)
+            result.write.parquet(folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
     return docs
