@@ -1,3 +1,3 @@
 """A bronze, silver and gold data lake for a brewery directory, built on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -1,12 +1,12 @@
 """Equi-joins in which null is a key value, with a variant for keys that may be hot."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopstrata.operators.partitioning import hot_keys, key_hash
-from hopstrata.session import literal_rows
 
 
 def join_on(
@@ -49,7 +49,9 @@ def salted_join(
     if not hot:
         return join_on(rows, lookup, keys, how)
     # No more pairs of numbers than the sketch of hot keys holds.
-    salts = F.broadcast(literal_rows(rows.sparkSession, hot.items(), "_hash long, _salts long"))
+    listed = json.dumps([{"_hash": key, "_salts": tasks} for key, tasks in hot.items()])
+    pairs = F.from_json(F.lit(listed), "array<struct<_hash: long, _salts: long>>")
+    salts = F.broadcast(rows.sparkSession.range(0, 1, numPartitions=1).select(F.inline(pairs)))
     salt_count = F.coalesce("_salts", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
