@@ -4,8 +4,8 @@ Each document gets a rate: how often it is taken on average. Of all rates up to
 every source's word target, balancing picks those with the least relative entropy to taking each
 document once (Hainmueller, "Entropy balancing for causal effects", 2012). They have the form
 ``min(limit, exp(tilt * size))``, with one Lagrange multiplier ``tilt`` for each source, so the
-fewest documents are disturbed and long ones move most. Newton's method finds the multipliers that
-minimise the convex dual, and the rates are then rounded to whole copies.
+rates of long documents move most. Newton's method finds the multipliers that minimise the convex
+dual, and the rates are then rounded to whole copies.
 
 The texts are read once. All later steps work on the number of documents of each size in a source.
 """

@@ -1,8 +1,9 @@
 """Source mixing against its defining conditions. All texts are made up for the tests."""
 
 import math
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -52,6 +53,19 @@ def test_the_sources_reach_their_targets_with_tilted_rates_and_without_python(sp
     )
 
 
+def test_many_tiny_uneven_sources_miss_by_half_a_document_at_most(spark):
+    rng, sources = random.Random(1), defaultdict(list)
+    texts = ("w " * int(rng.lognormvariate(3, 2)) for _ in range(3000))
+    rows = [{"doc_id": 1, "text": text, "source": str(rng.randrange(800))} for text in texts]
+    plan = dicts(STANDARD_MIXTURE.plan(documents(spark, rows)))
+    assert_same_rows([tuple(row.values())[:4] for row in plan], expected_targets(rows))
+    for row in plan:
+        sources[row["source"], row["target"]].append(row)
+    for (_, target), own in sources.items():
+        miss = abs(sum(row["taken"] for row in own) - target)
+        assert miss <= max(row["size"] for row in own) / 2 + 0.5
+
+
 def test_odd_rows_are_taken_as_planned_in_any_order(spark):
     rows = odd_documents()
     plan = dicts(STANDARD_MIXTURE.plan(documents(spark, rows)))
