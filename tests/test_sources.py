@@ -113,11 +113,14 @@ def test_each_rejected_page_is_reported_with_its_reason(spark, tmp_path, caplog)
 
 
 def test_array_files_are_read_as_text_unless_a_type_is_given(spark, tmp_path):
-    content = json.dumps([{"postal_code": "04101", "phone": 5550100, "latitude": 0.5}], indent=4)
+    content = json.dumps(
+        [{"postal_code": "04101", "phone": 5550100, "latitude": 0.5, "tags": [1]}], indent=4
+    )
     (tmp_path / "day.json").write_text(content.replace("0.5", "0.50"))
     table = read_json_arrays(spark, str(tmp_path)).select("postal_code", "phone", "latitude", "id")
     assert tuples(table) == [("04101", "5550100", "0.50", None)]
     assert tuples(read_json_arrays(spark, str(tmp_path), "latitude double")) == [(0.5,)]
+    assert tuples(read_json_arrays(spark, str(tmp_path), "tags array<int>")) == [([1],)]
 
     (tmp_path / "cut.json").write_text(content[:-9])
     with pytest.raises(PySparkException, match="cut.json is not a whole JSON array"):
