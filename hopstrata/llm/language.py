@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopstrata.llm.arrays import code_points, lower_case_table, text_lists
-from hopstrata.llm.rows import constant, draw_limit, text_or_empty, uniform
-from hopstrata.operators.partitioning import spread
+from hopstrata.llm.rows import constant, draw_limit, for_python, text_or_empty, uniform
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 3
@@ -94,7 +93,7 @@ def train_language_model(
     if len(distinct_texts) > most_languages:
         raise ValueError(f"Over {most_languages} languages; use fewer centroids for each")
 
-    idf = _inverse_document_frequencies(spread(labelled.select("text")))
+    idf = _inverse_document_frequencies(for_python(labelled.select("text")))
 
     def fit(examples: pa.Table) -> pa.Table:
         grams = examples.sort_by("draw")["grams"]
@@ -116,13 +115,13 @@ def train_language_model(
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The ``doc_id`` and prediction of each row, repeated or not, from its ``text`` alone."""
-    texts = spread(docs.select("doc_id", "text"))
+    texts = for_python(docs.select("doc_id", "text"))
     return texts.withColumn("found", model.predict("text")).select("doc_id", "found.*")
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows that the model does not reject, with all their columns."""
-    return spread(docs).where(~model.predict("text")["rejected"])
+    return for_python(docs).where(~model.predict("text")["rejected"])
 
 
 class _GramCounter:

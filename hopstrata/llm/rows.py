@@ -7,13 +7,28 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hopstrata.operators.partitioning import task_count
+from hopstrata.operators.partitioning import spread, task_count
 from hopstrata.storage.workspace import scratch_table
 
 # For rows of a few numbers, a hash table of about 50 MB.
 MAX_BROADCAST_ROWS = 250_000
 _COPIES_PER_ARRAY = 10_000
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 3_000_000
+
+
+def for_python(texts: DataFrame) -> DataFrame:
+    """Get texts ready for Python tasks: on all cores, and in small batches.
+
+    A batch is buffered several times outside the JVM's heap, and Spark's default lets one of long
+    texts grow to tens of megabytes. So this lowers that default, unless the session has its own.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(ARROW_BATCH_SETTING, None) is None:
+        settings.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    return spread(texts)
+
 
 def text_or_empty(text: Column | str) -> Column:
     """Null becomes the empty text, and bytes that are not UTF-8 the replacement character."""

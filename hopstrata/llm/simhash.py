@@ -11,9 +11,8 @@ from xxhash import xxh64_intdigest
 
 from hopstrata.llm.bk_forest import hamming_links
 from hopstrata.llm.graph import smallest_reachable, with_root
-from hopstrata.llm.rows import repeat_rows
+from hopstrata.llm.rows import for_python, repeat_rows
 from hopstrata.operators.joins import salted_join
-from hopstrata.operators.partitioning import spread
 from hopstrata.storage.workspace import scratch_table
 
 SHINGLE_WORDS = 3
@@ -76,7 +75,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     Only distinct fingerprints are searched, so any number of exact copies costs as much as one.
     """
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
-    texts = spread(docs.select("doc_id", "text"))
+    texts = for_python(docs.select("doc_id", "text"))
     rows = scratch_table(texts.select(_row_key().alias("key"), fingerprint))
     order = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")
     distinct = scratch_table(rows.groupBy("fingerprint").agg(F.min(order).alias("order")))

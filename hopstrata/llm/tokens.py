@@ -14,8 +14,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from hopstrata.llm.arrays import offsets_of, ranges, string_bytes, text_slices
-from hopstrata.llm.rows import text_or_empty
-from hopstrata.operators.partitioning import spread
+from hopstrata.llm.rows import for_python, text_or_empty
 
 SEQUENCE_TOKENS = 2048
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -60,7 +59,7 @@ def token_pieces(
                 ended = np.insert(ids, np.cumsum(lengths), end_id)
                 yield _pieces(batch["doc_id"][rows], ended, lengths + 1, max_tokens)
 
-    texts = spread(docs.select("doc_id", text_or_empty("text").alias("text")))
+    texts = for_python(docs.select("doc_id", text_or_empty("text").alias("text")))
     added = StructType.fromDDL("piece int, start long, length long, ids binary")
     return texts.mapInArrow(cut, StructType([texts.schema["doc_id"], *added]))
 
@@ -97,7 +96,9 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     """The offsets in UTF-8 behind a word, its full stop or comma, and a lone line break."""
     lead, last, following = data[:-2], data[1:-1], data[2:]
     # No two-byte character from U+00C0 on is white space, whatever it ends in.
-    after_visible = ~np.isin(np.arange(256), _SPACE_ENDINGS)[last] | ((lead >= 0xC3) & (lead <= 0xDF))
+    after_visible = ~np.isin(np.arange(256), _SPACE_ENDINGS)[last] | (
+        (lead >= 0xC3) & (lead <= 0xDF)
+    )
     is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
     is_end = np.zeros(len(data) + 1, bool)
     is_end[2:-1] = after_visible & ((following == ord(" ")) | (following == ord("\n")))

@@ -20,8 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from hopstrata.llm.arrays import code_points, lower_case_table, offsets_of, text_lists
 from hopstrata.llm.lexicon import NO_TERM, LexiconAutomaton, Term
-from hopstrata.llm.rows import text_or_empty
-from hopstrata.operators.partitioning import spread
+from hopstrata.llm.rows import for_python, text_or_empty
 
 THRESHOLD = 0.3
 CONTEXT_WORDS = 5
@@ -98,13 +97,13 @@ class ToxicityModel:
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The ``doc_id`` and assessment of each row, repeated or not, from its ``text`` alone."""
-    texts = spread(docs.select("doc_id", "text"))
+    texts = for_python(docs.select("doc_id", "text"))
     return texts.withColumn("found", model.assess("text")).select("doc_id", "found.*")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns."""
-    return spread(docs).where(model.assess("text")["score"] < threshold)
+    return for_python(docs).where(model.assess("text")["score"] < threshold)
 
 
 class _Scanner:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopstrata.llm.arrays import code_points, offsets_of, text_lists
-from hopstrata.llm.rows import text_or_empty
+from hopstrata.llm.rows import for_python, text_or_empty
 
 # A 48-bit hash and a 16-bit place in a block share one word, so one minimum settles ties as well.
 _PLACE_BITS = 16
@@ -61,7 +61,8 @@ class Winnowing:
 
     def fingerprint_documents(self, docs: DataFrame) -> DataFrame:
         """The ``doc_id`` and ``fingerprint`` of each row, whether repeated or without an id."""
-        return docs.select("doc_id", self.fingerprint("text").alias("fingerprint"))
+        texts = for_python(docs.select("doc_id", "text"))
+        return texts.select("doc_id", self.fingerprint("text").alias("fingerprint"))
 
 
 def likeness(one: Column, other: Column) -> Column:
