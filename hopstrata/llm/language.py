@@ -155,7 +155,7 @@ class _GramCounter:
 
 
 def _unit_weights(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    weights = (1 + np.log(counts, dtype=np.float32)) * idf.take(features)
+    weights = np.float32(counts) * idf.take(features)
     return weights / np.sqrt(weights @ weights)
 
 
