@@ -47,10 +47,12 @@ class Winnowing:
         A null or empty text has none. One that is too short for a window has one: its smallest
         hash, or below ``gram`` characters the hash of all of it.
         """
+        # Tasks get only the numbers: this class refers to modules that executors need not have.
+        gram, window = self.gram, self.window
 
         @F.arrow_udf("struct<hashes: array<long>, positions: array<int>>")
         def winnow(texts: pa.Array) -> pa.Array:
-            chooser = _Chooser(self.gram, self.window)
+            chooser = _Chooser(gram, window)
             chosen = [chooser.choose(text) for some in text_lists([texts]) for text in some]
             offsets = offsets_of([pairs.shape[1] for pairs in chosen])
             hashes, positions = np.hstack(chosen)
