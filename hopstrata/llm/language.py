@@ -2,8 +2,13 @@
 
 A text is the unit vector of the TF-IDF weights of its character n-grams. Each language has several
 centroids, found by spherical k-means, because its registers and scripts lie apart.
+
+Plain counts choose the language, so that a mixed text gets its main one. They cannot tell a foreign
+text, because blanks and single letters dominate them and whole scripts share those. So the distance
+that rejects a text is measured on damped counts, 1 + log(count), which have their own centroids.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,29 +26,41 @@ LONGEST_GRAM = 3
 _FEATURE_BITS = 16
 FEATURES = 2**_FEATURE_BITS
 
-# Every task holds the model, at 256 kB a centroid.
+# Every task holds the model, at 512 kB for a centroid and its damped twin.
 MAX_CENTROIDS = 1024
 _MIN_EXAMPLES_PER_CENTROID = 25
 _CLUSTERING_PASSES = 8
+_COMMON_WORDS = 30
+# About 25 different words. Fewer may lack the common ones by chance.
+_MIN_GRAMS_TO_JUDGE_WORDS = 250
 _BLOCK_CHARACTERS = 2**18
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _LETTER = regex.compile(r"\p{L}")
+_WORD = regex.compile(r"[\p{L}\p{M}]+")
+_WORD_SHARES = pa.map_(pa.string(), pa.float64())
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``centroids`` has one column for each entry of ``languages``, which is sorted.
+    """Both kinds of centroids have one column for each entry of ``languages``, which is sorted.
 
     A text with few distinct n-grams cannot come close to any centroid. So its distance is one minus
-    its cosine as a share of the best that so many n-grams could reach, and it is rejected beyond
-    ``max_distance``.
+    its damped cosine as a share of the best that so many n-grams could reach, and it is rejected
+    beyond ``max_distance``.
+
+    Related languages lie nearer than that, but so do unusual subjects in a learned one. So a text
+    of some length is also rejected beyond ``doubtful_distance`` if the ``common_words`` of the
+    closest language make up less than half of their usual shares in it.
     """
 
     languages: tuple[str, ...]
     centroids: np.ndarray
+    damped_centroids: np.ndarray
+    common_words: dict[str, dict[str, float]]
     idf: np.ndarray
     max_distance: float
+    doubtful_distance: float
 
     def predict(self, text: Column | str) -> Column:
         """The nearest language ``lang_pred``, its cosine ``score`` and whether it is ``rejected``.
@@ -55,23 +72,36 @@ class LanguageModel:
         @F.arrow_udf("struct<lang_pred: string, score: double, rejected: boolean>")
         def nearest_centroid(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             counter = _GramCounter()
-            best_cosines = np.sqrt(np.cumsum(np.sort(self.centroids.T**2)[:, ::-1], axis=1))
+            best_cosines = np.sqrt(np.cumsum(np.sort(self.damped_centroids.T**2)[:, ::-1], axis=1))
             for texts in text_lists(batches):
-                rows = [self._nearest(*counter.count(text), best_cosines) for text in texts]
+                rows = [self._nearest(text, *counter.count(text), best_cosines) for text in texts]
                 yield pa.array(rows, _PREDICTION)
 
         return nearest_centroid(text_or_empty(text))
 
     def _nearest(
-        self, features: np.ndarray, counts: np.ndarray, best_cosines: np.ndarray
+        self, text: str, features: np.ndarray, counts: np.ndarray, best_cosines: np.ndarray
     ) -> tuple[str, float, bool]:
         if not len(features) or not self.languages:
             return UNDETERMINED, 0.0, not len(features)
         cosines = _unit_weights(features, counts, self.idf) @ self.centroids.take(features, axis=0)
         nearest = cosines.argmax()
-        distance = 1 - cosines[nearest] / best_cosines[nearest, len(features) - 1]
         score = min(float(cosines[nearest]), 1.0)
-        return self.languages[nearest], score, bool(distance > self.max_distance)
+        return self.languages[nearest], score, self._rejects(text, features, counts, best_cosines)
+
+    def _rejects(
+        self, text: str, features: np.ndarray, counts: np.ndarray, best_cosines: np.ndarray
+    ) -> bool:
+        weights = _damped_weights(features, counts, self.idf)
+        cosines = weights @ self.damped_centroids.take(features, axis=0)
+        closest = cosines.argmax()
+        distance = 1 - cosines[closest] / best_cosines[closest, len(features) - 1]
+        if distance > self.max_distance:
+            return True
+        if distance <= self.doubtful_distance or len(features) < _MIN_GRAMS_TO_JUDGE_WORDS:
+            return False
+        words, common = _word_counts(text), self.common_words[self.languages[closest]]
+        return sum(words[word] for word in common) < words.total() * sum(common.values()) / 2
 
 
 def train_language_model(
@@ -79,10 +109,11 @@ def train_language_model(
     centroids_per_language: int = 4,
     examples_per_language: int = 2000,
     max_distance: float = 0.85,
+    doubtful_distance: float = 0.7,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the rows that have a language and a letter.
 
-    Document frequencies count all those rows. The centroids are fitted to at most
+    Document frequencies count all those rows. The centroids and common words come from at most
     ``examples_per_language`` distinct texts of each language, chosen by their hash.
     """
     labelled = docs.select("lang", text_or_empty("text").alias("text"))
@@ -99,18 +130,30 @@ def train_language_model(
         grams = examples.sort_by("draw")["grams"]
         counted = [(g["features"].values.to_numpy(), g["counts"].values.to_numpy()) for g in grams]
         vectors = [(features, _unit_weights(features, n, idf)) for features, n in counted]
-        centroids = _spherical_k_means(vectors, centroids_per_language)
-        return pa.table({"lang": examples["lang"][:1], "centroids": [centroids.T.tobytes()]})
+        damped = [(features, _damped_weights(features, n, idf)) for features, n in counted]
+        clusters = _spherical_k_means(vectors, centroids_per_language)
+        both = np.stack([_unit_centroids(kind, clusters).T for kind in (vectors, damped)], axis=1)
+        words = _common_words([dict(g["words"].as_py()) for g in grams])
+        return pa.table(
+            [examples["lang"][:1], [both.tobytes()], pa.array([words], _WORD_SHARES)],
+            ["lang", "centroids", "words"],
+        )
 
     examples = _examples(labelled, distinct_texts, examples_per_language)
-    fitted = examples.groupBy("lang").applyInArrow(fit, "lang string, centroids binary")
-    languages, centroids = [], []
-    for language, data in sorted(fitted.collect()):
-        own = np.frombuffer(data, np.float32).reshape(-1, FEATURES)
+    fitted = examples.groupBy("lang").applyInArrow(
+        fit, "lang string, centroids binary, words map<string, double>"
+    )
+    languages, centroids, common_words = [], [], {}
+    for language, data, words in sorted(fitted.collect()):
+        own = np.frombuffer(data, np.float32).reshape(-1, 2, FEATURES)
         languages += [language] * len(own)
         centroids += list(own)
-    matrix = np.ascontiguousarray(np.reshape(centroids, (-1, FEATURES)).T, np.float32)
-    return LanguageModel(tuple(languages), matrix, idf, max_distance)
+        common_words[language] = words
+    both = np.reshape(centroids, (-1, 2, FEATURES)).transpose(1, 2, 0)
+    plain, damped = np.ascontiguousarray(both, np.float32)
+    return LanguageModel(
+        tuple(languages), plain, damped, common_words, idf, max_distance, doubtful_distance
+    )
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -159,6 +202,28 @@ def _unit_weights(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) ->
     return weights / np.sqrt(weights @ weights)
 
 
+def _damped_weights(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    return _unit_weights(features, 1 + np.log(np.float32(counts)), idf)
+
+
+def _word_counts(text: str) -> Counter:
+    return Counter(word[0] for word in _WORD.finditer(text.lower()))
+
+
+def _top_word_shares(text: str) -> list[tuple[str, float]]:
+    words = _word_counts(text)
+    length = words.total()
+    return [(word, count / length) for word, count in words.most_common(_COMMON_WORDS)]
+
+
+def _common_words(texts: list[dict[str, float]]) -> list[tuple[str, float]]:
+    """The words with the largest mean share, from the shares of the top words of each text."""
+    sums = Counter()
+    for shares in texts:
+        sums.update(shares)
+    return [(word, total / len(texts)) for word, total in sums.most_common(_COMMON_WORDS)]
+
+
 def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter, documents = _GramCounter(), np.zeros(FEATURES, np.int64)
@@ -179,12 +244,14 @@ def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
 def _examples(labelled: DataFrame, distinct_texts: dict[str, int], bound: int) -> DataFrame:
     """The ``grams`` of up to ``bound`` texts per language. Little more than those is shuffled."""
 
-    @F.arrow_udf("struct<features: array<int>, counts: array<long>>")
+    @F.arrow_udf("struct<features: array<int>, counts: array<long>, words: map<string, double>>")
     def count_grams(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = _GramCounter()
         for texts in text_lists(batches):
             columns = zip(*map(counter.count, texts), strict=True)
-            yield pa.StructArray.from_arrays(list(map(pa.array, columns)), ["features", "counts"])
+            words = pa.array(list(map(_top_word_shares, texts)), _WORD_SHARES)
+            fields = [*map(pa.array, columns), words]
+            yield pa.StructArray.from_arrays(fields, ["features", "counts", "words"])
 
     shares = {language: draw_limit(bound, n) for language, n in distinct_texts.items()}
     share = constant(shares, "map<string,double>")[F.col("lang")]
@@ -198,18 +265,25 @@ def _examples(labelled: DataFrame, distinct_texts: dict[str, int], bound: int) -
     )
 
 
-def _spherical_k_means(vectors: list[tuple[np.ndarray, np.ndarray]], most: int) -> np.ndarray:
-    """Unit centroids, as columns, of sparse unit vectors that come in random order."""
+def _unit_centroids(
+    vectors: list[tuple[np.ndarray, np.ndarray]], assigned: list[int]
+) -> np.ndarray:
+    """One column for each cluster that sparse vectors are assigned to."""
+    sums = np.zeros((max(assigned) + 1, FEATURES), np.float32)
+    for cluster, (features, weights) in zip(assigned, vectors, strict=True):
+        sums[cluster][features] += weights
+    sums = sums[sorted(set(assigned))]
+    return np.ascontiguousarray(sums.T / np.linalg.norm(sums, axis=1))
+
+
+def _spherical_k_means(vectors: list[tuple[np.ndarray, np.ndarray]], most: int) -> list[int]:
+    """The cluster of each of the sparse unit vectors, which come in random order."""
     clusters = max(1, min(most, len(vectors) // _MIN_EXAMPLES_PER_CENTROID))
     assigned = [number % clusters for number in range(len(vectors))]
-    for _ in range(_CLUSTERING_PASSES):
-        sums = np.zeros((clusters, FEATURES), np.float32)
-        for cluster, (features, weights) in zip(assigned, vectors, strict=True):
-            sums[cluster][features] += weights
-        sums = sums[sorted(set(assigned))]
-        centroids = np.ascontiguousarray(sums.T / np.linalg.norm(sums, axis=1))
+    for _ in range(_CLUSTERING_PASSES - 1):
+        centroids = _unit_centroids(vectors, assigned)
         nearest = [(weights @ centroids.take(at, axis=0)).argmax() for at, weights in vectors]
         if nearest == assigned:
             break
         assigned = nearest
-    return centroids
+    return assigned

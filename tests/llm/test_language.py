@@ -1,6 +1,9 @@
 """Language identification, by held-out accuracy. The literal texts are made up for the tests."""
 
+import random
+from base64 import b64encode
 from itertools import count
+from string import ascii_lowercase
 from zlib import crc32
 
 import numpy as np
@@ -42,6 +45,37 @@ def test_texts_far_from_every_language_are_rejected_however_long(spark, model):
     assert_same_rows(kept.select("doc_id"), [(0,), (1,)])
 
 
+def test_other_languages_and_noise_in_latin_letters_are_rejected(spark, model):
+    # Made up for the test: Italian, Polish, Dutch, filler text and encoded random bytes.
+    noise = random.Random(1).randbytes(3000)
+    texts = [
+        "Ieri mattina siamo andati al mercato del paese per comprare frutta e verdura fresca. Dopo "
+        "pranzo abbiamo fatto una lunga passeggiata lungo il fiume, parlando dei nostri progetti.",
+        "Wczoraj rano poszliśmy na targ, żeby kupić świeże owoce i warzywa.",
+        "Gisterochtend zijn we naar de markt in het dorp gegaan om vers fruit en groenten te "
+        "kopen. Na de lunch maakten we een lange wandeling en spraken we over onze plannen.",
+        "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor incididunt "
+        "ut labore et dolore magna aliqua. Ut enim ad minim veniam, quis nostrud exercitation.",
+        b64encode(noise).decode(),
+        noise.hex(),
+        *(prose(1, words, ascii_lowercase) for words in (40, 900)),
+    ]
+    assert tuples(keep_known_languages(documents(spark, texts), model).select("doc_id")) == []
+
+
+def test_short_texts_and_unusual_subjects_of_a_learned_language_are_kept(spark, model):
+    texts = [
+        "All rights reserved.",
+        "Yesterday morning we went to the village market to buy fresh fruit and vegetables. After "
+        "lunch we took a long walk along the river and talked about our plans for the holidays.",
+        "Hier matin nous sommes allés au marché du village pour acheter des fruits et des légumes.",
+        "El gobierno presentó un proyecto de ley para acelerar el desarrollo de las energías.",
+    ]
+    sample = [row["text"] for row in sample_rows(DOCUMENTS, "sf0.01")]
+    texts += sorted(sample, key=len)[:100]
+    assert keep_known_languages(documents(spark, texts), model).count() == len(texts)
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     rows = odd_documents()
     found = dicts(identify_languages(documents(spark, rows), model))
