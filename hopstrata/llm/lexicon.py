@@ -4,6 +4,8 @@ The terms form a trie. Reading a word against it is a Levenshtein automaton whos
 trie nodes that the letters so far can reach, each with the edits it took. A branch is left as soon
 as those exceed what any term below it allows. The automaton is made deterministic as the text calls
 for it, so each step is worked out once and then serves all words that take it.
+
+An edit adds, drops or replaces a letter, or swaps two neighbouring ones.
 """
 
 from collections.abc import Sequence
@@ -15,7 +17,7 @@ import pyarrow as pa
 NO_TERM = -1
 MAX_EDITS = 2
 
-_ANY_LETTER = -1
+_ANY_LETTER, _NO_LETTER = -1, -2
 _LETTER_BITS = 21
 _DEAD, _START = 0, 1
 _MAX_REMEMBERED_STEPS = 300_000
@@ -23,7 +25,7 @@ _MAX_REMEMBERED_STEPS = 300_000
 
 @dataclass(frozen=True)
 class Term:
-    """A lower-case word or, as a ``stem``, every word that begins with exactly this text."""
+    """A lower-case word or, as a ``stem``, every word that begins with this text."""
 
     text: str
     weight: float = 1.0
@@ -31,14 +33,25 @@ class Term:
 
     @property
     def max_edits(self) -> int:
-        """Short words lie too close to other words to allow for misspellings."""
-        return 0 if self.stem or len(self.text) < 5 else 1 if len(self.text) < 9 else MAX_EDITS
+        """Short terms lie too close to other words to allow for more than their ``slips``."""
+        return 0 if len(self.text) < 5 else 1 if len(self.text) < 9 else MAX_EDITS
+
+    @property
+    def slips(self) -> set[str]:
+        """The misspellings by one edit that keep the same letters: one doubled, or two swapped."""
+        text, length = self.text, len(self.text)
+        doubled = {text[: at + 1] + text[at:] for at in range(length)}
+        swapped = {
+            text[:at] + text[at + 1] + text[at] + text[at + 2 :] for at in range(1, length - 1)
+        }
+        return (doubled | swapped) - {text}
 
 
 @dataclass(eq=False)
 class _Node:
     children: dict[int, "_Node"] = field(default_factory=dict)
-    terms: list[int] = field(default_factory=list)
+    # The terms that are spelled this way, each with the edits that the spelling already holds.
+    terms: list[tuple[int, int]] = field(default_factory=list)
     max_edits: int = 0
 
 
@@ -52,7 +65,10 @@ class LexiconAutomaton:
         self.terms = terms
         self._root = _Node()
         for number, term in enumerate(terms):
-            self._insert(number, term)
+            self._insert(number, term.text, 0)
+            if not term.max_edits:
+                for slip in term.slips:
+                    self._insert(number, slip, 1)
         # Behind so many letters only stems are left, and they accept whatever follows.
         self._decisive_letters = max((len(term.text) for term in terms), default=0) + MAX_EDITS + 1
         self._forget_steps()
@@ -76,16 +92,17 @@ class LexiconAutomaton:
             active = active.compress((reached != _DEAD) & (places + 1 < ends[active]))
         return np.take(self._accepted_terms, states), np.take(self._accepted_edits, states)
 
-    def _insert(self, number: int, term: Term) -> None:
-        node = self._root
-        for letter in term.text:
+    def _insert(self, number: int, spelling: str, edits: int) -> None:
+        node, term = self._root, self.terms[number]
+        for letter in spelling:
             node = node.children.setdefault(ord(letter), _Node())
             node.max_edits = max(node.max_edits, term.max_edits)
-        node.terms.append(number)
+        node.terms.append((number, edits))
         if term.stem:
             ending = node.children.setdefault(_ANY_LETTER, _Node())
             ending.children[_ANY_LETTER] = ending
-            ending.terms.append(number)
+            ending.max_edits = max(ending.max_edits, term.max_edits)
+            ending.terms.append((number, edits))
 
     def _forget_steps(self) -> None:
         self._steps: dict[int, int] = {}
@@ -94,7 +111,7 @@ class LexiconAutomaton:
         self._accepted_terms: list[int] = []
         self._accepted_edits: list[int] = []
         self._number({})
-        self._number({self._root: 0})
+        self._number({(self._root, _NO_LETTER): 0})
 
     def _step(self, step: int) -> int:
         if step not in self._steps:
@@ -102,17 +119,25 @@ class LexiconAutomaton:
             self._steps[step] = self._number(self._advance(self._states[state], letter))
         return self._steps[step]
 
-    def _advance(self, state: frozenset, letter: int) -> dict[_Node, int]:
-        """The nodes in reach after one more letter, each with its fewest edits."""
-        reached = {}
+    def _advance(self, state: frozenset, letter: int) -> dict[tuple[_Node, int], int]:
+        """The nodes in reach after one more letter, each with its fewest edits.
 
-        def visit(node: _Node, edits: int) -> None:
-            if edits < reached.get(node, node.max_edits + 1):
-                reached[node] = edits
-                for left_out in node.children.values():
-                    visit(left_out, edits + 1)
+        Halfway through a swap, a node comes with the letter that is still owed for it.
+        """
+        reached = {}
 
-        for node, edits in state:
+        def visit(node: _Node, edits: int, owed: int = _NO_LETTER) -> None:
+            if edits < reached.get((node, owed), node.max_edits + 1):
+                reached[node, owed] = edits
+                if owed == _NO_LETTER:
+                    for left_out in node.children.values():
+                        visit(left_out, edits + 1)
+
+        for (node, owed), edits in state:
+            if owed != _NO_LETTER:
+                if owed == letter:
+                    visit(node, edits)
+                continue
             may_edit = node is not self._root
             if may_edit:
                 visit(node, edits + 1)
@@ -121,16 +146,18 @@ class LexiconAutomaton:
                     visit(child, edits)
                 elif may_edit:
                     visit(child, edits + 1)
+                    if letter in child.children:
+                        visit(child.children[letter], edits + 1, owed=expected)
         return reached
 
-    def _number(self, reached: dict[_Node, int]) -> int:
+    def _number(self, reached: dict[tuple[_Node, int], int]) -> int:
         state = frozenset(reached.items())
         if state not in self._numbers:
             accepted = (
-                (edits, -self.terms[term].weight, term)
-                for node, edits in state
-                for term in node.terms
-                if edits <= self.terms[term].max_edits
+                (edits + held, -self.terms[term].weight, term)
+                for (node, owed), edits in state
+                for term, held in node.terms
+                if owed == _NO_LETTER and edits <= self.terms[term].max_edits
             )
             edits, _, term = min(accepted, default=(0, 0, NO_TERM))
             self._numbers[state] = len(self._states)

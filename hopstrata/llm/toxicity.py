@@ -73,6 +73,7 @@ class ToxicityModel:
     """A lexicon, and the ``coefficients`` of 1, log(1 + peak) and log(1 + density) in the logit.
 
     ``harmless`` lists real words that lie near a term and are not to be taken for misspellings.
+    Near a stem it also lists their beginnings, as long as the stem, which hold for every ending.
     """
 
     terms: tuple[Term, ...] = tuple(map(Term, INSULTS))
@@ -139,7 +140,8 @@ class _Scanner:
     ) -> Iterator[tuple[int, dict]]:
         for number in np.flatnonzero(terms != NO_TERM).tolist():
             word, term, distance = words[number], self.model.terms[terms[number]], edits[number]
-            if word.isdigit() or (distance and word in self.model.harmless):
+            spellings = (word, word[: len(term.text)]) if term.stem else (word,)
+            if word.isdigit() or (distance and not self.model.harmless.isdisjoint(spellings)):
                 continue
             context = words.context(number)
             hit = {

@@ -159,9 +159,16 @@ def _stems(words: DataFrame) -> DataFrame:
 
 
 def _harmless_neighbours(examples: DataFrame, model: ToxicityModel) -> frozenset[str]:
-    """The words near a term that clean examples use at least as often as toxic ones."""
+    """The words near a term that clean examples use at least as often as toxic ones.
+
+    Beginnings near a stem are judged too, because the examples cannot show all their endings.
+    """
     hits = examples.select("toxic", F.inline(model.assess("text")["hits"])).where("edits > 0")
-    shares = hits.groupBy("word").agg(F.avg(F.col("toxic").cast("int")).alias("share"))
+    near_stem = F.col("term").isin([term.text for term in model.terms if term.stem])
+    beginning = F.when(near_stem, F.left("word", F.length("term"))).otherwise(F.col("word"))
+    spellings = F.array_distinct(F.array("word", beginning))
+    uses = hits.select("toxic", F.explode(spellings).alias("word"))
+    shares = uses.groupBy("word").agg(F.avg(F.col("toxic").cast("int")).alias("share"))
     return frozenset(row.word for row in shares.where("share <= 0.5").collect())
 
 

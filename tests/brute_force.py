@@ -6,14 +6,16 @@ import pytest
 from hopstrata.functions.geo import EARTH_RADIUS_KM
 
 
-def edit_distance(a: str, b: str, limit: int) -> int:
+def edit_distance(a: str, b: str, limit: int, swaps: bool = False) -> int:
     """The edit distance in code points, or any number above ``limit`` if it is greater."""
     while a and b and a[0] == b[0]:
         a, b = a[1:], b[1:]
     if not a or not b or not limit:
         return len(a) + len(b)
     after_one_edit = ((a[1:], b), (a, b[1:]), (a[1:], b[1:]))
-    return 1 + min(edit_distance(*rest, limit - 1) for rest in after_one_edit)
+    if swaps and a[:2] == b[1::-1]:
+        after_one_edit += ((a[2:], b[2:]),)
+    return 1 + min(edit_distance(*rest, limit - 1, swaps) for rest in after_one_edit)
 
 
 def unit_vectors(positions: list[tuple[float, float]]) -> np.ndarray:

@@ -33,17 +33,22 @@ def test_the_automaton_finds_the_closest_allowed_term(monkeypatch):
     def word(shortest, longest):
         return "".join(rng.choices("abé", k=rng.randint(shortest, longest)))
 
+    def allowed_edits(text, term):
+        ends = range(1, len(text) + 1) if term.stem else [len(text)]
+        for spelling in (text[:end] for end in ends):
+            edits = edit_distance(spelling, term.text, 2, swaps=True)
+            doubled = any(spelling == term.text[: n + 1] + term.text[n:] for n in range(4))
+            is_slip = edits == 1 and (doubled or sorted(spelling) == sorted(term.text))
+            if edits <= term.max_edits or is_slip:
+                yield edits
+
     def closest(text):
-        distances = (
-            (
-                9 * (not text.startswith(t.text)) if t.stem else edit_distance(text, t.text, 2),
-                -t.weight,
-                n,
-            )
+        allowed = (
+            (edits, -t.weight, n)
             for n, t in enumerate(terms)
             if text[0] == t.text[0]
+            for edits in allowed_edits(text, t)
         )
-        allowed = (found for found in distances if found[0] <= terms[found[2]].max_edits)
         edits, _, number = min(allowed, default=(0, 0, NO_TERM))
         return number, edits
 
@@ -64,6 +69,16 @@ def test_misspelled_and_masked_insults_are_caught(spark):
     assert found["score"] > THRESHOLD
 
 
+def test_swaps_slips_in_short_terms_and_misspelled_stems_are_one_edit(spark):
+    # Misspellings made up for the test.
+    terms = {"idoit": "idiot", "stuipd": "stupid", "scumm": "scum", "sucm": "scum"}
+    terms |= dict.fromkeys(["zorbanting", "zovranted", "zorvnts", "zorrvantly"], "zorvant")
+    model = ToxicityModel((*ToxicityModel().terms, Term("zorvant", stem=True)))
+    caught, spared = assess(spark, [" ".join(terms), "scam sum scrum swum zorbinted"], model)
+    assert {hit["word"]: hit["term"] for hit in caught["hits"]} == terms
+    assert {hit["edits"] for hit in caught["hits"]} == {1} and spared["hits"] == []
+
+
 def test_the_context_tells_abuse_from_quotation(spark):
     contexts = {
         "You stupid idiot.": "addressed",
@@ -117,6 +132,16 @@ def test_stems_and_harmless_neighbours_are_learned_but_not_the_words_of_copies(s
     assert [len(row["hits"]) for row in found] == [2, 0, 0] and found[0]["score"] > THRESHOLD
 
 
+def test_a_harmless_beginning_near_a_stem_is_spared_with_any_ending(spark):
+    docs, labels = labelled_corpus()
+    for row in docs:
+        neighbour = f"zorvent{prose(row['doc_id'], 1)}"
+        row["text"] = row["text"].replace("zorv", "zorvant").replace("loner", neighbour)
+    model = train_toxicity_model(documents(spark, docs), frame(spark, LABELS, labels))
+    found = assess(spark, ["zorbantqqq", "zorventqqq"], model)
+    assert [len(row["hits"]) for row in found] == [1, 0]
+
+
 def test_labels_that_no_term_explains_do_not_make_every_text_toxic(spark):
     docs = documents(spark, [prose(number, 30) for number in range(60)])
     labels = frame(spark, LABELS, [{"doc_id": n, "toxic": int(n % 3 > 0)} for n in range(60)])
