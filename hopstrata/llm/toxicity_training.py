@@ -2,15 +2,17 @@
 
 import math
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from hopstrata.llm.arrays import offsets_of
 from hopstrata.llm.lexicon import Term
-from hopstrata.llm.rows import hash_sample, text_or_empty
+from hopstrata.llm.rows import for_python, hash_sample, text_or_empty
 from hopstrata.llm.toxicity import INSULTS, ToxicityModel
 from hopstrata.operators.partitioning import spread
 from hopstrata.storage.workspace import scratch_table, short_lived_scratch
@@ -19,11 +21,14 @@ from hopstrata.storage.workspace import scratch_table, short_lived_scratch
 MIN_RATE_RATIO = 15
 STEM_LENGTHS = range(3, 9)
 MIN_WORDS_PER_STEM = 3
+# Texts are near copies from this Jaccard similarity of their word triples.
+MIN_COPY_SIMILARITY = 0.5
 
 _LONGEST_TERM = 40
 _SEED_EVIDENCE = 3
 _NEARLY_ALL = 0.9
-_COPY_HASHES = 3
+# So many bands of two min-hashes miss one in a thousand of the least similar copies.
+_COPY_BANDS = 24
 _PRIOR_STRENGTH = 0.3
 _FITTING_STEPS = 50
 
@@ -66,28 +71,57 @@ def _examples(docs: DataFrame, labels: DataFrame, bound: int) -> DataFrame:
     return scratch_table(one_each.agg(text_or_empty(F.min("text")).alias("text")))
 
 
-def _without_copies(examples: DataFrame) -> DataFrame:
-    """Leave out each example that shares a min-hash of its word triples with an earlier one.
+def _triples(text: str) -> Column:
+    """The hashes of the word triples of a text, of which there is at least one."""
 
-    Otherwise every rare word of an often copied toxic text would pass for a term.
-    """
-    words = F.col("words")
-    triples = F.transform(
-        words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2))
-    )
+    def hashes(words: Column) -> Column:
+        return F.transform(
+            words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2))
+        )
+
+    # As the argument of a function, the words are split once and not again for each triple.
+    return F.transform(F.array(_words(text)), hashes)[0]
+
+
+def _likely_copies(examples: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with the ``earliest`` of its label in each band of min-hashes that it has."""
 
-    def min_hash(seed: int) -> Column:
-        return F.array_min(F.transform("triples", lambda triple: F.xxhash64(triple, F.lit(seed))))
+    def to_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        factors = np.random.default_rng(0).integers(2**63, size=2 * _COPY_BANDS) | 1
+        for batch in batches:
+            hashes = batch["hashes"].flatten().to_numpy()
+            starts = offsets_of(batch["hashes"].value_lengths().to_numpy())[:-1]
+            least = np.column_stack([np.minimum.reduceat(hashes * odd, starts) for odd in factors])
+            bands = least[:, ::2] * factors[0] + least[:, 1::2]
+            column = pa.array(list(bands), pa.list_(pa.int64()))
+            yield batch.drop_columns("hashes").append_column("hashes", column)
 
-    earliest = F.min("doc_id").over(Window.partitionBy("toxic", "hash"))
-    copies = (
-        examples.select("doc_id", "toxic", _words("text").alias("words"))
-        .select("doc_id", "toxic", triples.alias("triples"))
-        .withColumn("hash", F.explode(F.array(*map(min_hash, range(_COPY_HASHES)))))
+    triples = for_python(examples).select("doc_id", "toxic", _triples("text").alias("hashes"))
+    earliest = F.min("doc_id").over(Window.partitionBy("toxic", "band"))
+    return (
+        triples.mapInArrow(to_bands, triples.schema)
+        .select("doc_id", "toxic", F.explode("hashes").alias("band"))
         .select("doc_id", earliest.alias("earliest"))
         .where("doc_id != earliest")
+        .distinct()
+    )
+
+
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """Leave out each example whose word triples show it to be a near copy of an earlier one.
+
+    Otherwise every rare word of an often copied toxic text would pass for a term.
+    """
+    # At most one pair of ids for each band of an example, and for most examples none.
+    pairs = F.broadcast(scratch_table(_likely_copies(examples)))
+    later = examples.join(pairs, "doc_id").withColumn("own", _triples("text"))
+    earlier = (
+        examples.select(F.col("doc_id").alias("earliest"), "text")
+        .join(pairs, "earliest", "left_semi")
+        .select("earliest", _triples("text").alias("other"))
     )
-    # A few ids for each example, at most.
+    similarity = F.size(F.array_intersect("own", "other")) / F.size(F.array_union("own", "other"))
+    copies = later.join(earlier, "earliest").where(similarity >= MIN_COPY_SIMILARITY)
     return examples.join(F.broadcast(scratch_table(copies.select("doc_id"))), "doc_id", "left_anti")
 
 

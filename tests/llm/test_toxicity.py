@@ -15,7 +15,7 @@ from hopstrata.llm.lexicon import NO_TERM, LexiconAutomaton, Term
 from hopstrata.llm.queries import toxicity_scores
 from hopstrata.llm.tables import DOCUMENTS, LABELS
 from hopstrata.llm.toxicity import THRESHOLD, ToxicityModel, drop_toxic, score_toxicity
-from hopstrata.llm.toxicity_training import train_toxicity_model
+from hopstrata.llm.toxicity_training import _without_copies, train_toxicity_model
 from tests.brute_force import edit_distance
 from tests.llm.support import documents, odd_documents, prose, sample_rows, write_corpus
 from tests.support import assert_same_rows, data_dir, dicts, frame, tuples
@@ -142,6 +142,14 @@ def test_a_harmless_beginning_near_a_stem_is_spared_with_any_ending(spark):
     assert [len(row["hits"]) for row in found] == [1, 0]
 
 
+def test_examples_that_only_share_a_passage_are_not_copies(spark):
+    distinct = ["", *(f"{prose(n, 40)} {prose('footer', 25)}" for n in range(100))]
+    copies = [*distinct[:10], *(f"Sent again: {text}" for text in distinct[50:70])]
+    examples = documents(spark, distinct + copies).selectExpr("doc_id", "true AS toxic", "text")
+    kept = _without_copies(examples).select("doc_id")
+    assert_same_rows(kept, [(number,) for number in range(len(distinct))])
+
+
 def test_labels_that_no_term_explains_do_not_make_every_text_toxic(spark):
     docs = documents(spark, [prose(number, 30) for number in range(60)])
     labels = frame(spark, LABELS, [{"doc_id": n, "toxic": int(n % 3 > 0)} for n in range(60)])
