@@ -15,7 +15,7 @@ from hopstrata.sources import rest_json
 from hopstrata.sources.files import read_json_arrays
 from hopstrata.sources.rest_json import PageFetcher, RestJsonReader
 from hopstrata.sources.web_feed import CutFeedError, WebFeed
-from tests.support import assert_same_rows, responses, tuples
+from tests.support import assert_same_rows, physical_plan, responses, tuples
 
 
 def test_pages_are_fetched_once_and_read_as_one_table(spark, tmp_path):
@@ -139,3 +139,14 @@ def test_files_of_another_shape_fail_or_are_quarantined_by_name(spark, tmp_path)
     assert tuples(read_json_arrays(spark, str(inbox), "id string", quarantine)) == [("a",)]
     set_aside = tuples(spark.read.parquet(quarantine).select("path", "content"))
     assert {Path(path).name: content for path, content in set_aside} == broken
+
+
+def test_many_small_files_share_few_tasks_and_one_scan(spark, tmp_path):
+    inbox, cores = tmp_path / "inbox", spark.sparkContext.defaultParallelism
+    inbox.mkdir()
+    for number in range(100 * cores):
+        (inbox / f"{number}.json").write_text(json.dumps([{"id": number}]))
+    table = read_json_arrays(spark, str(inbox), "id int", str(tmp_path / "quarantine"))
+    assert physical_plan(table).lower().count("scan binaryfile") == 1
+    assert table.rdd.getNumPartitions() <= 2 * cores
+    assert sorted(tuples(table)) == [(number,) for number in range(100 * cores)]
