@@ -17,7 +17,7 @@ from hopstrata.storage.keyed import DELETED, MAX_CHANGE_FOLDERS, KeyedTable
 from hopstrata.storage.layout import Layout, list_files
 from hopstrata.storage.snapshots import FINISHED_MARKER, SnapshotTable
 from hopstrata.storage.workspace import CHECKPOINT_SETTING, shared_folder
-from tests.support import assert_same_rows, day, file_states, stop_at_commit, tuples
+from tests.support import assert_same_rows, day, file_states, physical_plan, stop_at_commit, tuples
 
 DATED = "ingestion_date date, city string, n int"
 ODD_CITIES = ["007", "7", "a/b", "50%", "%41", "ç+x ", "..", "é" * 300, "\x00", "}", "None", None]
@@ -261,3 +261,19 @@ def test_a_local_session_gets_one_temporary_folder():
     session = bare_session("local[2]", {})
     assert Path(shared_folder(session)).is_dir()
     assert shared_folder(session) == shared_folder(session)
+
+
+def test_each_date_is_listed_by_one_job_and_planned_on_its_own(spark, tmp_path):
+    schema, context = "ingestion_date date, state string, city string, n int", spark.sparkContext
+    values = [(day(d), state, str(n), n) for d in (1, 2) for state in "abc" for n in range(40)]
+    table = SnapshotTable(spark, tmp_path, schema, ("state", "city"))
+    table.replace(literal_rows(spark, values, schema))
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        stored = table.read()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert physical_plan(stored).count("Scan parquet") == 2
+    assert_same_rows(stored, values)
+    assert len(context.statusTracker().getJobIdsForGroup(tmp_path.name)) == 2
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold") == "32"
