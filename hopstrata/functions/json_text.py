@@ -6,10 +6,13 @@ the source text of every other value is cut out with a pattern. Both have limits
 so whatever they refuse or cannot finish is settled by ``json_tokens``, with the same result.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from hopstrata.functions.json_tokens import let, top_level_parts
+from hopstrata.functions.json_tokens import NUMBER, let, top_level_parts
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -34,6 +37,11 @@ _NEXT_LITERAL = (
     rf"(?:{_STRING}|null|([\w.+-]+|{_CONTAINER}|\}}))"
 )
 
+# Quick searches that also match inside strings. Quotes put there always make the text invalid.
+_COLON = r":[ \t\r\n]*+"
+_NESTED_VALUE = rf"{_COLON}[\[{{]"
+_NUMBER_VALUE = rf"{_COLON}({NUMBER})(?=[ \t\r\n]*+[,}}])"
+
 
 def _parsed_count(text: Column) -> Column:
     """``object_count`` for the text that ``from_json`` accepts."""
@@ -103,6 +111,28 @@ def parse_object(text: Column) -> Column:
     return F.explode(F.array(F.coalesce(quick, let(top_level_parts(text, "{"), _walked_object))))
 
 
+def flat_fields(text: Column, names: Sequence[str]) -> Column:
+    """A struct with the ``field_text`` of ``names``, at a fraction of ``parse_object``'s cost.
+
+    Numbers are put in quotes first, which keeps their spelling. The result is null unless ``text``
+    is plainly one valid object without nested values, and is a one-row generator too.
+    """
+    # None of the names, and a number, of which the text has none left.
+    mark = "_" * (max(map(len, names), default=0) + 1)
+    record = StructType([StructField(name, StringType()) for name in names]).add(mark, "long")
+    schema = StructType().add("records", ArrayType(record)).add("error", "string")
+    quoted = F.regexp_replace(text, _NUMBER_VALUE, ':"$1"')
+    framed = F.concat(F.lit('{"records":['), quoted, F.lit(f',{{"{mark}":1}}]}}'))
+
+    def if_ended(found: Column) -> Column:
+        records = found["records"]
+        ended = (F.size(records) == 2) & (F.get(records, 1)[mark] == 1)
+        return F.when(ended & found["error"].isNull(), F.get(records, 0))
+
+    parsed = F.from_json(framed, schema, {**_STRICT, "columnNameOfCorruptRecord": "error"})
+    return F.explode(F.array(F.when(~text.rlike(_NESTED_VALUE), let(parsed, if_ended))))
+
+
 def _parsed_object(names: Column, decoded: Column, literals: Column) -> Column:
     from_last = F.reverse(names).alias("names_from_last")
     return F.struct(from_last, decoded.alias("decoded"), literals.alias("literals"))
@@ -166,9 +196,10 @@ def field_type(parsed: Column, name: str | Column) -> Column:
     )
 
 
-def field_columns(parsed: str, names: tuple[str, ...]) -> list[Column]:
+def field_columns(parsed: str, names: tuple[str, ...], flat: str | None = None) -> list[Column]:
     """The ``field_text`` of each of ``names``, which must be plain words, as a named column.
 
+    Where ``parsed`` is null, the text comes from the ``flat_fields`` in column ``flat``, if given.
     Written as SQL because that takes one call to the JVM per column instead of dozens.
     """
 
@@ -176,6 +207,9 @@ def field_columns(parsed: str, names: tuple[str, ...]) -> list[Column]:
         reversed_names = f"{parsed}.names_from_last"
         index = f"size({reversed_names}) - int(array_position({reversed_names}, '{name}'))"
         literal, decoded = f"get({parsed}.literals, {index})", f"get({parsed}.decoded, {index})"
-        return F.expr(f"if({literal} != '', {literal}, {decoded}) AS `{name}`")
+        text = f"if({literal} != '', {literal}, {decoded})"
+        if flat:
+            text = f"if({parsed} IS NULL, {flat}.`{name}`, {text})"
+        return F.expr(f"{text} AS `{name}`")
 
     return [column(name) for name in names]

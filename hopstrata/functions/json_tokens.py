@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_NEXT_TOKEN = rf"\G(?:{_STRING}|{_NUMBER}|true|false|null|[\[\]{{}}:,])[ \t\r\n]*+"
+NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_NEXT_TOKEN = rf"\G(?:{_STRING}|{NUMBER}|true|false|null|[\[\]{{}}:,])[ \t\r\n]*+"
 
 # The stack has a letter for each open bracket, the innermost first, that says what may come next:
 #   in an array:   a  a value or the end    v  a value    A  a comma or the end

@@ -1,16 +1,19 @@
 """Get feed records out of JSON arrays, JSON lines and CSV files held in a table."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from hopstrata.feed import DATE, FEED_FIELDS
 from hopstrata.functions.csv_text import csv_rows, csv_values
-from hopstrata.functions.json_text import array_objects, field_columns, parse_object
+from hopstrata.functions.json_text import array_objects, field_columns, flat_fields, parse_object
 from hopstrata.operators.partitioning import spread
 from hopstrata.storage.layout import quoted
 
 PARSED = "parsed"
+FLAT = "_flat"
 
 _LOSSLESS_JSON = {
     "ignoreNullFields": "false",
@@ -36,10 +39,17 @@ def parse_records(records: DataFrame) -> DataFrame:
     return records.select("*", parse_object(F.col("record")).alias(PARSED))
 
 
+def parse_fields(records: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """Add ``FLAT``, the ``fields`` of a record without nesting, and ``PARSED`` for any other."""
+    record, names = F.col("record"), list(dict.fromkeys(fields))
+    flat = records.select("*", flat_fields(record, names).alias(FLAT))
+    return flat.select("*", parse_object(F.when(F.isnull(FLAT), record)).alias(PARSED))
+
+
 def with_fields(records: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     """Replace ``record`` with its ``fields`` as source text."""
-    columns = field_columns(PARSED, fields)
-    return parse_records(records).select("*", *columns).drop("record", PARSED)
+    columns = field_columns(PARSED, fields, FLAT)
+    return parse_fields(records, fields).select("*", *columns).drop("record", PARSED, FLAT)
 
 
 def as_records(rows: DataFrame) -> DataFrame:

@@ -37,13 +37,17 @@ class RecordTable(SnapshotTable):
         super().__init__(spark, root, f"{DATE} date, line string", file_format="text")
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        line, head, values = F.col("line"), F.col("head"), F.col("values")
-        # Names and values alternate behind the opening brace.
-        source, part, element_no, micros = (values[place] for place in (2, 4, 6, 8))
-        landed = origin(source, part, element_no, F.timestamp_micros(micros.try_cast("long")))
-        inside = F.substr(line, F.length(head) + 1, F.length(line) - F.length(head) - 1)
+        line, head = F.col("line"), F.col("head")
+        source, part, element_no, micros = (
+            F.substring_index(F.substring_index(head, ",", place), ":", -1) for place in range(1, 5)
+        )
+        # A cast that fails costs an exception, and counting characters costs a pass over the line.
+        fetched_at = F.when(micros != "null", F.timestamp_micros(micros.try_cast("long")))
+        landed = origin(F.replace(source, F.lit('"')), part, element_no, fetched_at)
+        start = F.octet_length(head) + 1
+        inside = F.substr(line.cast("binary"), start, F.octet_length(line) - start).cast("string")
         lines = super().read(dates).withColumn("head", F.regexp_extract(line, _HEAD, 0))
-        return lines.withColumn("values", F.split(head, '[":,]+')).select(
+        return lines.select(
             DATE,
             F.when(head != "", inside).otherwise(line).alias("record"),
             F.when(head != "", landed).alias(ORIGIN),

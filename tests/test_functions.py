@@ -27,7 +27,7 @@ from hopstrata.functions.json_text import (
     single_line,
 )
 from hopstrata.session import literal_rows
-from hopstrata.sources.records import PARSED, parse_records, with_fields
+from hopstrata.sources.records import PARSED, parse_fields, parse_records, with_fields
 from tests.support import tuples
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -229,3 +229,22 @@ def test_distances_cross_the_date_line_and_reach_the_antipode(spark):
 
     distances = distance(179.5, 0, -179.5, 0), distance(10, 20, -170, -20), distance(1, 2, 1, 2)
     assert tuples(spark.range(1).select(*distances)) == [pytest.approx((111.19493, 20015.087, 0))]
+
+
+def test_flat_records_skip_the_general_parser(spark):
+    flat = ['{"v":1.50,"at":"08:59:59"}', ' { "v" : -0 , "w" : true } ', '{"v":null}', "{}"]
+    other = ['{"v":[1.50]}', '{"v": {}}', '{"v":"open: 1.50, late"}', '{"v":"a:["}']
+    parsed = parse_fields(records(spark, flat + other), ["v"]).select(F.isnull(PARSED))
+    assert tuples(parsed) == [(True,)] * len(flat) + [(False,)] * len(other)
+
+
+def test_flat_and_general_parsing_agree_on_damaged_records(spark):
+    rng, names = random.Random(0), tuple("abcdef")
+    sound = '{"a":-1.50e3, "b":"x\\"y\\u00e9","c":null,"d":true,"e":"k:1 ,","f" : 0,"a":10.0}'
+    texts = [None, "", "null", "7", '{},{"__":1}]} x', '{}],"records":[{}', '{"a":"x\n,"b":"y"}']
+    for source in (sound, sound.replace("k:1", "k")) * 1500:
+        at, mark = rng.randrange(len(source)), rng.choice(["", *'{}[]",:\\ \n01.e-'])
+        texts.append(source[:at] + mark + source[at + rng.randrange(3) :])
+    rows = records(spark, texts)
+    general = parse_records(rows).select([field_text(F.col(PARSED), name) for name in names])
+    assert tuples(with_fields(rows, names)) == tuples(general)
