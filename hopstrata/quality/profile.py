field_profile: hold one field's values in a task instead of all

Symptom: Profiling needed so much memory in each task that larger tables spilled to disk.
Evidence: All 16 fields were unpivoted into one hash aggregation, in which most values are unique; on 1.2 million rows one task held 772 MB.
Fix: Each field is counted on its own from a scan of just that column and the date, and the per-field results are summed up together.
Effect: at 1 GB of input CPU 626 -> 455 s, shuffle 2.09 -> 1.91 GB, spill 1.17 -> 0.00 GB, read 0.33 -> 0.43 GB, longest task 50 -> 5 s, peak JVM execution memory of a task 1040 -> 436 MB; at 6 GB of input CPU 3534 -> 1501 s, shuffle 10.76 -> 11.32 GB, spill 10.04 -> 0.00 GB, read 2.00 -> 2.56 GB, longest task 109 -> 7 s, peak JVM execution memory of a task 906 -> 403 MB; with hot keys, at 1 GB of input CPU 591 -> 438 s, shuffle 2.04 -> 1.86 GB, spill 1.14 -> 0.00 GB, read 0.33 -> 0.43 GB, longest task 46 -> 5 s, peak JVM execution memory of a task 1040 -> 436 MB.

@@ -1,5 +1,6 @@
 """Measure what the feed's columns hold, as evidence for schema and layout decisions."""
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
@@ -17,21 +18,32 @@ SMALL_PARTITION_ROWS = 100
 def profile_fields(snapshots: DataFrame, fields: tuple[str, ...] = FEED_FIELDS) -> DataFrame:
     """Per date and field: how much is empty, how varied it is, and what a cast would damage.
 
-    Values are counted first, so each distinct one crosses the shuffle and is inspected only once.
+    Each field is counted on its own, so a task holds the distinct values of one column, not of all.
+    That takes a scan per field, of only that column and the date, so ``snapshots`` should be a
+    stored columnar table and not a costly calculation.
     """
-    cells = spread(snapshots, DATE).unpivot(DATE, list(fields), "field", "value")
-    value = F.col("value")
-    return (
-        count_by(cells, [DATE, "field", "value"])
-        .groupBy(DATE, "field")
-        .agg(
-            F.sum("n").alias("row_count"),
-            sum_where(value.isNull()).alias("null_count"),
-            sum_where(F.trim(value) == "").alias("blank_count"),
-            F.count(value).alias("distinct_count"),
-            sum_where(value.rlike(r"\A0[0-9]++\z")).alias("leading_zero_count"),
-            F.max(F.length(value)).alias("max_length"),
-        )
+    values = reduce(DataFrame.union, (_inspect_values(snapshots, name) for name in fields))
+    return values.groupBy(DATE, "field").agg(
+        F.sum("n").alias("row_count"),
+        sum_where(F.isnull("length")).alias("null_count"),
+        sum_where(F.col("is_blank")).alias("blank_count"),
+        F.count("length").alias("distinct_count"),
+        sum_where(F.col("has_leading_zero")).alias("leading_zero_count"),
+        F.max("length").alias("max_length"),
+    )
+
+
+def _inspect_values(snapshots: DataFrame, field: str) -> DataFrame:
+    """A row per date and distinct value of ``field``, with its count. Null has no ``length``."""
+    value, keys = F.col("value"), [DATE, "value"]
+    column = snapshots.select(DATE, F.col(field).alias("value"))
+    return count_by(spread(column, *keys), keys).select(
+        DATE,
+        F.lit(field).alias("field"),
+        "n",
+        F.length(value).alias("length"),
+        (F.trim(value) == "").alias("is_blank"),
+        value.rlike(r"\A0[0-9]++\z").alias("has_leading_zero"),
     )
 
 

@@ -1,16 +1,40 @@
 """Properties of the quality jobs that a comparison of results does not show."""
 
-from hopstrata.feed import DATE, KEPT_FIELDS
+import re
+
+from hopstrata.feed import DATE, FEED_FIELDS, KEPT_FIELDS
 from hopstrata.quality.cleaning import clean_fields
 from hopstrata.quality.monitors import daily_volumes
+from hopstrata.quality.profile import profile_fields
 from hopstrata.quality.validation import ValidatedRecords
 from hopstrata.sources.tables import SNAPSHOTS
 from hopstrata.storage.workspace import checkpoint
-from tests.support import assert_same_rows, day, snapshots, tuples
+from tests.support import assert_same_rows, day, physical_plan, snapshots, tuples
 
 SOUND = {"id": "a", "name": "b", "brewery_type": "nano", "country": "c", "city": "d"}
 
 
+def test_a_profile_counts_one_field_per_task_before_it_shuffles(spark, odd_dir, as_if_large):
+    plan = physical_plan(profile_fields(SNAPSHOTS.read(spark, odd_dir)))
+    scans = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    assert scans == [f"{DATE}:date,{name}:string" for name in FEED_FIELDS]
+    assert len(re.findall(r"Exchange .*\n.*partial_count\(1\)", plan)) == len(FEED_FIELDS)
+
+
+def test_a_profile_tells_null_blank_and_repeated_values_apart(spark, any_size):
+    # Made up for the test: numbers with and without a leading zero, blanks and two Unicode forms.
+    phones = [None, "", "  ", "\t", "0", "007", "007", "07\n", "\u00e9", "e\u0301"]
+    rows = snapshots(spark, [*({"id": "a", "phone": phone} for phone in phones), {DATE: day(2)}])
+    expected = [
+        (day(1), "id", 10, 0, 0, 1, 0, 1),
+        (day(1), "phone", 10, 1, 2, 8, 2, 3),
+        (day(2), "id", 1, 1, 0, 0, 0, None),
+        (day(2), "phone", 1, 1, 0, 0, 0, None),
+    ]
+    assert_same_rows(profile_fields(rows, ("id", "phone")), expected)
+    assert profile_fields(snapshots(spark, []), ("id", "phone")).isEmpty()
+
+
 def test_cleaning_twice_changes_nothing(spark, odd_dir):
     cleaned = checkpoint(clean_fields(SNAPSHOTS.read(spark, odd_dir).select(*KEPT_FIELDS)))
     assert_same_rows(clean_fields(cleaned), cleaned)
